@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelab.operators import series, stats
+from pricelab.operators import panel, series, stats
 from pricelab.plans.output import write_table
-from pricelab.sources import feed
+from pricelab.sources import feed, reference
 from pricelab.sources.tables import read_table
 
 
@@ -104,3 +104,114 @@ def approx_change_quartiles_job(spark: SparkSession, data_dir: str) -> DataFrame
 def price_volume_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of close with volume per instrument."""
     return stats.price_volume_correlation(quotes_rows(spark, data_dir))
+
+
+# ----------------------------------------------------- reference data ----
+
+def load_dividends_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current dividend per instrument and ex-date, written as a table."""
+    rows = reference.current_dividends(read_table(spark, data_dir, "dividends"))
+    return write_table(rows, spark, "dividends", sort_by=["instrument_id", "ex_date"])
+
+
+def dividend_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dividend announcement in calendar order per instrument."""
+    return reference.dividend_calendar(read_table(spark, data_dir, "dividends"))
+
+
+def index_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reference.index_rows(read_table(spark, data_dir, "index_levels"))
+
+
+def load_index_levels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index levels after 1979, one row per index and day, written as a table."""
+    return write_table(index_rows(spark, data_dir), spark, "index_levels",
+                       sort_by=["index_code", "trade_date"])
+
+
+def symbol_directory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised tickers with the instruments and exchanges carrying them."""
+    return reference.symbol_directory(read_table(spark, data_dir, "instruments"))
+
+
+# --------------------------------------------------------------- panel ----
+
+def _members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel.set_members(read_table(spark, data_dir, "peer_links"),
+                             read_table(spark, data_dir, "instruments"))
+
+
+def panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zero-filled panel of every competitive set, with helper columns."""
+    return panel.panel_with_target(_members(spark, data_dir), quotes_rows(spark, data_dir),
+                                   index_rows(spark, data_dir))
+
+
+def align_peer_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel of every set (date x member, zero filled), written as a table."""
+    rows = panel.align_panel(panel_rows(spark, data_dir))
+    return write_table(rows, spark, "peer_panel",
+                       sort_by=["target_id", "trade_date", "role", "member_id"])
+
+
+def peer_comparison_job(spark: SparkSession, data_dir: str, after: int = 1994,
+                        before: int = 2019) -> DataFrame:
+    """Targets beside peers and index over a year window."""
+    return panel.peer_comparison(panel_rows(spark, data_dir), after, before)
+
+
+def stack_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes and index levels stacked into one long table."""
+    return panel.stack_sources(quotes_rows(spark, data_dir),
+                               read_table(spark, data_dir, "index_levels"))
+
+
+def panel_yearly_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly mean close of every panel member and the target's volume."""
+    return panel.panel_yearly_means(panel_rows(spark, data_dir))
+
+
+def panel_describe_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of every panel member's close, zero fills included."""
+    return panel.panel_describe(panel_rows(spark, data_dir))
+
+
+def peer_correlation_zero_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each target with each member over all set dates, zero filled."""
+    return panel.zero_fill_correlation(panel_rows(spark, data_dir))
+
+
+def peer_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a set's dates each member is really quoted, per year."""
+    return panel.peer_coverage(panel_rows(spark, data_dir))
+
+
+def peer_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each target with each peer over dates both are quoted."""
+    members = _members(spark, data_dir)
+    rows = panel.panel_with_target(members, quotes_rows(spark, data_dir),
+                                   index_rows(spark, data_dir))
+    return panel.peer_correlation(rows, members)
+
+
+def wide_panel_job(spark: SparkSession, data_dir: str, target_id: int = 1000001) -> DataFrame:
+    """One set's panel as a wide table, one row per date."""
+    return panel.wide_panel(panel_rows(spark, data_dir),
+                            read_table(spark, data_dir, "peer_links"), target_id)
+
+
+def _index_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel.index_pairs(quotes_rows(spark, data_dir),
+                             read_table(spark, data_dir, "instruments"),
+                             index_rows(spark, data_dir))
+
+
+def index_covariance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Covariance of every instrument with its benchmark index."""
+    return panel.index_covariance(_index_pairs(spark, data_dir),
+                                  read_table(spark, data_dir, "instruments"))
+
+
+def yearly_index_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every instrument with its index, per year."""
+    return panel.yearly_index_correlation(_index_pairs(spark, data_dir))

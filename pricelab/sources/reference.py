@@ -1,0 +1,116 @@
+"""Reference data: dividends, benchmark index levels and the symbol directory."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pricelab.functions.columns import year_bounds
+
+DIVIDEND_KEY = ["instrument_id", "ex_date"]
+INDEX_KEY = ["index_code", "trade_date"]
+INDEX_COLUMNS = INDEX_KEY + ["open", "high", "low", "close", "volume"]
+
+# Index levels are kept for years after this one.
+INDEX_FIRST_YEAR_AFTER = 1979
+
+
+def dividend_states(dividends: DataFrame) -> DataFrame:
+    """Per (instrument_id, ex_date), the latest announcement as a struct led
+    by ``announced_at``. ``max`` is commutative and idempotent, so states of
+    several batches merge in any order (``merge_dividend_states``)."""
+    return (dividends.groupBy(*DIVIDEND_KEY)
+            .agg(F.max(F.struct("announced_at", "amount", "currency")).alias("rec")))
+
+
+def merge_dividend_states(states: DataFrame) -> DataFrame:
+    return states.groupBy(*DIVIDEND_KEY).agg(F.max("rec").alias("rec"))
+
+
+def dividend_states_to_rows(states: DataFrame) -> DataFrame:
+    return states.select(*DIVIDEND_KEY, F.col("rec.amount").alias("amount"),
+                         F.col("rec.currency").alias("currency"),
+                         F.col("rec.announced_at").alias("announced_at"))
+
+
+def current_dividends(dividends: DataFrame) -> DataFrame:
+    """The current amount per instrument and ex-date: the latest announcement.
+
+    A NULL or 0 amount in the latest announcement stands; an earlier
+    announcement never replaces it.
+    """
+    return dividend_states_to_rows(dividend_states(dividends))
+
+
+def dividend_calendar(dividends: DataFrame) -> DataFrame:
+    """Every announcement with year and month of its ex-date, in calendar
+    order per instrument. No filter and no deduplication."""
+    return (dividends.select(
+        "instrument_id",
+        F.year("ex_date").alias("year"), F.month("ex_date").alias("month"),
+        "ex_date", "amount", "announced_at")
+        .orderBy("instrument_id", "year", "month", "ex_date", "announced_at"))
+
+
+def index_rows(index_levels: DataFrame, after_year: int = INDEX_FIRST_YEAR_AFTER) -> DataFrame:
+    """Index levels for years after ``after_year``, one row per index and day.
+
+    Rows sharing index and day are copies, so any one of them stands for all.
+    The year bound is a date range and reaches the scan as a pushed filter.
+    """
+    kept = index_levels.filter(year_bounds("trade_date", after=after_year))
+    return (kept.groupBy(*INDEX_KEY)
+            .agg(*[F.first(c).alias(c) for c in INDEX_COLUMNS[2:]]))
+
+
+def normalised_symbol(symbol: str | Column = "symbol") -> Column:
+    """Ticker without surrounding white space, upper-cased."""
+    s = F.col(symbol) if isinstance(symbol, str) else symbol
+    return F.upper(F.regexp_replace(s, r"^\s+|\s+$", ""))
+
+
+def symbol_directory(instruments: DataFrame) -> DataFrame:
+    """Each normalised ticker with the instruments and exchanges carrying it.
+
+    One group per ticker; its lists hold the instruments sharing that ticker,
+    which a reused ticker keeps to a handful.
+    """
+    return (instruments.withColumn("symbol", normalised_symbol("symbol"))
+            .groupBy("symbol")
+            .agg(F.count_distinct("instrument_id").alias("n_instruments"),
+                 F.array_sort(F.collect_set("instrument_id")).alias("instrument_ids"),
+                 F.array_sort(F.collect_set("exchange")).alias("exchanges")))
+
+
+LOAD_DIVIDENDS_SQL = """
+SELECT instrument_id, ex_date, amount, currency, announced_at
+FROM (SELECT *, row_number() OVER (PARTITION BY instrument_id, ex_date
+                                   ORDER BY announced_at DESC) AS rn
+      FROM dividends)
+WHERE rn = 1
+"""
+
+DIVIDEND_CALENDAR_SQL = """
+SELECT instrument_id, CAST(year(ex_date) AS INTEGER) AS year, CAST(month(ex_date) AS INTEGER) AS month,
+       ex_date, amount, announced_at
+FROM dividends
+ORDER BY instrument_id, year, month, ex_date, announced_at
+"""
+
+INDEX_CTE = """
+idx AS (SELECT DISTINCT index_code, trade_date, open, high, low, close, volume
+        FROM index_levels WHERE year(trade_date) > 1979)"""
+
+LOAD_INDEX_LEVELS_SQL = f"""
+WITH {INDEX_CTE}
+SELECT index_code, trade_date, open, high, low, close, volume FROM idx
+"""
+
+SYMBOL_DIRECTORY_SQL = r"""
+SELECT upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS symbol,
+       count(DISTINCT instrument_id) AS n_instruments,
+       list_sort(list(DISTINCT instrument_id)) AS instrument_ids,
+       list_sort(list(DISTINCT exchange)) AS exchanges
+FROM instruments
+GROUP BY 1
+"""
