@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelab.operators import panel, series, stats
 from pricelab.plans.output import write_table
-from pricelab.sources import feed, reference
+from pricelab.sources import feed, files, reference
 from pricelab.sources.tables import read_table
 
 
@@ -215,3 +215,33 @@ def index_covariance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_index_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of every instrument with its index, per year."""
     return panel.yearly_index_correlation(_index_pairs(spark, data_dir))
+
+
+# ------------------------------------------------------- history files ----
+
+def file_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.price_file_bars(read_table(spark, data_dir, "quote_lines"))
+
+
+def load_price_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse history files into typed bars and write them as a table.
+
+    Rejected lines are written beside them as a quarantine table.
+    """
+    lines = read_table(spark, data_dir, "quote_lines")
+    write_table(files.price_file_rejects(lines), spark, "price_file_rejects",
+                sort_by=["file_name", "line_no"])
+    return write_table(files.price_file_bars(lines), spark, "price_files",
+                       sort_by=["instrument_id", "trade_date"])
+
+
+def price_file_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History-file lines that fail validation."""
+    return files.price_file_rejects(read_table(spark, data_dir, "quote_lines"))
+
+
+def backfill_quotes_from_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes completed with file bars for days the feed lacks, written as a table."""
+    rows = files.backfill_quotes(quotes_rows(spark, data_dir), file_bars(spark, data_dir))
+    return write_table(rows, spark, "quotes_backfilled", partition_year_of="trade_date",
+                       sort_by=["instrument_id", "trade_date"])

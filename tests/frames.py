@@ -45,6 +45,20 @@ def _is_null(v) -> bool:
             or (isinstance(v, (float, np.floating)) and math.isnan(v)))
 
 
+def _value_key(v) -> str:
+    """Text that sorts equal values of either engine's types together."""
+    if _is_null(v):
+        return "~"
+    if isinstance(v, (bool, np.bool_)):
+        return str(bool(v))
+    if isinstance(v, (int, float, np.integer, np.floating)):
+        f = float(v)
+        if f.is_integer() and abs(f) < 1e15:
+            return str(int(f))
+        return f"{f:.5e}"
+    return str(v)
+
+
 def _close(a, b, rtol, atol) -> bool:
     if _is_null(a) or _is_null(b):
         return _is_null(a) and _is_null(b)
@@ -67,16 +81,17 @@ def frames_match(actual: pd.DataFrame, expected: pd.DataFrame, rtol: float = 1e-
     a, e = _normalise(actual), _normalise(expected)
     keys = list(a.columns)
 
-    def sort(df):
-        key_df = df.map(lambda v: (_is_null(v),
-                                   "" if _is_null(v) else
-                                   f"{float(v):.6e}" if isinstance(v, (float, np.floating)) else str(v)))
-        order = sorted(range(len(df)), key=lambda i: tuple(key_df.iloc[i]))
-        return df.iloc[order].reset_index(drop=True)
-
-    a, e = sort(a[keys]), sort(e[keys])
-    for i in range(len(a)):
+    def sort_key(df: pd.DataFrame) -> pd.DataFrame:
+        out = pd.DataFrame(index=df.index)
         for c in keys:
-            if not _close(a.at[i, c], e.at[i, c], rtol, atol):
-                return False, f"row {i} column {c}: {a.at[i, c]!r} vs {e.at[i, c]!r}"
+            out[c] = df[c].map(_value_key)
+        return out
+
+    a = a.iloc[sort_key(a).sort_values(keys, kind="stable").index].reset_index(drop=True)
+    e = e.iloc[sort_key(e).sort_values(keys, kind="stable").index].reset_index(drop=True)
+    for c in keys:
+        av, ev = a[c].tolist(), e[c].tolist()
+        for i, (x, y) in enumerate(zip(av, ev)):
+            if not _close(x, y, rtol, atol):
+                return False, f"row {i} column {c}: {x!r} vs {y!r}"
     return True, "ok"
