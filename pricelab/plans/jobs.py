@@ -8,8 +8,10 @@ operators every other job uses, and returns the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricelab.operators import panel, series, stats
+from pricelab.functions import metrics
+from pricelab.operators import arima, arima_css, features, panel, regression, series, stats
 from pricelab.plans.output import write_table
 from pricelab.sources import feed, files, reference
 from pricelab.sources.tables import read_table
@@ -245,3 +247,280 @@ def backfill_quotes_from_files_job(spark: SparkSession, data_dir: str) -> DataFr
     rows = files.backfill_quotes(quotes_rows(spark, data_dir), file_bars(spark, data_dir))
     return write_table(rows, spark, "quotes_backfilled", partition_year_of="trade_date",
                        sort_by=["instrument_id", "trade_date"])
+
+
+# ------------------------------------------------ features and models ----
+
+def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regression feature rows (complete change rows with their logs)."""
+    return features.feature_table(change_rows(spark, data_dir))
+
+
+def hash_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.hash_split(feature_rows(spark, data_dir))
+
+
+def time_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.time_split(feature_rows(spark, data_dir))
+
+
+def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close, volume, both changes and their logs; complete rows only."""
+    return feature_rows(spark, data_dir).select(*features.FEATURE_COLUMNS)
+
+
+def train_test_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeatable 80/20 split of the feature rows by key hash."""
+    return hash_split_rows(spark, data_dir).select("instrument_id", "trade_date", "bucket", "is_train")
+
+
+def time_holdout_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest fifth of every instrument's feature rows held out."""
+    return time_split_rows(spark, data_dir).select("instrument_id", "trade_date", "position", "is_train")
+
+
+def split_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the feature set and its training and test parts."""
+    return features.split_counts(hash_split_rows(spark, data_dir))
+
+
+class _Fitted:
+    """A split with its training rows persisted for repeated fitting."""
+
+    def __init__(self, split: DataFrame):
+        self.split = split
+        self.train = split.filter("is_train").persist()
+        self.test = split.filter("NOT is_train")
+
+    def release(self) -> None:
+        self.train.unpersist()
+
+
+def _glm(fitted: _Fitted):
+    return regression.fit_glm(fitted.train, features.LOG_FEATURES, features.LOG_LABEL)
+
+
+def glm_ridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge GLM of log close on the three log features; one coefficient row."""
+    fitted = _Fitted(hash_split_rows(spark, data_dir))
+    try:
+        model = _glm(fitted)
+        return regression.glm_coefficients(spark, model, fitted.train.count(), features.LOG_FEATURES)
+    finally:
+        fitted.release()
+
+
+def _glm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = _Fitted(hash_split_rows(spark, data_dir))
+    model = _glm(fitted)
+    fitted.release()
+    return regression.score(model, fitted.test,
+                            ["instrument_id", "trade_date", "year", features.LOG_LABEL])
+
+
+def score_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge predictions beside the label for every test row."""
+    return _glm_scores(spark, data_dir)
+
+
+def row_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-row squared and symmetric percentage error of the ridge predictions."""
+    scored = _glm_scores(spark, data_dir).select(
+        "instrument_id", "trade_date", F.col("close_log").alias("actual"),
+        F.col("prediction").alias("predicted"))
+    return metrics.with_errors(scored, "actual", "predicted")
+
+
+def glm_holdout_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout accuracy of the ridge model on log and price scale."""
+    return metrics.regression_metrics(_glm_scores(spark, data_dir), "close_log", "prediction",
+                                      price_bases=metrics.LOG10_AND_E_PRICE)
+
+
+def glm_ridge_per_instrument_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed-form ridge model per instrument, with a status for unfit series."""
+    split = hash_split_rows(spark, data_dir)
+    fits = regression.ridge_by_group(split.filter("is_train"), features.LOG_FEATURES,
+                                     features.LOG_LABEL, ["instrument_id"])
+    ids = split.select("instrument_id").distinct()
+    coefs = [f"coef_{f}" for f in features.LOG_FEATURES]
+    return (ids.join(fits, "instrument_id", "left")
+            .select("instrument_id",
+                    F.coalesce("n_train", F.lit(0).cast("long")).alias("n_train"),
+                    F.coalesce("status", F.lit("too_few_rows")).alias("status"),
+                    "intercept", *coefs))
+
+
+def _gbt_scores(fitted: _Fitted, log: bool) -> DataFrame:
+    feats = features.LOG_FEATURES if log else features.RAW_FEATURES
+    label = features.LOG_LABEL if log else features.RAW_LABEL
+    model = regression.fit_gbt(fitted.train, feats, label)
+    return regression.score(model, fitted.test, ["instrument_id", "trade_date", label])
+
+
+def gbt_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees for log close from the log features; test predictions."""
+    fitted = _Fitted(hash_split_rows(spark, data_dir))
+    try:
+        return _gbt_scores(fitted, log=True)
+    finally:
+        fitted.release()
+
+
+def gbt_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees for raw close from raw volume and changes; test predictions."""
+    fitted = _Fitted(hash_split_rows(spark, data_dir))
+    try:
+        return _gbt_scores(fitted, log=False)
+    finally:
+        fitted.release()
+
+
+def _tuned(spark: SparkSession, data_dir: str):
+    split = hash_split_rows(spark, data_dir).withColumn(
+        "fold", (F.col("bucket") % regression.CV_FOLDS).cast("int"))
+    fitted = _Fitted(split)
+    try:
+        result = regression.tune_gbt(fitted.train, features.LOG_FEATURES, features.LOG_LABEL,
+                                     fold_col="fold")
+    finally:
+        fitted.release()
+    return fitted, result
+
+
+def gbt_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated boosted trees over the 45-setting grid.
+
+    Writes the per-setting table and the winner's test predictions.
+    """
+    fitted, result = _tuned(spark, data_dir)
+    table = regression.tuning_table(spark, result)
+    write_table(_best_scores(fitted, result), spark, "gbt_best_model",
+                sort_by=["instrument_id", "trade_date"])
+    return write_table(table, spark, "gbt_tuning", sort_by=["setting_rank"])
+
+
+def _best_scores(fitted: _Fitted, result: regression.TuningResult) -> DataFrame:
+    depth, bins, iters = result.best
+    scored = regression.score(result.best_model, fitted.test,
+                              ["instrument_id", "trade_date", features.LOG_LABEL])
+    return scored.select("*", F.lit(depth).alias("max_depth"), F.lit(bins).alias("max_bins"),
+                         F.lit(iters).alias("max_iter"))
+
+
+def gbt_best_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test predictions of the cross-validation winner, refitted on all training rows."""
+    fitted, result = _tuned(spark, data_dir)
+    return _best_scores(fitted, result)
+
+
+def _report(spark: SparkSession, split: DataFrame) -> DataFrame:
+    fitted = _Fitted(split)
+    try:
+        log_keep = ["instrument_id", "trade_date", features.LOG_LABEL]
+        glm = regression.score(_glm(fitted), fitted.test, log_keep)
+        gbt_log = _gbt_scores(fitted, log=True)
+        gbt_raw = _gbt_scores(fitted, log=False)
+    finally:
+        fitted.release()
+    cols = ["n", "mse", "rmse", "r2", "mae", "explained_variance", "smape_price"]
+
+    def rows(name: str, scored: DataFrame, label: str, log: bool) -> DataFrame:
+        m = metrics.regression_metrics(scored, label, "prediction",
+                                       price_bases=metrics.LOG10_PRICE if log else None)
+        if not log:
+            m = m.withColumn("smape_price", F.col("smape"))
+        return m.select(F.lit(name).alias("model"), *cols).withColumnRenamed("n", "n_test")
+
+    return (rows("gbt_log", gbt_log, features.LOG_LABEL, True)
+            .unionByName(rows("gbt_raw", gbt_raw, features.RAW_LABEL, False))
+            .unionByName(rows("glm_ridge", glm, features.LOG_LABEL, True)))
+
+
+def regression_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three same-day regressions on one hash split; metrics table written."""
+    return write_table(_report(spark, hash_split_rows(spark, data_dir)), spark,
+                       "regression_report", sort_by=["model"])
+
+
+def time_split_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three regressions scored on every instrument's latest days; written."""
+    return write_table(_report(spark, time_split_rows(spark, data_dir)), spark,
+                       "time_split_report", sort_by=["model"])
+
+
+# --------------------------------------------------------- forecasting ----
+
+def series_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every instrument's ARIMA series: complete change rows, by date."""
+    return arima.arima_series(change_rows(spark, data_dir))
+
+
+def _frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arima.difference_frame(series_rows(spark, data_dir))
+
+
+def pack_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date-ordered arrays of dates and closes per instrument."""
+    return arima.pack_series(series_rows(spark, data_dir))
+
+
+def arima_fit_ar_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARIMA(1,2,0) model row per instrument."""
+    return arima.model_table(arima.fit_ar_120(_frame(spark, data_dir)))
+
+
+def arima_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit ARIMA(1,2,0) per instrument, write the model table and the
+    five-step forecast table; returns the forecasts."""
+    models = arima.fit_ar_120(_frame(spark, data_dir))
+    written = write_table(models, spark, "arima_models", sort_by=["instrument_id"])
+    write_table(arima.model_table(written), spark, "arima_model_table", sort_by=["instrument_id"])
+    return write_table(arima.forecast_ar_120(written), spark, "arima_forecasts",
+                       sort_by=["instrument_id", "step"])
+
+
+def arima_fitted_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-sample one-step ARIMA(1,2,0) predictions and residuals."""
+    frame = _frame(spark, data_dir)
+    return arima.fitted_ar_120(frame, arima.fit_ar_120(frame))
+
+
+def arima_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-sample error of every instrument's ARIMA(1,2,0) fit."""
+    frame = _frame(spark, data_dir)
+    return arima.in_sample_accuracy(arima.fitted_ar_120(frame, arima.fit_ar_120(frame)))
+
+
+def forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-step out-of-sample check of ARIMA(1,2,0) per instrument."""
+    return arima.backtest_ar_120(_frame(spark, data_dir))
+
+
+def arima_aic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AIC of four autoregressive-integrated orders per instrument."""
+    return arima.aic_by_order(_frame(spark, data_dir))
+
+
+def _per_series(spark: SparkSession, data_dir: str, fit, schema: str) -> DataFrame:
+    """Run a per-series fit on every packed series.
+
+    Per-series fits are CPU-bound while their input is small, so the packed
+    series (one row each) are spread round-robin over
+    ``spark.sql.shuffle.partitions`` tasks: the task count follows the number
+    of series rather than the bytes, which adaptive execution would otherwise
+    pack into a single task.
+    """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    packed = arima.pack_series(series_rows(spark, data_dir)).repartition(parts)
+    return packed.mapInPandas(arima_css.fit_packed(fit), schema)
+
+
+def arima_fit_arma_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARIMA(1,2,1) per instrument by conditional least squares."""
+    return _per_series(spark, data_dir, arima_css.arma_121, arima_css.ARMA_121_SCHEMA)
+
+
+def arima_auto_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Automatically chosen ARIMA order and fit per instrument."""
+    return _per_series(spark, data_dir, arima_css.auto_order, arima_css.AUTO_SCHEMA)
