@@ -80,9 +80,19 @@ class TuningResult:
     best_model: PipelineModel
 
 
+def training_partitions(rows: int, rows_per_partition: int = 1_000_000) -> int:
+    """Partitions for repeated model fitting: enough for the data, no more.
+
+    Tree fitting runs a job per tree level, so on small inputs the task count,
+    not the data, sets the cost; large inputs still get one partition per
+    ``rows_per_partition`` rows.
+    """
+    return max(1, -(-rows // rows_per_partition))
+
+
 def tune_gbt(train: DataFrame, features: list[str], label: str, fold_col: str,
              grid: dict[str, list[int]] | None = None, folds: int = CV_FOLDS,
-             parallelism: int = 8) -> TuningResult:
+             parallelism: int = 16) -> TuningResult:
     """K-fold search over tree depth, split bins and boosting rounds by MSE.
 
     Boosting is sequential and, with a fixed seed and no subsampling, the
@@ -98,14 +108,15 @@ def tune_gbt(train: DataFrame, features: list[str], label: str, fold_col: str,
     grid = grid or GBT_GRID
     rounds = sorted(grid["maxIter"])
     assembled = assembler(features).transform(train).select("features", label, fold_col)
-    assembled = assembled.persist()
+    assembled = assembled.repartition(training_partitions(train.count())).persist()
     tasks = [(d, b, f) for d in grid["maxDepth"] for b in grid["maxBins"] for f in range(folds)]
 
     def run(task):
         depth, bins, fold = task
         fit_rows = assembled.filter(F.col(fold_col) != fold)
         held_out = assembled.filter(F.col(fold_col) == fold)
-        model = gbt_estimator(label, maxDepth=depth, maxBins=bins, maxIter=rounds[-1]).fit(fit_rows)
+        model = gbt_estimator(label, maxDepth=depth, maxBins=bins, maxIter=rounds[-1],
+                              cacheNodeIds=True).fit(fit_rows)
         errors = model.evaluateEachIteration(held_out, "squared")
         return task, [float(errors[k - 1]) for k in rounds]
 

@@ -376,7 +376,20 @@ def gbt_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
         fitted.release()
 
 
+_TUNING_RUNS: dict = {}
+
+
 def _tuned(spark: SparkSession, data_dir: str):
+    """Cross-validate once per session and input; later calls reuse the run,
+    so the tuning table and the winner's predictions come from one search."""
+    key = (spark.sparkContext.applicationId, data_dir,
+           tuple(sorted(read_table(spark, data_dir, "daily_bars").inputFiles())))
+    if key not in _TUNING_RUNS:
+        _TUNING_RUNS[key] = _tune(spark, data_dir)
+    return _TUNING_RUNS[key]
+
+
+def _tune(spark: SparkSession, data_dir: str):
     split = hash_split_rows(spark, data_dir).withColumn(
         "fold", (F.col("bucket") % regression.CV_FOLDS).cast("int"))
     fitted = _Fitted(split)
