@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelab.functions import metrics
 from pricelab.operators import arima, arima_css, features, panel, regression, series, stats
-from pricelab.plans.output import write_table
+from pricelab.plans.output import table_location, write_table
 from pricelab.sources import feed, files, reference
 from pricelab.sources.tables import read_table
 
@@ -537,3 +537,39 @@ def arima_fit_arma_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def arima_auto_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Automatically chosen ARIMA order and fit per instrument."""
     return _per_series(spark, data_dir, arima_css.auto_order, arima_css.AUTO_SCHEMA)
+
+
+# ---------------------------------------------------------- upserts ----
+
+def merge_late_bars_job(spark: SparkSession, data_dir: str, cutoff: str = "2000-01-01 00:00:00",
+                        batches: int = 2) -> DataFrame:
+    """Build the quotes state from feed rows delivered before ``cutoff``, then
+    upsert the later rows in ``batches`` delivery-time ranges; returns the
+    resulting quotes table."""
+    from pricelab.sources.upsert import write_state
+
+    bars = read_table(spark, data_dir, "daily_bars")
+    cut = F.to_timestamp(F.lit(cutoff))
+    path = table_location(spark, "quotes_state")
+    write_state(spark, feed.version_states(bars.filter(F.col("as_of") < cut)), path, "trade_date")
+    later = bars.filter(F.col("as_of") >= cut)
+    for in_range in _time_ranges(later, "as_of", batches):
+        feed.upsert_feed_rows(spark, path, later.filter(in_range))
+    return feed.quotes_from_state(spark, path)
+
+
+def _time_ranges(df: DataFrame, col: str, parts: int) -> list:
+    """Conditions splitting the values of ``col`` into ``parts`` consecutive
+    ranges of equal length (only the min and max are collected)."""
+    lo, hi = df.agg(F.min(col), F.max(col)).first()
+    if lo is None:
+        return []
+    step = (hi - lo) / parts
+    edges = [lo + step * i for i in range(1, parts)]
+    c = F.col(col)
+    conds, prev = [], None
+    for e in edges:
+        conds.append(c < F.lit(e) if prev is None else (c >= F.lit(prev)) & (c < F.lit(e)))
+        prev = e
+    conds.append(F.lit(True) if prev is None else c >= F.lit(prev))
+    return conds

@@ -192,3 +192,17 @@ SELECT instrument_id,
        CAST(sum(rec_negative) AS BIGINT) AS negative_close_days
 FROM days GROUP BY instrument_id
 """
+
+
+def upsert_feed_rows(spark, state_path: str, rows: DataFrame) -> None:
+    """Upsert raw feed rows into the quotes version-state table."""
+    from pricelab.sources.upsert import upsert_states
+
+    upsert_states(spark, state_path, version_states(rows), "trade_date", merge_states)
+
+
+def quotes_from_state(spark, state_path: str) -> DataFrame:
+    """The quotes table (validated bars of record) of a version-state table."""
+    from pricelab.sources.upsert import read_state
+
+    return states_to_quotes(read_state(spark, state_path))

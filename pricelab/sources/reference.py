@@ -114,3 +114,16 @@ SELECT upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS symbol,
 FROM instruments
 GROUP BY 1
 """
+
+
+def upsert_dividend_rows(spark, state_path: str, rows: DataFrame) -> None:
+    """Upsert announcements into the dividends version-state table."""
+    from pricelab.sources.upsert import upsert_states
+
+    upsert_states(spark, state_path, dividend_states(rows), "ex_date", merge_dividend_states)
+
+
+def dividends_from_state(spark, state_path: str) -> DataFrame:
+    from pricelab.sources.upsert import read_state
+
+    return dividend_states_to_rows(read_state(spark, state_path))

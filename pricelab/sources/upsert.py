@@ -1,0 +1,63 @@
+"""Keyed upserts into Parquet state tables, partitioned by year.
+
+A state table holds one *version state* per key (see ``feed.version_states``
+and ``reference.dividend_states``): the latest version as a struct and, for
+the feed, the set of delivery times seen. Merging states is commutative and
+idempotent, so an upsert is: read only the year partitions the batch touches
+(partition pruning), merge them with the batch, cut the lineage with a
+reliable checkpoint (the result must not be read from the files it replaces),
+and overwrite just those partitions (dynamic partition overwrite). Merging a
+batch twice, merging batches in any order, or replaying a batch after a stop
+leaves the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from pricelab.session import checkpoint_dir
+
+PART = "part_year"
+
+
+def _write_partitions(df: DataFrame, path: str, date_col: str) -> None:
+    (df.withColumn(PART, F.year(date_col))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PART).parquet(path))
+
+
+def write_state(spark: SparkSession, states: DataFrame, path: str, date_col: str) -> None:
+    """Replace the whole state table with ``states``."""
+    checkpoint_dir(spark)
+    (states.withColumn(PART, F.year(date_col))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(PART).parquet(path))
+
+
+def read_state(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop(PART)
+
+
+def upsert_states(spark: SparkSession, path: str, batch_states: DataFrame, date_col: str,
+                  merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge ``batch_states`` into the state table at ``path``.
+
+    Only the years present in the batch are read and rewritten. The distinct
+    years of a batch are a bounded list (one value per calendar year), the
+    only thing collected to the driver.
+    """
+    checkpoint_dir(spark)
+    years = [r[0] for r in batch_states.select(F.year(date_col)).distinct().collect()]
+    if not years:
+        return
+    try:
+        existing = spark.read.parquet(path).filter(F.col(PART).isin(years)).drop(PART)
+        combined = existing.unionByName(batch_states)
+    except AnalysisException:
+        combined = batch_states
+    merged = merge(combined).checkpoint(eager=True)
+    _write_partitions(merged, path, date_col)
