@@ -17,10 +17,15 @@ from pricelab.functions.columns import col_of, inverse_log
 
 
 def symmetric_pct_error(actual: str | Column, predicted: str | Column) -> Column:
-    """200 * |F - A| / (|A| + |F|), 0 when A = F = 0; within 0-200."""
+    """200 * |F - A| / (|A| + |F|), 0 when A = F = 0; within 0-200.
+
+    With A and F of opposite signs the ratio is exactly 1, which rounding can
+    push a few units in the last place above; the result is capped at 200.
+    """
     a, f = col_of(actual), col_of(predicted)
     denom = F.abs(a) + F.abs(f)
-    return F.when(denom == 0, F.lit(0.0)).otherwise(200.0 * F.abs(f - a) / denom)
+    return F.when(denom == 0, F.lit(0.0)).otherwise(
+        F.least(F.lit(200.0), 200.0 * F.abs(f - a) / denom))
 
 
 def with_errors(df: DataFrame, actual: str, predicted: str) -> DataFrame:

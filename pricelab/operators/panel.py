@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pricelab.functions.columns import pearson, sample_covariance, sample_stddev, year_bounds
 from pricelab.sources.feed import QUOTES_CTE
-from pricelab.sources.reference import INDEX_CTE
+from pricelab.sources.marketdata import INDEX_CTE
 
 MEMBER_KEY = ["target_id", "role", "member_id"]
 MAX_PEER_RANK = 10

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricelab.functions import metrics
 from pricelab.operators import arima, arima_css, features, panel, regression, series, stats
 from pricelab.plans.output import table_location, write_table
-from pricelab.sources import feed, files, reference
+from pricelab.sources import feed, files, marketdata
 from pricelab.sources.tables import read_table
 
 
@@ -108,21 +108,21 @@ def price_volume_correlation_job(spark: SparkSession, data_dir: str) -> DataFram
     return stats.price_volume_correlation(quotes_rows(spark, data_dir))
 
 
-# ----------------------------------------------------- reference data ----
+# --------------------------------------------------------- market data ----
 
 def load_dividends_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current dividend per instrument and ex-date, written as a table."""
-    rows = reference.current_dividends(read_table(spark, data_dir, "dividends"))
+    rows = marketdata.current_dividends(read_table(spark, data_dir, "dividends"))
     return write_table(rows, spark, "dividends", sort_by=["instrument_id", "ex_date"])
 
 
 def dividend_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dividend announcement in calendar order per instrument."""
-    return reference.dividend_calendar(read_table(spark, data_dir, "dividends"))
+    return marketdata.dividend_calendar(read_table(spark, data_dir, "dividends"))
 
 
 def index_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reference.index_rows(read_table(spark, data_dir, "index_levels"))
+    return marketdata.index_rows(read_table(spark, data_dir, "index_levels"))
 
 
 def load_index_levels_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def load_index_levels_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_directory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised tickers with the instruments and exchanges carrying them."""
-    return reference.symbol_directory(read_table(spark, data_dir, "instruments"))
+    return marketdata.symbol_directory(read_table(spark, data_dir, "instruments"))
 
 
 # --------------------------------------------------------------- panel ----

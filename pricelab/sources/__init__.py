@@ -1 +1 @@
-"""Readers and loaders: raw feed, history files, dividends, index levels, reference data."""
+"""Readers and loaders: raw feed, history files, dividends, index levels, instruments."""

@@ -26,11 +26,6 @@ QUOTE_COLUMNS = KEY + BAR_VALUES + ["as_of", "versions"]
 LATE_AFTER_SECONDS = 172_800
 
 
-def record_struct() -> Column:
-    """The version struct ordered by ``as_of`` first, so ``max`` picks the latest."""
-    return F.struct(F.col("as_of"), *[F.col(c) for c in BAR_VALUES])
-
-
 def is_valid_record(trade_date: str = "trade_date", close: str = "close") -> Column:
     """Validation of a bar of record: no weekend stamp and no negative close.
 
@@ -43,19 +38,24 @@ def is_valid_record(trade_date: str = "trade_date", close: str = "close") -> Col
 def version_states(bars: DataFrame) -> DataFrame:
     """Reduce raw feed rows to one version state per (instrument_id, trade_date).
 
-    Columns: key, ``rec`` (struct of the greatest version) and ``as_of_seen``
-    (sorted distinct delivery times). Partial aggregation collapses repeats
-    before the shuffle.
+    Columns: key, ``as_of`` (latest delivery), every bar value of that
+    delivery (``max_by`` each value on ``as_of``; copies of a delivery are
+    identical) and ``as_of_seen`` (sorted distinct delivery times). Each value
+    is its own aggregate, so a job that reads only some values lets the
+    optimizer prune the others from the scan and the shuffle. Partial
+    aggregation collapses repeats before the shuffle.
     """
     return (bars.groupBy(*KEY)
-            .agg(F.max(record_struct()).alias("rec"),
+            .agg(F.max("as_of").alias("as_of"),
+                 *[F.max_by(c, "as_of").alias(c) for c in BAR_VALUES],
                  F.array_sort(F.collect_set("as_of")).alias("as_of_seen")))
 
 
 def merge_states(states: DataFrame) -> DataFrame:
     """Combine several version states of the same pairs into one."""
     return (states.groupBy(*KEY)
-            .agg(F.max("rec").alias("rec"),
+            .agg(F.max("as_of").alias("as_of"),
+                 *[F.max_by(c, "as_of").alias(c) for c in BAR_VALUES],
                  F.array_sort(F.array_distinct(F.flatten(F.collect_list("as_of_seen"))))
                  .alias("as_of_seen")))
 
@@ -65,12 +65,8 @@ def states_to_quotes(states: DataFrame, keep_rejected: bool = False) -> DataFram
 
     With ``keep_rejected`` the rows stay, with a boolean ``valid`` column.
     """
-    out = states.select(
-        *KEY,
-        *[F.col(f"rec.{c}").alias(c) for c in BAR_VALUES],
-        F.col("rec.as_of").alias("as_of"),
-        F.size("as_of_seen").cast("long").alias("versions"),
-    )
+    out = states.select(*KEY, *BAR_VALUES, "as_of",
+                        F.size("as_of_seen").cast("long").alias("versions"))
     valid = is_valid_record()
     if keep_rejected:
         return out.withColumn("valid", valid)
@@ -116,9 +112,9 @@ def feed_quality_counts(bars: DataFrame) -> DataFrame:
             .agg(F.sum("copies").alias("raw_rows"),
                  F.count(F.lit(1)).alias("distinct_rows"),
                  F.sum(F.col("late").cast("long")).alias("late_rows"),
-                 F.max(F.struct("as_of", "close")).alias("rec"))
+                 F.max_by("close", "as_of").alias("record_close"))
             .withColumn("weekend", is_weekend("trade_date")))
-    record_close = F.col("rec.close")
+    record_close = F.col("record_close")
 
     def flag(cond: Column) -> Column:
         return F.sum(F.coalesce(cond, F.lit(False)).cast("long"))

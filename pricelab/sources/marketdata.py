@@ -1,4 +1,4 @@
-"""Reference data: dividends, benchmark index levels and the symbol directory."""
+"""Market data: dividends, benchmark index levels and the symbol directory."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
 """Keyed upserts into Parquet state tables, partitioned by year.
 
 A state table holds one *version state* per key (see ``feed.version_states``
-and ``reference.dividend_states``): the latest version as a struct and, for
+and ``marketdata.dividend_states``): the latest version as a struct and, for
 the feed, the set of delivery times seen. Merging states is commutative and
 idempotent, so an upsert is: read only the year partitions the batch touches
 (partition pruning), merge them with the batch, cut the lineage with a
