@@ -29,27 +29,56 @@ AUTO_SCHEMA = ("instrument_id long, p int, d int, q int, intercept double, ar ar
                "ma array<double>, sigma2 double, aic double, n_obs long, status string")
 
 
+def ar1_filter(u: np.ndarray, theta: float, block: int = 64) -> np.ndarray:
+    """e_t = u_t - theta * e_{t-1} along the last axis, with e before the
+    first point 0.
+
+    Within blocks of ``block`` points the recursion is one product with a
+    lower-triangular matrix of powers of -theta; only the carry between
+    blocks is sequential, so a series of n points takes n / block Python
+    steps instead of n.
+    """
+    n = u.shape[-1]
+    nb = -(-n // block)
+    lead = u.shape[:-1]
+    padded = np.zeros(lead + (nb * block,))
+    padded[..., :n] = u
+    blocks = padded.reshape(lead + (nb, block))
+    r = -theta
+    k = np.arange(block)
+    expo = k[:, None] - k[None, :]
+    lower = np.where(expo >= 0, r ** np.maximum(expo, 0), 0.0)
+    out = blocks @ lower.T
+    carry_weight = r ** (k + 1)
+    carry = np.zeros(lead)
+    for b in range(nb):
+        out[..., b, :] += carry[..., None] * carry_weight
+        carry = out[..., b, -1]
+    return out.reshape(lead + (nb * block,))[..., :n]
+
+
 def _profiled_css(z: np.ndarray, phi: np.ndarray, theta: np.ndarray):
     """CSS of ARMA(1,1) with intercept on z for many (phi, theta) at once.
 
     e_t = z_t - c - phi z_{t-1} - theta e_{t-1} from the second point on
-    (the first error is 0). e is affine in c (e = a - c b), so the best c has
+    (the first error is 0). e is affine in c (e = a - c b, with a and b the
+    filtered z_t - phi z_{t-1} and the filtered constant 1), so the best c has
     a closed form; returns (css, c) arrays.
     """
-    a = np.zeros_like(phi)
-    b = np.zeros_like(phi)
-    saa = np.zeros_like(phi)
-    sab = np.zeros_like(phi)
-    sbb = np.zeros_like(phi)
-    for t in range(1, len(z)):
-        a = z[t] - phi * z[t - 1] - theta * a
-        b = 1.0 - theta * b
-        saa += a * a
-        sab += a * b
-        sbb += b * b
-    c = np.where(sbb > 0, sab / np.where(sbb > 0, sbb, 1.0), 0.0)
-    css = saa - 2 * c * sab + c * c * sbb
-    return np.maximum(css, 0.0), c
+    phi = np.asarray(phi, dtype=float)
+    theta = np.asarray(theta, dtype=float)
+    css = np.empty(len(phi))
+    c = np.empty(len(phi))
+    for th in np.unique(theta):
+        idx = np.nonzero(theta == th)[0]
+        u = z[None, 1:] - phi[idx, None] * z[None, :-1]
+        a = ar1_filter(u, th)
+        b = ar1_filter(np.ones((1, len(z) - 1)), th)[0]
+        sab, sbb, saa = a @ b, float(b @ b), np.einsum("ij,ij->i", a, a)
+        ci = sab / sbb if sbb > 0 else np.zeros(len(idx))
+        css[idx] = np.maximum(saa - 2 * ci * sab + ci * ci * sbb, 0.0)
+        c[idx] = ci
+    return css, c
 
 
 def arma11_css(z: np.ndarray, c: float, phi: float, theta: float) -> float:

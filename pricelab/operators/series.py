@@ -144,3 +144,47 @@ FROM changes
 WHERE price_change IS NOT NULL AND volume_change IS NOT NULL
 GROUP BY instrument_id, year
 """
+
+
+# A day-over-day raw price move this far from the adjusted move (as a ratio)
+# marks a split (ratio above) or a reverse split (ratio below its inverse).
+SPLIT_RATIO_THRESHOLD = 1.25
+
+
+def split_days(quotes: DataFrame, threshold: float = SPLIT_RATIO_THRESHOLD) -> DataFrame:
+    """Days whose unadjusted close moved unlike the adjusted close.
+
+    Over quotes rows with positive close and adj_close, per instrument by
+    date: factor = (previous close / close) / (previous adj_close /
+    adj_close). A split of k for 1 gives a factor near k; a reverse split a
+    factor near 1/k. Rows with factor >= threshold or <= 1/threshold are
+    returned with the previous row's date and close.
+    """
+    rows = quotes.filter((F.col("close") > 0) & (F.col("adj_close") > 0)).select(
+        SERIES_KEY, TIME, "close", "adj_close")
+    w = Window.partitionBy(SERIES_KEY).orderBy(TIME)
+    prev_close = F.lag("close").over(w)
+    prev_adj = F.lag("adj_close").over(w)
+    with_prev = rows.select(
+        SERIES_KEY, TIME, F.lag(TIME).over(w).alias("prev_trade_date"),
+        prev_close.alias("prev_close"), "close",
+        ((prev_close / F.col("close")) / (prev_adj / F.col("adj_close"))).alias("factor"))
+    return with_prev.filter((F.col("factor") >= threshold) | (F.col("factor") <= 1.0 / threshold))
+
+
+SPLIT_DAYS_SQL = f"""
+WITH {QUOTES_CTE},
+rows AS (
+  SELECT instrument_id, trade_date, close, adj_close,
+         lag(trade_date) OVER w AS prev_trade_date, lag(close) OVER w AS prev_close,
+         lag(adj_close) OVER w AS prev_adj
+  FROM quotes WHERE close > 0 AND adj_close > 0
+  WINDOW w AS (PARTITION BY instrument_id ORDER BY trade_date)
+),
+factors AS (
+  SELECT instrument_id, trade_date, prev_trade_date, prev_close, close,
+         (prev_close / close) / (prev_adj / adj_close) AS factor
+  FROM rows
+)
+SELECT * FROM factors WHERE factor >= {SPLIT_RATIO_THRESHOLD} OR factor <= 1.0 / {SPLIT_RATIO_THRESHOLD}
+"""

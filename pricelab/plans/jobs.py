@@ -7,6 +7,9 @@ operators every other job uses, and returns the result.
 
 from __future__ import annotations
 
+import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -285,11 +288,15 @@ def split_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class _Fitted:
-    """A split with its training rows persisted for repeated fitting."""
+    """A split with its training rows persisted for repeated fitting, in as
+    many partitions as their size needs (model fitting runs a job per tree
+    level, so surplus tasks cost time on small inputs)."""
 
     def __init__(self, split: DataFrame):
         self.split = split
-        self.train = split.filter("is_train").persist()
+        train = split.filter("is_train")
+        parts = regression.training_partitions(train.count())
+        self.train = train.repartition(parts).persist()
         self.test = split.filter("NOT is_train")
 
     def release(self) -> None:
@@ -429,11 +436,14 @@ def gbt_best_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _report(spark: SparkSession, split: DataFrame) -> DataFrame:
     fitted = _Fitted(split)
+    log_keep = ["instrument_id", "trade_date", features.LOG_LABEL]
     try:
-        log_keep = ["instrument_id", "trade_date", features.LOG_LABEL]
-        glm = regression.score(_glm(fitted), fitted.test, log_keep)
-        gbt_log = _gbt_scores(fitted, log=True)
-        gbt_raw = _gbt_scores(fitted, log=False)
+        # The three fits are independent Spark jobs; run them side by side.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            glm_f = pool.submit(lambda: regression.score(_glm(fitted), fitted.test, log_keep))
+            log_f = pool.submit(_gbt_scores, fitted, True)
+            raw_f = pool.submit(_gbt_scores, fitted, False)
+            glm, gbt_log, gbt_raw = glm_f.result(), log_f.result(), raw_f.result()
     finally:
         fitted.release()
     cols = ["n", "mse", "rmse", "r2", "mae", "explained_variance", "smape_price"]
@@ -543,13 +553,16 @@ def arima_auto_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_late_bars_job(spark: SparkSession, data_dir: str, cutoff: str = "2000-01-01 00:00:00",
                         batches: int = 2) -> DataFrame:
-    """Build the quotes state from feed rows delivered before ``cutoff``, then
-    upsert the later rows in ``batches`` delivery-time ranges; returns the
-    resulting quotes table."""
+    """Build the quotes state from feed rows delivered before ``cutoff`` (UTC
+    unless it names a zone), then upsert the later rows in ``batches``
+    delivery-time ranges; returns the resulting quotes table."""
     from pricelab.sources.upsert import write_state
 
     bars = read_table(spark, data_dir, "daily_bars")
-    cut = F.to_timestamp(F.lit(cutoff))
+    when = dt.datetime.fromisoformat(cutoff)
+    if when.tzinfo is None:
+        when = when.replace(tzinfo=dt.timezone.utc)
+    cut = F.lit(when)
     path = table_location(spark, "quotes_state")
     write_state(spark, feed.version_states(bars.filter(F.col("as_of") < cut)), path, "trade_date")
     later = bars.filter(F.col("as_of") >= cut)
@@ -573,3 +586,8 @@ def _time_ranges(df: DataFrame, col: str, parts: int) -> list:
         prev = e
     conds.append(F.lit(True) if prev is None else c >= F.lit(prev))
     return conds
+
+
+def split_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days where the unadjusted close moved unlike the adjusted close (splits)."""
+    return series.split_days(quotes_rows(spark, data_dir))

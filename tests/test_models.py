@@ -104,3 +104,14 @@ def test_ridge_status(spark):
     res = {r.k: r for r in regression.ridge_by_group(df, ["x1", "x2", "x3"], "label", ["k"]).collect()}
     assert res[1].status == "too_few_rows" and res[1].intercept is None
     assert res[2].status == "singular" and res[2].coef_x1 is None
+
+
+@pytest.mark.parametrize("theta", [0.0, 0.37, -0.9989, 0.99999])
+def test_blocked_filter_equals_recursion(theta):
+    rng = np.random.default_rng(9)
+    u = rng.normal(size=(3, 1000))
+    got = arima_css.ar1_filter(u, theta)
+    want = np.zeros_like(u)
+    for t in range(u.shape[1]):
+        want[:, t] = u[:, t] - (theta * want[:, t - 1] if t else 0.0)
+    assert np.allclose(got, want, rtol=1e-9, atol=1e-9)
