@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricelab.operators import features
 from pricelab.sources import feed, files
-from pricelab.sources.tables import read_table
+from pricelab.sources.tables import read_history_files, read_quotes, read_table
 from pricelab.sources.upsert import write_state
 from pricelab.streaming import jobs as streaming
 
@@ -104,3 +104,29 @@ def test_stream_restart_gives_the_full_table(spark, data_root, tmp_path):
 def test_reader_uses_declared_schema(spark, data_root, table):
     df = read_table(spark, f"{data_root}/sf0.001", table)
     assert dict(df.dtypes)["as_of"] == "timestamp"
+
+
+def test_history_files_from_disk(spark, tmp_path):
+    # Made-up history file with a carriage return, a quoted volume and a broken line.
+    text = ("Date,Open,High,Low,Close,Adj Close,Volume\n"
+            "2015-06-19,36.28,37.07,35.28,36.62,11.63,4073000\r\n"
+            '06/22/2015,36.73,37.52,36.64,36.69,11.66,"863,400"\n'
+            "2015-06-23,36.62\n")
+    folder = tmp_path / "history"
+    folder.mkdir()
+    (folder / "AB_77.csv").write_text(text)
+    lines = read_history_files(spark, str(folder))
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == [1, 2, 3, 4]
+    bars = files.price_file_bars(lines).orderBy("trade_date").collect()
+    assert [(b.instrument_id, b.trade_date.isoformat(), b.volume) for b in bars] == [
+        (77, "2015-06-19", 4073000), (77, "2015-06-22", 863400)]
+    assert [r.line_no for r in files.price_file_rejects(lines).collect()] == [4]
+
+
+def test_read_quotes_csv(spark, tmp_path):
+    path = tmp_path / "clean.csv"
+    path.write_text("Date,Open,High,Low,Close,Adj Close,Volume\n"
+                    "2015-06-19,36.28,37.07,35.28,36.62,11.63,4073000\n"
+                    "2015-06-22,null,null,null,36.69,11.66,863400\n")
+    rows = read_quotes(spark, str(path), "csv", instrument_id=5).orderBy("trade_date").collect()
+    assert [(r.instrument_id, r.close, r.open) for r in rows] == [(5, 36.62, 36.28), (5, 36.69, None)]
