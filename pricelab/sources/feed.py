@@ -197,8 +197,9 @@ def upsert_feed_rows(spark, state_path: str, rows: DataFrame) -> None:
     upsert_states(spark, state_path, version_states(rows), "trade_date", merge_states)
 
 
-def quotes_from_state(spark, state_path: str) -> DataFrame:
-    """The quotes table (validated bars of record) of a version-state table."""
+def quotes_from_state(spark, state_path: str, min_year: int | None = None) -> DataFrame:
+    """The quotes table (validated bars of record) of a version-state table,
+    optionally only from ``min_year`` on (pruned by partition)."""
     from pricelab.sources.upsert import read_state
 
-    return states_to_quotes(read_state(spark, state_path))
+    return states_to_quotes(read_state(spark, state_path, min_year))

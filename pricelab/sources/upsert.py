@@ -38,8 +38,12 @@ def write_state(spark: SparkSession, states: DataFrame, path: str, date_col: str
      .partitionBy(PART).parquet(path))
 
 
-def read_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(PART)
+def read_state(spark: SparkSession, path: str, min_year: int | None = None) -> DataFrame:
+    """The state table; ``min_year`` prunes year partitions before it."""
+    df = spark.read.parquet(path)
+    if min_year is not None:
+        df = df.filter(F.col(PART) >= min_year)
+    return df.drop(PART)
 
 
 def upsert_states(spark: SparkSession, path: str, batch_states: DataFrame, date_col: str,

@@ -130,3 +130,24 @@ def test_read_quotes_csv(spark, tmp_path):
                     "2015-06-22,null,null,null,36.69,11.66,863400\n")
     rows = read_quotes(spark, str(path), "csv", instrument_id=5).orderBy("trade_date").collect()
     assert [(r.instrument_id, r.close, r.open) for r in rows] == [(5, 36.62, 36.28), (5, 36.69, None)]
+
+
+def test_incremental_profile_refresh_matches_batch(spark, data_root, tmp_path):
+    from pricelab.operators import series
+    from tests.frames import frames_match
+
+    bars = read_table(spark, f"{data_root}/odd", "daily_bars")
+    state, profile = str(tmp_path / "state"), str(tmp_path / "profile")
+    edges = ["1995-01-01 00:00:00", "2012-06-01 00:00:00", "2017-01-01 00:00:00"]
+    conds = [F.col("as_of") < F.to_timestamp(F.lit(edges[0]))]
+    conds += [(F.col("as_of") >= F.to_timestamp(F.lit(a))) & (F.col("as_of") < F.to_timestamp(F.lit(b)))
+              for a, b in zip(edges, edges[1:])]
+    conds.append(F.col("as_of") >= F.to_timestamp(F.lit(edges[-1])))
+    for cond in conds:
+        batch = bars.filter(cond)
+        feed.upsert_feed_rows(spark, state, batch)
+        streaming.refresh_change_profile(spark, state, profile, batch)
+    got = streaming.read_profile(spark, profile).toPandas()
+    expected = series.change_profile(series.lagged_changes(feed.build_quotes(bars))).toPandas()
+    ok, message = frames_match(got, expected)
+    assert ok, message
