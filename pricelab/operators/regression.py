@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelab.session import checkpoint_dir
+
 RIDGE_PENALTY = 0.3
 GLM_MAX_ITER = 10
 MODEL_SEED = 42
@@ -41,7 +43,13 @@ def gbt_estimator(label: str, **params) -> GBTRegressor:
 
 
 def fit_gbt(train: DataFrame, features: list[str], label: str, **params) -> PipelineModel:
-    """Boosted regression trees on ``features`` (in that order)."""
+    """Boosted regression trees on ``features`` (in that order).
+
+    Boosting checkpoints its per-round state every ``checkpointInterval``
+    rounds when a checkpoint folder is set, which keeps lineage short; the
+    cluster's shared folder is made sure of first.
+    """
+    checkpoint_dir(train.sparkSession)
     return Pipeline(stages=[assembler(features), gbt_estimator(label, **params)]).fit(train)
 
 
@@ -106,6 +114,7 @@ def tune_gbt(train: DataFrame, features: list[str], label: str, fold_col: str,
     partitioning. The winner is refitted on all of ``train``.
     """
     grid = grid or GBT_GRID
+    checkpoint_dir(train.sparkSession)
     rounds = sorted(grid["maxIter"])
     assembled = assembler(features).transform(train).select("features", label, fold_col)
     assembled = assembled.repartition(training_partitions(train.count())).persist()

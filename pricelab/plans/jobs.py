@@ -231,13 +231,17 @@ def file_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_price_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse history files into typed bars and write them as a table.
 
-    Rejected lines are written beside them as a quarantine table.
+    Rejected lines are written beside them as a quarantine table. Lines are
+    parsed once and kept while both tables are written.
     """
-    lines = read_table(spark, data_dir, "quote_lines")
-    write_table(files.price_file_rejects(lines), spark, "price_file_rejects",
-                sort_by=["file_name", "line_no"])
-    return write_table(files.price_file_bars(lines), spark, "price_files",
-                       sort_by=["instrument_id", "trade_date"])
+    parsed = files.parse_lines(read_table(spark, data_dir, "quote_lines")).persist()
+    try:
+        write_table(files.rejects_of(parsed), spark, "price_file_rejects",
+                    sort_by=["file_name", "line_no"])
+        return write_table(files.bars_of(parsed), spark, "price_files",
+                           sort_by=["instrument_id", "trade_date"])
+    finally:
+        parsed.unpersist()
 
 
 def price_file_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:

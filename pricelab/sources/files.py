@@ -83,8 +83,12 @@ def price_file_rejects(lines: DataFrame) -> DataFrame:
 
     Blank and header lines are skipped, not rejected.
     """
-    return (parse_lines(lines).filter(F.col("kind") == "reject")
-            .select("file_name", "line_no", "line"))
+    return rejects_of(parse_lines(lines))
+
+
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """Rejected lines of ``parse_lines`` output."""
+    return parsed.filter(F.col("kind") == "reject").select("file_name", "line_no", "line")
 
 
 def price_file_bars(lines: DataFrame) -> DataFrame:
@@ -93,7 +97,12 @@ def price_file_bars(lines: DataFrame) -> DataFrame:
     When several valid lines share a day, the one with the highest line_no
     wins (then the greater file name), chosen by one ``max`` over a struct.
     """
-    bars = parse_lines(lines).filter(F.col("kind") == "bar")
+    return bars_of(parse_lines(lines))
+
+
+def bars_of(parsed: DataFrame) -> DataFrame:
+    """Bars of record of ``parse_lines`` output."""
+    bars = parsed.filter(F.col("kind") == "bar")
     rec = F.struct("line_no", "file_name", *BAR_COLUMNS[2:])
     return (bars.groupBy("instrument_id", "trade_date").agg(F.max(rec).alias("r"))
             .select("instrument_id", "trade_date", *[F.col(f"r.{c}").alias(c) for c in BAR_COLUMNS[2:]],
