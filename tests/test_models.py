@@ -115,3 +115,23 @@ def test_blocked_filter_equals_recursion(theta):
     for t in range(u.shape[1]):
         want[:, t] = u[:, t] - (theta * want[:, t - 1] if t else 0.0)
     assert np.allclose(got, want, rtol=1e-9, atol=1e-9)
+
+
+def test_regression_report(spark, data_root):
+    from pricelab.operators import regression as reg
+    from pricelab.plans import jobs
+    from tests.frames import duck_connection
+
+    data_dir = f"{data_root}/sf0.01"
+    report = {r.model: r for r in jobs.regression_report_job(spark, data_dir).collect()}
+    assert set(report) == {"gbt_log", "gbt_raw", "glm_ridge"}
+    ref = duck_connection(data_dir).execute(reg.GLM_HOLDOUT_METRICS_SQL).df().iloc[0]
+    glm = report["glm_ridge"]
+    assert glm.n_test == ref["n"]
+    for col in ("mse", "rmse", "r2", "mae", "explained_variance", "smape_price"):
+        assert getattr(glm, col) == pytest.approx(float(ref[col]), rel=1e-6)
+    for name in ("gbt_log", "gbt_raw"):
+        row = report[name]
+        assert row.n_test == glm.n_test
+        assert all(np.isfinite([row.mse, row.rmse, row.r2, row.mae, row.explained_variance]))
+        assert row.r2 > 0 and 0 <= row.smape_price <= 200
