@@ -135,3 +135,25 @@ def test_regression_report(spark, data_root):
         assert row.n_test == glm.n_test
         assert all(np.isfinite([row.mse, row.rmse, row.r2, row.mae, row.explained_variance]))
         assert row.r2 > 0 and 0 <= row.smape_price <= 200
+
+
+def test_time_split_report_ridge_row(spark, data_root):
+    from pricelab.functions import metrics as met
+    from pricelab.operators import features as feat
+    from pricelab.plans import jobs
+
+    data_dir = f"{data_root}/sf0.001"
+    report = {r.model: r for r in jobs.time_split_report_job(spark, data_dir).collect()}
+    split = jobs.time_split_rows(spark, data_dir)
+    fit = regression.ridge_by_group(split.filter("is_train"), feat.LOG_FEATURES, feat.LOG_LABEL, []).first()
+    pred = fit.intercept
+    for f in feat.LOG_FEATURES:
+        pred = pred + getattr(fit, f"coef_{f}") * split[f]
+    scored = split.filter("NOT is_train").withColumn("prediction", pred)
+    want = met.regression_metrics(scored, feat.LOG_LABEL, "prediction", price_bases=met.LOG10_PRICE).first()
+    got = report["glm_ridge"]
+    assert got.n_test == want.n
+    for col in ("mse", "rmse", "r2", "mae", "explained_variance", "smape_price"):
+        assert getattr(got, col) == pytest.approx(getattr(want, col), rel=1e-6)
+    for name in ("gbt_log", "gbt_raw"):
+        assert 0 <= report[name].smape_price <= 200 and np.isfinite(report[name].mse)
