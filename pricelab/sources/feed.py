@@ -99,19 +99,17 @@ def daily_totals(bars: DataFrame) -> DataFrame:
 def feed_quality_counts(bars: DataFrame) -> DataFrame:
     """Per instrument: repeats, amendments, late deliveries and bad values.
 
-    Three aggregation levels, each smaller than the last: delivered versions
-    (exact repeats collapse map-side), days, instruments.
+    Two aggregation levels: per (instrument, day) and per instrument. The
+    distinct deliveries of a day (and its late ones) are gathered as small
+    sets, one entry per delivered version, so exact repeats count once
+    without a shuffle by delivery time.
     """
     late = (F.unix_seconds(F.col("as_of"))
             - F.unix_date(F.col("trade_date")).cast("long") * 86_400) >= LATE_AFTER_SECONDS
-    versions = (bars.groupBy(*KEY, "as_of")
-                .agg(F.count(F.lit(1)).alias("copies"),
-                     F.first("close", ignorenulls=False).alias("close"))
-                .withColumn("late", late))
-    days = (versions.groupBy(*KEY)
-            .agg(F.sum("copies").alias("raw_rows"),
-                 F.count(F.lit(1)).alias("distinct_rows"),
-                 F.sum(F.col("late").cast("long")).alias("late_rows"),
+    days = (bars.groupBy(*KEY)
+            .agg(F.count(F.lit(1)).alias("raw_rows"),
+                 F.size(F.collect_set("as_of")).alias("distinct_rows"),
+                 F.size(F.collect_set(F.when(late, F.col("as_of")))).alias("late_rows"),
                  F.max_by("close", "as_of").alias("record_close"))
             .withColumn("weekend", is_weekend("trade_date")))
     record_close = F.col("record_close")
@@ -121,10 +119,10 @@ def feed_quality_counts(bars: DataFrame) -> DataFrame:
 
     return (days.groupBy("instrument_id")
             .agg(F.sum("raw_rows").alias("raw_rows"),
-                 F.sum("distinct_rows").alias("distinct_rows"),
+                 F.sum("distinct_rows").cast("long").alias("distinct_rows"),
                  F.count(F.lit(1)).alias("days"),
                  flag(F.col("distinct_rows") >= 2).alias("amended_days"),
-                 F.sum("late_rows").alias("late_rows"),
+                 F.sum("late_rows").cast("long").alias("late_rows"),
                  flag(F.col("weekend")).alias("weekend_days"),
                  flag(record_close.isNull()).alias("null_close_days"),
                  flag(record_close == 0).alias("zero_close_days"),
