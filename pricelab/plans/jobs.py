@@ -595,3 +595,10 @@ def _time_ranges(df: DataFrame, col: str, parts: int) -> list:
 def split_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days where the unadjusted close moved unlike the adjusted close (splits)."""
     return series.split_days(quotes_rows(spark, data_dir))
+
+
+def dividend_yield_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly dividend per share over yearly mean close per instrument."""
+    return marketdata.dividend_yield_profile(read_table(spark, data_dir, "dividends"),
+                                             quotes_rows(spark, data_dir),
+                                             read_table(spark, data_dir, "instruments"))

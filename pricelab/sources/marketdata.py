@@ -127,3 +127,62 @@ def dividends_from_state(spark, state_path: str) -> DataFrame:
     from pricelab.sources.upsert import read_state
 
     return dividend_states_to_rows(read_state(spark, state_path))
+
+
+def dividend_yield_profile(dividends: DataFrame, quotes: DataFrame,
+                           instruments: DataFrame) -> DataFrame:
+    """Yearly dividend per share over the yearly mean close, per instrument.
+
+    Dividends are the current amount per ex-date (``current_dividends``),
+    counted when positive and paid in the instrument's trading currency;
+    years come from the ex-date. One row per instrument and year with quotes:
+    n_dividends, dividends (0 when none), avg_close over non-NULL closes, and
+    dividend_yield = dividends / avg_close (NULL unless avg_close > 0).
+    """
+    cur = instruments.select("instrument_id", F.col("currency").alias("trading_currency"))
+    paid = (current_dividends(dividends).join(cur, "instrument_id")
+            .filter((F.col("amount") > 0) & (F.col("currency") == F.col("trading_currency")))
+            .groupBy("instrument_id", F.year("ex_date").alias("year"))
+            .agg(F.count(F.lit(1)).alias("n_dividends"), F.sum("amount").alias("dividends")))
+    closes = (quotes.groupBy("instrument_id", F.year("trade_date").alias("year"))
+              .agg(F.avg("close").alias("avg_close")))
+    out = closes.join(paid, ["instrument_id", "year"], "left")
+    return out.select(
+        "instrument_id", "year",
+        F.coalesce("n_dividends", F.lit(0).cast("long")).alias("n_dividends"),
+        F.coalesce("dividends", F.lit(0.0)).alias("dividends"),
+        "avg_close",
+        F.when(F.col("avg_close") > 0,
+               F.coalesce("dividends", F.lit(0.0)) / F.col("avg_close")).alias("dividend_yield"))
+
+
+def _dividend_yield_sql() -> str:
+    from pricelab.sources.feed import QUOTES_CTE
+
+    return f"""
+WITH {QUOTES_CTE},
+current AS (
+  SELECT instrument_id, ex_date, amount, currency
+  FROM (SELECT *, row_number() OVER (PARTITION BY instrument_id, ex_date
+                                     ORDER BY announced_at DESC) AS rn FROM dividends)
+  WHERE rn = 1
+),
+paid AS (
+  SELECT d.instrument_id, CAST(year(d.ex_date) AS INTEGER) AS year, count(*) AS n_dividends,
+         sum(d.amount) AS dividends
+  FROM current d JOIN instruments i ON i.instrument_id = d.instrument_id
+  WHERE d.amount > 0 AND d.currency = i.currency
+  GROUP BY 1, 2
+),
+closes AS (
+  SELECT instrument_id, CAST(year(trade_date) AS INTEGER) AS year, avg(close) AS avg_close
+  FROM quotes GROUP BY 1, 2
+)
+SELECT c.instrument_id, c.year, coalesce(p.n_dividends, 0) AS n_dividends,
+       coalesce(p.dividends, 0) AS dividends, c.avg_close,
+       CASE WHEN c.avg_close > 0 THEN coalesce(p.dividends, 0) / c.avg_close END AS dividend_yield
+FROM closes c LEFT JOIN paid p ON p.instrument_id = c.instrument_id AND p.year = c.year
+"""
+
+
+DIVIDEND_YIELD_PROFILE_SQL = _dividend_yield_sql()
