@@ -35,7 +35,8 @@ def write_table(df: DataFrame, spark: SparkSession, name: str,
         writer_parts = ["part_year"]
     if sort_by:
         out = out.sortWithinPartitions(*(writer_parts + sort_by))
-    writer = out.write.mode("overwrite")
+    # Replace the whole table, whatever the session's partition overwrite mode.
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if writer_parts:
         writer = writer.partitionBy(*writer_parts)
     writer.parquet(path)
