@@ -151,3 +151,22 @@ def test_incremental_profile_refresh_matches_batch(spark, data_root, tmp_path):
     expected = series.change_profile(series.lagged_changes(feed.build_quotes(bars))).toPandas()
     ok, message = frames_match(got, expected)
     assert ok, message
+
+
+def test_table_rewrite_replaces_every_year(spark, tmp_path):
+    import datetime as dt
+
+    from pricelab.plans.output import write_table
+
+    spark.conf.set("pricelab.tables.dir", str(tmp_path / "tables"))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        schema = "k long, trade_date date"
+        first = spark.createDataFrame([(1, dt.date(2000, 1, 3)), (2, dt.date(2001, 1, 3))], schema)
+        write_table(first, spark, "t", partition_year_of="trade_date")
+        second = spark.createDataFrame([(3, dt.date(2002, 1, 3))], schema)
+        got = write_table(second, spark, "t", partition_year_of="trade_date").collect()
+        assert [r.k for r in got] == [3]
+    finally:
+        spark.conf.unset("pricelab.tables.dir")
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
