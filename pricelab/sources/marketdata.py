@@ -77,9 +77,10 @@ def symbol_directory(instruments: DataFrame) -> DataFrame:
     """
     return (instruments.withColumn("symbol", normalised_symbol("symbol"))
             .groupBy("symbol")
-            .agg(F.count_distinct("instrument_id").alias("n_instruments"),
-                 F.array_sort(F.collect_set("instrument_id")).alias("instrument_ids"),
-                 F.array_sort(F.collect_set("exchange")).alias("exchanges")))
+            .agg(F.array_sort(F.collect_set("instrument_id")).alias("instrument_ids"),
+                 F.array_sort(F.collect_set("exchange")).alias("exchanges"))
+            .select("symbol", F.size("instrument_ids").cast("long").alias("n_instruments"),
+                    "instrument_ids", "exchanges"))
 
 
 LOAD_DIVIDENDS_SQL = """
