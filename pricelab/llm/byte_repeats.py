@@ -186,6 +186,18 @@ def cut_bytes(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array
             [field.name for field in CUT])
 
 
+@F.arrow_udf(T.StringType())
+def cut_text(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """A text without the characters that its spans touch."""
+    for texts, spans in columns:
+        out = []
+        for text, own in zip(texts, spans.to_pylist()):
+            data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
+            kept = data[~covered(own, data.size)].tobytes()
+            out.append(kept.decode(errors="ignore"))
+        yield pa.array(out, pa.string())
+
+
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, kept, n_bytes, n_removed, n_spans): documents without their repeated bytes.
 

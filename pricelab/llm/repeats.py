@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -253,7 +254,8 @@ def remove_repeats(docs: DataFrame, candidates_of: Callable, later_of: Callable,
             yield pa.RecordBatch.from_arrays([
                 pa.array(list(others), pa.int32()), pa.nulls(len(others), pa.int64()),
                 pa.nulls(len(others), pa.binary()),
-                pa.array([[a.tobytes() for a in arrays] for arrays in others.values()],
+                pa.array([[zstandard.compress(a.tobytes(), 1) for a in arrays]
+                          for arrays in others.values()],
                          pa.list_(pa.binary()))], ["bucket", "id", "spans", "arrays"])
 
     def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,7 +265,8 @@ def remove_repeats(docs: DataFrame, candidates_of: Callable, later_of: Callable,
             yield own.select(["id", "spans"])
             parts += [a for a in batch.column("arrays").to_pylist() if a is not None]
         if parts:
-            yield spans_by_document(*later_of([b"".join(a) for a in zip(*parts)]))
+            yield spans_by_document(*later_of(
+                [b"".join(map(zstandard.decompress, arrays)) for arrays in zip(*parts)]))
 
     return (docs.select(key, text).mapInArrow(settle, schema)
             .groupBy("bucket").applyInArrow(compare, "id long, spans binary")
