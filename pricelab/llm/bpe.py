@@ -22,7 +22,8 @@ from tokenizers import Tokenizer
 BULK_LENGTH = 128
 NO_MERGE = np.int32(2**23 - 1)
 
-BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+# How byte-level tokenizers split; the most frequent kind of word stands first.
+BYTE_LEVEL_PATTERN = (r" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+"
                       r"|\s+(?!\S)|\s+")
 
 

@@ -53,13 +53,15 @@ def fingerprint(text: Column, words: int = SHINGLE_WORDS) -> Column:
 
 
 def link(prints: np.ndarray, segment: int, max_distance: int = MAX_DISTANCE) -> np.ndarray:
-    """Smallest linked position of each distinct fingerprint; all agree in ``segment``.
+    """Smallest position linked to each distinct fingerprint over pairs that agree in ``segment``.
 
     The next segment may differ in one bit, so each fingerprint looks up the 17
     values that allows; what is found passes the longer chains, then the full check.
     """
     ring = np.stack([(prints >> np.uint64(SEGMENT_BITS * ((segment + i) % SEGMENTS))) & np.uint64(0xFFFF)
-                     for i in range(1, SEGMENTS)])
+                     for i in range(SEGMENTS)])
+    # The equal segment and the next one, as one number to look up.
+    ring = np.concatenate([[ring[0] << np.uint64(SEGMENT_BITS) | ring[1]], ring[2:]])
     order = np.argsort(ring[0], kind="stable")
     ring, values = ring[:, order], prints[order]
     label = np.arange(values.size)
@@ -106,9 +108,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     checkpoint_dir(docs.sparkSession)
     marked = docs.select(key, fingerprint(F.col(text)).alias("fingerprint")).checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min(key).alias("first"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     segment = F.explode(F.array(*(
-        F.struct(F.lit(i).alias("i"),
-                 F.shiftrightunsigned("fingerprint", SEGMENT_BITS * i).bitwiseAND(0xFFFF).alias("value"))
+        F.struct(F.lit(i).alias("i"), F.pmod(F.xxhash64(
+            F.shiftrightunsigned("fingerprint", SEGMENT_BITS * i).bitwiseAND(0xFFFF)), F.lit(buckets)).alias("bucket"))
         for i in range(SEGMENTS))))
 
     def edges_of(key_: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +123,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             [pa.array(prints[linked]), pa.array(prints[near[linked]])], ["a", "b"])
 
     edges = (distinct.select("fingerprint", segment.alias("s")).select("fingerprint", "s.*")
-             .groupBy("i", "value").applyInArrow(edges_of, "a long, b long"))
+             .groupBy("i", "bucket").applyInArrow(edges_of, "a long, b long"))
     parts = connected_components(edges).withColumnRenamed("node", "fingerprint")
     joined = distinct.join(parts, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
