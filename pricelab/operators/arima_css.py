@@ -4,7 +4,7 @@ With MA terms the residuals are recursive (e_t depends on e_{t-1}), so a fit
 needs the whole ordered series of one instrument. Series are packed into one
 row each (``pack_series``), spread round-robin over tasks and fitted with
 NumPy inside ``mapInPandas`` (``fit_packed``). A series is bounded by the
-trading calendar; longer ones get status 'too_long' instead of being fitted.
+trading calendar.
 
 Model: z = d-th difference of y, z_t = c + sum phi_i z_{t-i} + sum theta_j e_{t-j} + e_t,
 errors before the first fitted point are 0 (conditional sum of squares, CSS).
@@ -12,12 +12,12 @@ errors before the first fitted point are 0 (conditional sum of squares, CSS).
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
 import pandas as pd
 
-MAX_SERIES_LENGTH = 100_000
 MIN_ARMA_121_LENGTH = 8
 BOUND = 0.99999
 # KPSS level-stationarity critical value at 5%.
@@ -57,74 +57,46 @@ def ar1_filter(u: np.ndarray, theta: float, block: int = 64) -> np.ndarray:
     return out.reshape(lead + (nb * block,))[..., :n]
 
 
-def _profiled_css(z: np.ndarray, phi: np.ndarray, theta: np.ndarray):
-    """CSS of ARMA(1,1) with intercept on z for many (phi, theta) at once.
+def _css_at(z: np.ndarray, theta: float) -> tuple[float, float, float]:
+    """Least CSS of ARMA(1,1) with intercept for a given theta: (css, c, phi).
 
-    e_t = z_t - c - phi z_{t-1} - theta e_{t-1} from the second point on
-    (the first error is 0). e is affine in c (e = a - c b, with a and b the
-    filtered z_t - phi z_{t-1} and the filtered constant 1), so the best c has
-    a closed form; returns (css, c) arrays.
+    The errors e_t = z_t - c - phi z_{t-1} - theta e_{t-1}, from the second
+    point on (the first error is 0), are linear in c and phi once z, its lag
+    and the constant are filtered, so both follow by least squares. If phi
+    leaves its bounds, the best phi lies on the nearer bound.
     """
-    phi = np.asarray(phi, dtype=float)
-    theta = np.asarray(theta, dtype=float)
-    css = np.empty(len(phi))
-    c = np.empty(len(phi))
-    for th in np.unique(theta):
-        idx = np.nonzero(theta == th)[0]
-        u = z[None, 1:] - phi[idx, None] * z[None, :-1]
-        a = ar1_filter(u, th)
-        b = ar1_filter(np.ones((1, len(z) - 1)), th)[0]
-        sab, sbb, saa = a @ b, float(b @ b), np.einsum("ij,ij->i", a, a)
-        ci = sab / sbb if sbb > 0 else np.zeros(len(idx))
-        css[idx] = np.maximum(saa - 2 * ci * sab + ci * ci * sbb, 0.0)
-        c[idx] = ci
-    return css, c
-
-
-def arma11_css(z: np.ndarray, c: float, phi: float, theta: float) -> float:
-    """CSS of given parameters, by the plain recursion."""
-    e, css = 0.0, 0.0
-    for t in range(1, len(z)):
-        e = z[t] - c - phi * z[t - 1] - theta * e
-        css += e * e
-    return css
-
-
-def fit_arma11(z: np.ndarray, max_rounds: int = 400) -> tuple[float, float, float, float]:
-    """Minimise CSS over |phi| < 1, |theta| < 1.
-
-    A coarse grid picks a few starts; each is refined by a pattern search on
-    a 5 x 5 local grid whose step grows after a move (so long valleys are
-    crossed quickly) and shrinks when the centre is best. Returns
-    (c, phi, theta, css).
+    a, lag, one = ar1_filter(np.stack([z[1:], z[:-1], np.ones(len(z) - 1)]), theta)
+    (c, phi), *_ = np.linalg.lstsq(np.column_stack([one, lag]), a, rcond=None)
+    if abs(phi) > BOUND:
+        phi = math.copysign(BOUND, phi)
+        c = float((a - phi * lag) @ one / (one @ one))
+    e = a - c * one - phi * lag
+    return float(e @ e), float(c), float(phi)
+
+
+def fit_arma11(z: np.ndarray) -> tuple[float, float, float, float]:
+    """Minimise CSS over |phi| < 1, |theta| < 1; returns (c, phi, theta, css).
+
+    Only theta is searched: a grid gives the three best starts, and each is
+    refined by steps that grow after a move and shrink when neither side is better.
     """
-    g = np.linspace(-0.98, 0.98, 50)
-    ph, th = np.meshgrid(g, g, indexing="ij")
-    css, _ = _profiled_css(z, ph.ravel(), th.ravel())
-    starts = np.argsort(css)[:3]
+    grid = np.append(np.linspace(-0.98, 0.98, 50), [-BOUND, BOUND])
+    scores = [_css_at(z, th)[0] for th in grid]
     best = None
-    offs_unit = np.linspace(-1.0, 1.0, 5)
-    for s in starts:
-        p0, t0, f0 = ph.ravel()[s], th.ravel()[s], css[s]
-        step = 0.04
-        for _ in range(max_rounds):
-            if step < 1e-10:
-                break
-            pp, tt = np.meshgrid(np.clip(p0 + step * offs_unit, -BOUND, BOUND),
-                                 np.clip(t0 + step * offs_unit, -BOUND, BOUND), indexing="ij")
-            cs, _ = _profiled_css(z, pp.ravel(), tt.ravel())
-            i = int(np.argmin(cs))
-            if cs[i] < f0:
-                p0, t0, f0 = pp.ravel()[i], tt.ravel()[i], cs[i]
-                step = min(step * 2.0, 0.25)
+    for start in np.argsort(scores)[:3]:
+        theta, css, step = grid[start], scores[start], 0.02
+        while step > 1e-10:
+            sides = np.clip([theta - step, theta + step], -BOUND, BOUND)
+            found = [_css_at(z, th)[0] for th in sides]
+            side = int(np.argmin(found))
+            if found[side] < css:
+                theta, css, step = sides[side], found[side], min(step * 2, 0.25)
             else:
-                step /= 4.0
-        if best is None or f0 < best[1]:
-            best = ((p0, t0), f0)
-    (phi, theta) = best[0]
-    _, cc = _profiled_css(z, np.array([phi]), np.array([theta]))
-    c = float(cc[0])
-    return c, float(phi), float(theta), arma11_css(z, c, float(phi), float(theta))
+                step /= 4
+        if best is None or css < best[0]:
+            best = css, theta
+    css, c, phi = _css_at(z, best[1])
+    return c, phi, float(best[1]), css
 
 
 def arma_121(iid: int, y: np.ndarray) -> dict:
@@ -134,8 +106,6 @@ def arma_121(iid: int, y: np.ndarray) -> dict:
            "ar1": None, "ma1": None, "css": None}
     if n < MIN_ARMA_121_LENGTH:
         row["status"] = "too_short"
-    elif n > MAX_SERIES_LENGTH:
-        row["status"] = "too_long"
     else:
         z = y[2:] - 2 * y[1:-1] + y[:-2]
         c, phi, theta, css = fit_arma11(z)
@@ -160,19 +130,60 @@ def kpss_level(x: np.ndarray) -> float:
     return float(s @ s) / (n * n * lrv)
 
 
-def css_residuals(z: np.ndarray, c: float, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """Residuals e_t for t >= p (earlier errors 0)."""
-    p, q = len(ar), len(ma)
-    e = np.zeros(len(z))
-    for t in range(p, len(z)):
-        val = z[t] - c
-        for i in range(p):
-            val -= ar[i] * z[t - 1 - i]
-        for j in range(q):
-            if t - 1 - j >= p:
-                val -= ma[j] * e[t - 1 - j]
-        e[t] = val
-    return e[p:]
+def inverse_series(ma: np.ndarray, n: int) -> np.ndarray:
+    """First ``n`` coefficients of 1 / (1 + ma_1 B + ma_2 B^2 + ...), doubled each step."""
+    out = np.ones(1)
+    full = np.r_[1.0, ma]
+    while len(out) < n:
+        size = min(2 * len(out), n)
+        out = np.r_[out, np.zeros(size - len(out))]
+        out = convolve(out, 2 * np.eye(1, size)[0] - convolve(full[:size], out, size), size)
+    return out
+
+
+def convolve(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """First ``n`` terms of the product of two series."""
+    size = 1 << (len(a) + len(b)).bit_length()
+    out = np.fft.irfft(np.fft.rfft(a, size) * np.fft.rfft(b, size), size)[:n]
+    return np.r_[out, np.zeros(n - len(out))]
+
+
+def css_residuals(z: np.ndarray, c: float, ar: np.ndarray, ma: np.ndarray,
+                  start: int | None = None) -> np.ndarray:
+    """Residuals e_t for t >= start, by default the number of AR terms (earlier errors 0)."""
+    start = len(ar) if start is None else start
+    u = z[start:] - c
+    for i, coef in enumerate(ar, start=1):
+        u = u - coef * z[start - i:len(z) - i]
+    return convolve(inverse_series(ma, len(u)), u, len(u)) if len(ma) else u
+
+
+def refine_css(z: np.ndarray, c: float, ar: np.ndarray, ma: np.ndarray, start: int,
+               rounds: int = 8) -> tuple[float, np.ndarray, np.ndarray, float]:
+    """Gauss-Newton steps towards the least CSS over t >= start: (c, ar, ma, css)."""
+    p, q, n = len(ar), len(ma), len(z) - start
+    e = css_residuals(z, c, ar, ma, start)
+    css = float(e @ e)
+    for _ in range(rounds):
+        # Each derivative of the residuals is one more series behind the same filter.
+        weights = inverse_series(ma, n) if q else None
+        columns = [np.ones(n)] + [z[start - i:len(z) - i] for i in range(1, p + 1)]
+        columns += [np.r_[np.zeros(j), e[:-j]] for j in range(1, q + 1)]
+        slopes = np.column_stack([convolve(weights, x, n) for x in columns] if q else columns)
+        move, *_ = np.linalg.lstsq(slopes, e, rcond=None)
+        for shrink in (1.0, 0.5, 0.1):
+            at = np.r_[c, ar, ma] + shrink * move
+            if _stable(at[1:1 + p]) and _stable(-at[1 + p:]):
+                tried = css_residuals(z, at[0], at[1:1 + p], at[1 + p:], start)
+                if tried @ tried < css:
+                    break
+        else:
+            break
+        gain = css - float(tried @ tried)
+        c, ar, ma, e, css = float(at[0]), at[1:1 + p], at[1 + p:], tried, float(tried @ tried)
+        if gain <= 1e-9 * css:
+            break
+    return c, ar, ma, css
 
 
 def _stable(coefs: np.ndarray) -> bool:
@@ -207,11 +218,14 @@ def hannan_rissanen(z: np.ndarray, p: int, q: int):
     return float(beta[0]), np.asarray(beta[1:1 + p]), np.asarray(beta[1 + p:])
 
 
-def auto_order(iid: int, y: np.ndarray, max_p: int = 3, max_q: int = 3,
+def auto_order(iid: int, y: np.ndarray, max_p: int = 5, max_q: int = 5,
                max_d: int = 2) -> dict:
     """Choose d by KPSS, then p and q by AIC of CSS fits, for one series.
 
-    Non-stationary or non-invertible candidates are rejected; ties go to the
+    The search starts at p = q = 0 and moves to the best neighbour as long as
+    that lowers the AIC, so a term must earn its place. All candidates are scored
+    on the same points, those that the longest can predict. Each starts from Hannan-Rissanen
+    estimates, which are refined to the least CSS. Non-stationary or non-invertible candidates are rejected; ties go to the
     smaller p + q, then the smaller p.
     """
     n = len(y)
@@ -219,32 +233,37 @@ def auto_order(iid: int, y: np.ndarray, max_p: int = 3, max_q: int = 3,
              "ar": None, "ma": None, "sigma2": None, "aic": None, "n_obs": n}
     if n < 10:
         return {**empty, "status": "too_short"}
-    if n > MAX_SERIES_LENGTH:
-        return {**empty, "status": "too_long"}
     d, z = 0, y.copy()
     while d < max_d and len(z) > 10 and np.ptp(z) > 0 and kpss_level(z) >= KPSS_CRITICAL_5PCT:
         z = np.diff(z)
         d += 1
     if np.ptp(z) == 0:
         return {**empty, "d": d, "status": "constant"}
-    best = None
-    for p in range(max_p + 1):
-        for q in range(max_q + 1):
-            fit = hannan_rissanen(z, p, q)
-            if fit is None:
-                continue
-            c, ar, ma = fit
-            if not (_stable(ar) and _stable(-ma)):
-                continue
-            e = css_residuals(z, c, ar, ma)
-            m, css = len(e), float(e @ e)
-            if m <= p + q + 1 or css <= 0:
-                continue
-            k = p + q + 1
-            aic = m * (math.log(2 * math.pi * css / m) + 1) + 2 * k
-            key = (aic, p + q, p)
-            if best is None or key < best[0]:
-                best = (key, p, q, c, ar, ma, css / m, aic)
+    start = min(max_p, len(z) // 4)
+    m = len(z) - start
+
+    def candidate(p: int, q: int):
+        fit = hannan_rissanen(z, p, q)
+        if fit is None or not (_stable(fit[1]) and _stable(-fit[2])):
+            return None
+        c, ar, ma, css = refine_css(z, *fit, start)
+        k = p + q + 1
+        if m <= k or css <= 0:
+            return None
+        aic = m * (math.log(2 * math.pi * css / m) + 1) + 2 * k
+        return (aic, p + q, p), p, q, c, ar, ma, css / m, aic
+
+    tried = {(0, 0): candidate(0, 0)}
+    best = tried[0, 0]
+    while best is not None:
+        _, p, q, *_ = best
+        for at in itertools.product((p - 1, p, p + 1), (q - 1, q, q + 1)):
+            if at not in tried and 0 <= at[0] <= start and 0 <= at[1] <= max_q:
+                tried[at] = candidate(*at)
+        nearest = min((t for t in tried.values() if t), key=lambda t: t[0])
+        if nearest[0] >= best[0]:
+            break
+        best = nearest
     if best is None:
         return {**empty, "d": d, "status": "no_fit"}
     _, p, q, c, ar, ma, sigma2, aic = best

@@ -8,6 +8,7 @@ operators every other job uses, and returns the result.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pricelab.functions import metrics
 from pricelab.operators import arima, arima_css, features, panel, regression, series, stats
 from pricelab.plans.output import table_location, write_table
+from pricelab.session import checkpoint_dir
 from pricelab.sources import feed, files, marketdata
 from pricelab.sources.tables import read_table
 
@@ -34,9 +36,19 @@ def change_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the raw feed to bars of record and write the quotes table."""
-    quotes = quotes_rows(spark, data_dir)
-    return write_table(quotes, spark, "quotes", partition_year_of="trade_date",
-                       sort_by=["instrument_id", "trade_date"])
+    return _write_quotes(spark, read_table(spark, data_dir, "daily_bars"), "quotes")
+
+
+def _write_quotes(spark: SparkSession, bars: DataFrame, name: str) -> DataFrame:
+    """Write table ``name`` and, beside it, the rejected records as ``name``_rejects."""
+    records = feed.latest_versions(bars).persist()
+    try:
+        write_table(records.filter(~feed.is_valid_record()), spark, f"{name}_rejects",
+                    sort_by=["instrument_id", "trade_date"])
+        return write_table(records.filter(feed.is_valid_record()), spark, name,
+                           partition_year_of="trade_date", sort_by=["instrument_id", "trade_date"])
+    finally:
+        records.unpersist()
 
 
 def feed_quality_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +160,15 @@ def _members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zero-filled panel of every competitive set, with helper columns."""
-    return panel.panel_with_target(_members(spark, data_dir), quotes_rows(spark, data_dir),
-                                   index_rows(spark, data_dir))
+    return _panel_of(spark, data_dir, _members(spark, data_dir))
+
+
+def _panel_of(spark: SparkSession, data_dir: str, members: DataFrame) -> DataFrame:
+    """Panel of the sets in ``members``; other instruments' feed rows are left out first."""
+    ids = members.select(F.col("target_id").alias("instrument_id")).union(
+        members.select("member_id").filter("member_id IS NOT NULL")).distinct()
+    bars = read_table(spark, data_dir, "daily_bars").join(ids, "instrument_id", "left_semi")
+    return panel.panel_with_target(members, feed.build_quotes(bars), index_rows(spark, data_dir))
 
 
 def align_peer_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,14 +213,13 @@ def peer_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def peer_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of each target with each peer over dates both are quoted."""
     members = _members(spark, data_dir)
-    rows = panel.panel_with_target(members, quotes_rows(spark, data_dir),
-                                   index_rows(spark, data_dir))
-    return panel.peer_correlation(rows, members)
+    return panel.peer_correlation(_panel_of(spark, data_dir, members), members)
 
 
 def wide_panel_job(spark: SparkSession, data_dir: str, target_id: int = 1000001) -> DataFrame:
     """One set's panel as a wide table, one row per date."""
-    return panel.wide_panel(panel_rows(spark, data_dir),
+    members = _members(spark, data_dir).filter(F.col("target_id") == target_id)
+    return panel.wide_panel(_panel_of(spark, data_dir, members),
                             read_table(spark, data_dir, "peer_links"), target_id)
 
 
@@ -292,16 +310,14 @@ def split_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class _Fitted:
-    """A split with its training rows persisted for repeated fitting, in as
-    many partitions as their size needs (model fitting runs a job per tree
-    level, so surplus tasks cost time on small inputs)."""
+    """A split whose rows are written once to the shared checkpoint folder, sized
+    by their bytes; the fits and the scoring read them from there."""
 
     def __init__(self, split: DataFrame):
-        self.split = split
-        train = split.filter("is_train")
-        parts = regression.training_partitions(train.count())
-        self.train = train.repartition(parts).persist()
-        self.test = split.filter("NOT is_train")
+        checkpoint_dir(split.sparkSession)
+        rows = split.hint("rebalance").checkpoint()
+        self.train = rows.filter("is_train").persist()
+        self.test = rows.filter("NOT is_train")
 
     def release(self) -> None:
         self.train.unpersist()
@@ -557,22 +573,19 @@ def arima_auto_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_late_bars_job(spark: SparkSession, data_dir: str, cutoff: str = "2000-01-01 00:00:00",
                         batches: int = 2) -> DataFrame:
-    """Build the quotes state from feed rows delivered before ``cutoff`` (UTC
-    unless it names a zone), then upsert the later rows in ``batches``
-    delivery-time ranges; returns the resulting quotes table."""
-    from pricelab.sources.upsert import write_state
-
+    """Write feed rows delivered before ``cutoff`` (UTC unless it names a zone) as
+    the first batch and the later rows as ``batches`` more, by delivery time; write
+    and return the quotes table that all batches make."""
     bars = read_table(spark, data_dir, "daily_bars")
     when = dt.datetime.fromisoformat(cutoff)
     if when.tzinfo is None:
         when = when.replace(tzinfo=dt.timezone.utc)
-    cut = F.lit(when)
-    path = table_location(spark, "quotes_state")
-    write_state(spark, feed.version_states(bars.filter(F.col("as_of") < cut)), path, "trade_date")
-    later = bars.filter(F.col("as_of") >= cut)
-    for in_range in _time_ranges(later, "as_of", batches):
-        feed.upsert_feed_rows(spark, path, later.filter(in_range))
-    return feed.quotes_from_state(spark, path)
+    path = table_location(spark, f"delivered_bars-{uuid.uuid4().hex}")
+    feed.write_feed_batch(bars.filter(F.col("as_of") < F.lit(when)), path, 0)
+    later = bars.filter(F.col("as_of") >= F.lit(when))
+    for number, in_range in enumerate(_time_ranges(later, "as_of", batches), start=1):
+        feed.write_feed_batch(later.filter(in_range), path, number)
+    return _write_quotes(spark, feed.delivered_rows(spark, path), "merged_quotes")
 
 
 def _time_ranges(df: DataFrame, col: str, parts: int) -> list:

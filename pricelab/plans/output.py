@@ -23,15 +23,16 @@ def write_table(df: DataFrame, spark: SparkSession, name: str,
     """Write ``df`` as table ``name`` and return the table as written.
 
     ``partition_year_of`` adds a ``part_year`` directory level from that date
-    column, which keeps yearly partitions prunable and lets an upsert rewrite
-    only the years it touches.
+    column, which keeps yearly partitions prunable and lets readers skip
+    years.
     """
     path = table_location(spark, name)
     columns = df.columns
     out = df
     writer_parts: list[str] = []
     if partition_year_of:
-        out = out.withColumn("part_year", F.year(partition_year_of))
+        # Rows of a year go to few tasks, sized by their bytes, so each year gets few files.
+        out = out.withColumn("part_year", F.year(partition_year_of)).hint("rebalance", "part_year")
         writer_parts = ["part_year"]
     if sort_by:
         out = out.sortWithinPartitions(*(writer_parts + sort_by))

@@ -4,19 +4,19 @@ A feed row is one delivered version of a bar. The bar of record of an
 (instrument_id, trade_date) pair is the version with the greatest ``as_of``;
 rows that share instrument, day and ``as_of`` are identical copies.
 
-The reduction is written as a merge of *version states*: per pair, the
-greatest version seen (a ``max`` over a struct led by ``as_of``) and the set
-of distinct ``as_of`` values. Both parts are commutative and idempotent, so
-the same function serves a full rebuild, an upsert of late rows and a
-streaming micro-batch, and replaying a batch after a failure changes nothing.
+Neither that version nor the count of distinct deliveries depends on the order
+of the rows or on repeats, so the same reduction serves a full rebuild and a
+table that grows by batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelab.functions.columns import is_weekend
+from pricelab.sources.batches import read_batches, write_batch
+from pricelab.sources.tables import DAILY_BARS_SCHEMA
 
 KEY = ["instrument_id", "trade_date"]
 BAR_VALUES = ["open", "high", "low", "close", "adj_close", "volume", "source"]
@@ -35,42 +35,19 @@ def is_valid_record(trade_date: str = "trade_date", close: str = "close") -> Col
     return ~is_weekend(trade_date) & ~negative
 
 
-def version_states(bars: DataFrame) -> DataFrame:
-    """Reduce raw feed rows to one version state per (instrument_id, trade_date).
+def latest_versions(bars: DataFrame) -> DataFrame:
+    """The latest delivered version per (instrument_id, trade_date), with its ``versions``.
 
-    Columns: key, ``as_of`` (latest delivery), every bar value of that
-    delivery (``max_by`` each value on ``as_of``; copies of a delivery are
-    identical) and ``as_of_seen`` (sorted distinct delivery times). Each value
-    is its own aggregate, so a job that reads only some values lets the
-    optimizer prune the others from the scan and the shuffle. Partial
-    aggregation collapses repeats before the shuffle.
+    ``max_by`` takes each value from the latest delivery; copies of a delivery
+    are identical. Each value is its own aggregate, so a job that reads only some
+    lets the optimizer prune the others from the scan and the shuffle. Distinct
+    deliveries are counted, not gathered, so a day that was delivered many times
+    takes no more memory than any other.
     """
     return (bars.groupBy(*KEY)
-            .agg(F.max("as_of").alias("as_of"),
-                 *[F.max_by(c, "as_of").alias(c) for c in BAR_VALUES],
-                 F.array_sort(F.collect_set("as_of")).alias("as_of_seen")))
-
-
-def merge_states(states: DataFrame) -> DataFrame:
-    """Combine several version states of the same pairs into one."""
-    return (states.groupBy(*KEY)
-            .agg(F.max("as_of").alias("as_of"),
-                 *[F.max_by(c, "as_of").alias(c) for c in BAR_VALUES],
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("as_of_seen"))))
-                 .alias("as_of_seen")))
-
-
-def states_to_quotes(states: DataFrame, keep_rejected: bool = False) -> DataFrame:
-    """Flatten version states into quotes rows, dropping rejected records.
-
-    With ``keep_rejected`` the rows stay, with a boolean ``valid`` column.
-    """
-    out = states.select(*KEY, *BAR_VALUES, "as_of",
-                        F.size("as_of_seen").cast("long").alias("versions"))
-    valid = is_valid_record()
-    if keep_rejected:
-        return out.withColumn("valid", valid)
-    return out.filter(valid)
+            .agg(*[F.max_by(c, "as_of").alias(c) for c in BAR_VALUES],
+                 F.max("as_of").alias("as_of"),
+                 F.count_distinct("as_of").alias("versions")))
 
 
 def build_quotes(bars: DataFrame) -> DataFrame:
@@ -81,7 +58,12 @@ def build_quotes(bars: DataFrame) -> DataFrame:
     (weekend stamp or negative close) has no row; an older version never
     stands in for it.
     """
-    return states_to_quotes(version_states(bars))
+    return latest_versions(bars).filter(is_valid_record())
+
+
+def rejected_quotes(bars: DataFrame) -> DataFrame:
+    """The latest versions that ``build_quotes`` leaves out, for inspection."""
+    return latest_versions(bars).filter(~is_valid_record())
 
 
 def daily_totals(bars: DataFrame) -> DataFrame:
@@ -99,17 +81,17 @@ def daily_totals(bars: DataFrame) -> DataFrame:
 def feed_quality_counts(bars: DataFrame) -> DataFrame:
     """Per instrument: repeats, amendments, late deliveries and bad values.
 
-    Two aggregation levels: per (instrument, day) and per instrument. The
-    distinct deliveries of a day (and its late ones) are gathered as small
-    sets, one entry per delivered version, so exact repeats count once
-    without a shuffle by delivery time.
+    Three aggregation levels: per delivery, per (instrument, day) and per
+    instrument, so a day with many deliveries is spread by delivery time.
     """
     late = (F.unix_seconds(F.col("as_of"))
             - F.unix_date(F.col("trade_date")).cast("long") * 86_400) >= LATE_AFTER_SECONDS
-    days = (bars.groupBy(*KEY)
-            .agg(F.count(F.lit(1)).alias("raw_rows"),
-                 F.size(F.collect_set("as_of")).alias("distinct_rows"),
-                 F.size(F.collect_set(F.when(late, F.col("as_of")))).alias("late_rows"),
+    deliveries = bars.groupBy(*KEY, "as_of").agg(
+        F.count(F.lit(1)).alias("copies"), F.any_value("close").alias("close"))
+    days = (deliveries.groupBy(*KEY)
+            .agg(F.sum("copies").alias("raw_rows"),
+                 F.count(F.lit(1)).alias("distinct_rows"),
+                 F.count_if(late).alias("late_rows"),
                  F.max_by("close", "as_of").alias("record_close"))
             .withColumn("weekend", is_weekend("trade_date")))
     record_close = F.col("record_close")
@@ -188,16 +170,12 @@ FROM days GROUP BY instrument_id
 """
 
 
-def upsert_feed_rows(spark, state_path: str, rows: DataFrame) -> None:
-    """Upsert raw feed rows into the quotes version-state table."""
-    from pricelab.sources.upsert import upsert_states
-
-    upsert_states(spark, state_path, version_states(rows), "trade_date", merge_states)
-
+def write_feed_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add a batch of raw feed rows, without its repeats, to the table at ``path``."""
+    columns = [field.name for field in DAILY_BARS_SCHEMA]
+    write_batch(rows.select(columns).dropDuplicates([*KEY, "as_of"]), path, batch_id, "trade_date")
 
-def quotes_from_state(spark, state_path: str, min_year: int | None = None) -> DataFrame:
-    """The quotes table (validated bars of record) of a version-state table,
-    optionally only from ``min_year`` on (pruned by partition)."""
-    from pricelab.sources.upsert import read_state
 
-    return states_to_quotes(read_state(spark, state_path, min_year))
+def delivered_rows(spark: SparkSession, path: str, min_year: int | None = None) -> DataFrame:
+    """Feed rows of all batches at ``path``, optionally only from ``min_year`` on."""
+    return read_batches(spark, path, DAILY_BARS_SCHEMA, min_year).drop("batch")

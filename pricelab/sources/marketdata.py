@@ -15,31 +15,17 @@ INDEX_COLUMNS = INDEX_KEY + ["open", "high", "low", "close", "volume"]
 INDEX_FIRST_YEAR_AFTER = 1979
 
 
-def dividend_states(dividends: DataFrame) -> DataFrame:
-    """Per (instrument_id, ex_date), the latest announcement as a struct led
-    by ``announced_at``. ``max`` is commutative and idempotent, so states of
-    several batches merge in any order (``merge_dividend_states``)."""
-    return (dividends.groupBy(*DIVIDEND_KEY)
-            .agg(F.max(F.struct("announced_at", "amount", "currency")).alias("rec")))
-
-
-def merge_dividend_states(states: DataFrame) -> DataFrame:
-    return states.groupBy(*DIVIDEND_KEY).agg(F.max("rec").alias("rec"))
-
-
-def dividend_states_to_rows(states: DataFrame) -> DataFrame:
-    return states.select(*DIVIDEND_KEY, F.col("rec.amount").alias("amount"),
-                         F.col("rec.currency").alias("currency"),
-                         F.col("rec.announced_at").alias("announced_at"))
-
-
 def current_dividends(dividends: DataFrame) -> DataFrame:
     """The current amount per instrument and ex-date: the latest announcement.
 
     A NULL or 0 amount in the latest announcement stands; an earlier
     announcement never replaces it.
     """
-    return dividend_states_to_rows(dividend_states(dividends))
+    latest = dividends.groupBy(*DIVIDEND_KEY).agg(
+        F.max(F.struct("announced_at", "amount", "currency")).alias("rec"))
+    return latest.select(*DIVIDEND_KEY, F.col("rec.amount").alias("amount"),
+                         F.col("rec.currency").alias("currency"),
+                         F.col("rec.announced_at").alias("announced_at"))
 
 
 def dividend_calendar(dividends: DataFrame) -> DataFrame:
@@ -117,19 +103,6 @@ GROUP BY 1
 """
 
 
-def upsert_dividend_rows(spark, state_path: str, rows: DataFrame) -> None:
-    """Upsert announcements into the dividends version-state table."""
-    from pricelab.sources.upsert import upsert_states
-
-    upsert_states(spark, state_path, dividend_states(rows), "ex_date", merge_dividend_states)
-
-
-def dividends_from_state(spark, state_path: str) -> DataFrame:
-    from pricelab.sources.upsert import read_state
-
-    return dividend_states_to_rows(read_state(spark, state_path))
-
-
 def dividend_yield_profile(dividends: DataFrame, quotes: DataFrame,
                            instruments: DataFrame) -> DataFrame:
     """Yearly dividend per share over the yearly mean close, per instrument.

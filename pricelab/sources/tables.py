@@ -119,33 +119,3 @@ def read_history_files(spark: SparkSession, path: str) -> DataFrame:
                             last.alias("last"))
     return (numbered.filter(~((F.col("pos") == F.col("last")) & (F.col("line") == "")))
             .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
-
-
-def read_quotes(spark: SparkSession, path: str, fmt: str = "parquet",
-                instrument_id: int | None = None) -> DataFrame:
-    """A daily price table as quotes columns (instrument_id, trade_date, open,
-    high, low, close, adj_close, volume).
-
-    ``fmt='parquet'`` reads the feed layout (``daily_bars`` columns);
-    ``fmt='csv'`` reads clean history files with the standard header, typed
-    by an explicit schema, for one ``instrument_id``. Dirty files go through
-    ``read_history_files`` and ``files.price_file_bars`` instead.
-    """
-    if fmt == "parquet":
-        df = spark.read.schema(DAILY_BARS_SCHEMA).parquet(path)
-        return df.select("instrument_id", "trade_date", "open", "high", "low", "close",
-                         "adj_close", "volume")
-    if fmt != "csv":
-        raise ValueError(f"unsupported format: {fmt}")
-    schema = T.StructType([
-        T.StructField("Date", T.DateType()), T.StructField("Open", T.DoubleType()),
-        T.StructField("High", T.DoubleType()), T.StructField("Low", T.DoubleType()),
-        T.StructField("Close", T.DoubleType()), T.StructField("Adj Close", T.DoubleType()),
-        T.StructField("Volume", T.LongType())])
-    df = (spark.read.schema(schema).option("header", True).option("nullValue", "null")
-          .option("dateFormat", "yyyy-MM-dd").option("mode", "DROPMALFORMED").csv(path))
-    return df.select(F.lit(instrument_id).cast("long").alias("instrument_id"),
-                     F.col("Date").alias("trade_date"), F.col("Open").alias("open"),
-                     F.col("High").alias("high"), F.col("Low").alias("low"),
-                     F.col("Close").alias("close"), F.col("Adj Close").alias("adj_close"),
-                     F.col("Volume").alias("volume"))

@@ -16,6 +16,15 @@ def arma_series(n, phi, theta, seed, c=0.0):
     return z
 
 
+def plain_css(z, c, phi, theta):
+    """CSS of given parameters, point by point."""
+    e, css = 0.0, 0.0
+    for t in range(1, len(z)):
+        e = z[t] - c - phi * z[t - 1] - theta * e
+        css += e * e
+    return css
+
+
 def test_arma_121_recovers_parameters():
     z = arma_series(5000, 0.6, 0.3, seed=1)
     y = np.cumsum(np.cumsum(z)) + 100.0
@@ -24,10 +33,10 @@ def test_arma_121_recovers_parameters():
     assert fit["ar1"] == pytest.approx(0.6, abs=0.1)
     assert fit["ma1"] == pytest.approx(0.3, abs=0.1)
     zz = y[2:] - 2 * y[1:-1] + y[:-2]
-    assert fit["css"] == pytest.approx(arima_css.arma11_css(zz, fit["intercept"], fit["ar1"], fit["ma1"]))
-    assert fit["css"] <= arima_css.arma11_css(zz, 0.0, 0.6, 0.3) * (1 + 1e-6)
+    assert fit["css"] == pytest.approx(plain_css(zz, fit["intercept"], fit["ar1"], fit["ma1"]))
+    assert fit["css"] <= plain_css(zz, 0.0, 0.6, 0.3) * (1 + 1e-6)
     # No worse than the nested AR(1) fit (theta = 0).
-    ar_only = min(arima_css.arma11_css(zz, 0.0, p, 0.0) for p in np.linspace(-0.99, 0.99, 199))
+    ar_only = min(plain_css(zz, 0.0, p, 0.0) for p in np.linspace(-0.99, 0.99, 199))
     assert fit["css"] <= ar_only
 
 
@@ -157,3 +166,29 @@ def test_time_split_report_ridge_row(spark, data_root):
         assert getattr(got, col) == pytest.approx(getattr(want, col), rel=1e-6)
     for name in ("gbt_log", "gbt_raw"):
         assert 0 <= report[name].smape_price <= 200 and np.isfinite(report[name].mse)
+
+
+def test_order_search_is_not_fooled_by_noise_or_scale():
+    rng = np.random.default_rng(0)
+    for scale in (0.1, 5):
+        orders = [arima_css.auto_order(1, 100 + scale * rng.normal(size=400)) for _ in range(12)]
+        assert sum((o["p"], o["d"], o["q"]) == (0, 0, 0) for o in orders) > 6
+    z = np.zeros(2000)
+    for t in range(2, 2000):
+        z[t] = 1.2 * z[t - 1] - 0.5 * z[t - 2] + rng.normal()
+    assert [(o["p"], o["d"], o["q"]) for o in (arima_css.auto_order(1, z), arima_css.auto_order(1, 100 * z))] == [
+        (2, 0, 0)] * 2
+
+
+def test_residuals_equal_the_plain_recursion():
+    x, e = np.random.default_rng(1).normal(size=300), np.zeros(300)
+    for t in range(2, 300):
+        e[t] = x[t] - 0.1 - 0.5 * x[t - 1] + 0.2 * x[t - 2] - 0.4 * e[t - 1] - 0.3 * e[t - 2]
+    got = arima_css.css_residuals(x, 0.1, np.array([0.5, -0.2]), np.array([0.4, 0.3]))
+    assert np.allclose(got, e[2:], atol=1e-12)
+
+
+def test_very_long_series_are_fitted():
+    y = np.cumsum(np.cumsum(np.random.default_rng(2).normal(size=100_500)))
+    assert arima_css.arma_121(1, y)["status"] == "ok"
+    assert arima_css.auto_order(1, np.diff(y))["status"] == "ok"

@@ -1,15 +1,17 @@
 """History-file parsing, splits, upserts and streaming restarts."""
 
+import datetime as dt
 import hashlib
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from pricelab.operators import features
 from pricelab.sources import feed, files
-from pricelab.sources.tables import read_history_files, read_quotes, read_table
-from pricelab.sources.upsert import write_state
+from pricelab.sources.batches import write_batch
+from pricelab.sources.tables import read_history_files, read_table
 from pricelab.streaming import jobs as streaming
 
 # Made-up history-file lines covering every rule, including deliberately broken ones.
@@ -65,16 +67,21 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_upserts_are_order_free_and_idempotent(spark, data_root, tmp_path):
+def test_batches_are_order_free_and_replace_broken_writes(spark, data_root, tmp_path):
     bars = read_table(spark, f"{data_root}/odd", "daily_bars")
-    expected = feed.build_quotes(bars)
     cut = F.to_timestamp(F.lit("2010-01-01 00:00:00"))
     early, late = bars.filter(F.col("as_of") < cut), bars.filter(F.col("as_of") >= cut)
     path = str(tmp_path / "state")
-    write_state(spark, feed.version_states(late), path, "trade_date")
-    feed.upsert_feed_rows(spark, path, early)
-    feed.upsert_feed_rows(spark, path, early)
-    assert _same(feed.quotes_from_state(spark, path), expected)
+    feed.write_feed_batch(late, path, 1)
+    feed.write_feed_batch(early.limit(50), path, 0)  # a write that broke off
+    shutil.rmtree(next((tmp_path / "state" / "batch=0").glob("part_year=*")))
+    feed.write_feed_batch(early, path, 0)
+    feed.write_feed_batch(early, path, 2)
+    delivered = feed.delivered_rows(spark, path)
+    assert _same(feed.build_quotes(delivered), feed.build_quotes(bars))
+    rejected = feed.rejected_quotes(delivered)
+    assert rejected.count() > 0
+    assert rejected.filter("dayofweek(trade_date) NOT IN (1, 7) AND NOT coalesce(close < 0, false)").count() == 0
 
 
 def test_stream_restart_gives_the_full_table(spark, data_root, tmp_path):
@@ -123,15 +130,6 @@ def test_history_files_from_disk(spark, tmp_path):
     assert [r.line_no for r in files.price_file_rejects(lines).collect()] == [4]
 
 
-def test_read_quotes_csv(spark, tmp_path):
-    path = tmp_path / "clean.csv"
-    path.write_text("Date,Open,High,Low,Close,Adj Close,Volume\n"
-                    "2015-06-19,36.28,37.07,35.28,36.62,11.63,4073000\n"
-                    "2015-06-22,null,null,null,36.69,11.66,863400\n")
-    rows = read_quotes(spark, str(path), "csv", instrument_id=5).orderBy("trade_date").collect()
-    assert [(r.instrument_id, r.close, r.open) for r in rows] == [(5, 36.62, 36.28), (5, 36.69, None)]
-
-
 def test_incremental_profile_refresh_matches_batch(spark, data_root, tmp_path):
     from pricelab.operators import series
     from tests.frames import frames_match
@@ -143,10 +141,13 @@ def test_incremental_profile_refresh_matches_batch(spark, data_root, tmp_path):
     conds += [(F.col("as_of") >= F.to_timestamp(F.lit(a))) & (F.col("as_of") < F.to_timestamp(F.lit(b)))
               for a, b in zip(edges, edges[1:])]
     conds.append(F.col("as_of") >= F.to_timestamp(F.lit(edges[-1])))
-    for cond in conds:
+    for number, cond in enumerate(conds):
         batch = bars.filter(cond)
-        feed.upsert_feed_rows(spark, state, batch)
-        streaming.refresh_change_profile(spark, state, profile, batch)
+        feed.write_feed_batch(batch, state, number)
+        if number == 2:  # what a stopped write leaves is replaced by its replay
+            write_batch(spark.createDataFrame([(1000001, dt.date(1999, 1, 1))], "instrument_id long, from_month date"),
+                        profile, number, "from_month")
+        streaming.refresh_change_profile(spark, state, profile, batch, number)
     got = streaming.read_profile(spark, profile).toPandas()
     expected = series.change_profile(series.lagged_changes(feed.build_quotes(bars))).toPandas()
     ok, message = frames_match(got, expected)
@@ -154,8 +155,6 @@ def test_incremental_profile_refresh_matches_batch(spark, data_root, tmp_path):
 
 
 def test_table_rewrite_replaces_every_year(spark, tmp_path):
-    import datetime as dt
-
     from pricelab.plans.output import write_table
 
     spark.conf.set("pricelab.tables.dir", str(tmp_path / "tables"))
