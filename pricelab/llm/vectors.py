@@ -87,11 +87,16 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
                 .withColumn("codes", signs(F.col("vec"))).checkpoint())
 
     def compare(key_: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data = pa.Table.from_batches(batches).sort_by("first").combine_chunks()
-        first = data["first"].to_numpy()
+        data = pa.Table.from_batches(batches).sort_by([("code", "ascending"), ("first", "ascending")]).combine_chunks()
+        first, copies, code = (data[c].to_numpy() for c in ("first", "copies", "code"))
+        matrix = _matrix(data["vec"].combine_chunks())
         codes = np.array(data["codes"].to_pylist()).reshape(len(first), -1)
-        links, label = link(_matrix(data["vec"].combine_chunks()), codes, key_[0].as_py(),
-                            data["copies"].to_numpy(), least)
+        links, label = np.zeros(first.size, np.int64), np.arange(first.size)
+        starts = np.flatnonzero(np.diff(code, prepend=-1))
+        for a, b in zip(starts, np.append(starts[1:], first.size)):
+            if b - a > 1:  # a bucket of the table
+                links[a:b], own = link(matrix[a:b], codes[a:b], key_[0].as_py(), copies[a:b], least)
+                label[a:b] = a + own
         found = np.flatnonzero((links > 0) | (label != np.arange(label.size)))
         yield pa.RecordBatch.from_arrays(
             [pa.array(first[found]), pa.array(first[label[found]]), pa.array(links[found])],
@@ -99,7 +104,8 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
 
     found = (distinct.select("*", F.posexplode("codes").alias("table", "code"))
              .withColumn("size", F.size("vec"))
-             .groupBy("table", "code", "grp", "size").applyInArrow(compare, "a long, b long, links long")
+             # 32 buckets of a table go to a function call together: many are small.
+             .groupBy("table", F.shiftright("code", 5).alias("part"), "grp", "size").applyInArrow(compare, "a long, b long, links long")
              .checkpoint())
     links = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
     parts = connected_components(found.select("a", "b")).select(F.col("node").alias("first"), "component")
