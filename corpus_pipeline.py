@@ -36,9 +36,9 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A character that a cut has split goes as a whole. Documents stay, even
     those of which nothing is left.
     """
-    kept = byte_repeats.without_repeats(docs).select("doc_id", "kept", "n_removed").filter("n_removed > 0")
-    text = F.coalesce(F.regexp_replace(F.decode("kept", "UTF-8"), "�", ""), F.col("text"))
-    return (docs.join(kept, "doc_id", "left").withColumn("text", text)
+    spans = byte_repeats.repeated_spans(docs).select(F.col("id").alias("doc_id"), "spans")
+    cut = F.when(F.col("spans").isNull(), F.col("text")).otherwise(byte_repeats.cut_text("text", "spans"))
+    return (docs.join(spans, "doc_id", "left").withColumn("text", cut)
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
             .select(docs.columns))
 

@@ -15,3 +15,12 @@ def test_stages_keep_the_columns_and_take_effect(spark, data_root):
     assert docs.agg(F.sum("n_chars")).first()[0] > 0
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == seen[3]
+
+
+def test_cuts_inside_characters_leave_valid_text(spark):
+    long = "é日" * 30
+    docs = spark.createDataFrame(
+        [(1, "x" + long, "de", "s", 61), (2, "ê" + long[1:] + "ü", "de", "s", 61), (3, None, None, None, None)],
+        "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeated_strings(spark, docs, "").collect()}
+    assert got == {1: ("x" + long, 61), 2: ("ü", 1), 3: (None, None)}
