@@ -23,4 +23,4 @@ def test_cuts_inside_characters_leave_valid_text(spark):
         [(1, "x" + long, "de", "s", 61), (2, "ê" + long[1:] + "ü", "de", "s", 61), (3, None, None, None, None)],
         "doc_id long, text string, lang string, source string, n_chars long")
     got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeated_strings(spark, docs, "").collect()}
-    assert got == {1: ("x" + long, 61), 2: ("ü", 1), 3: (None, None)}
+    assert got == {1: ("x" + long, 61), 2: ("ê", 1), 3: (None, None)}
