@@ -28,6 +28,9 @@ ARMA_121_SCHEMA = ("instrument_id long, n_obs long, status string, intercept dou
 AUTO_SCHEMA = ("instrument_id long, p int, d int, q int, intercept double, ar array<double>, "
                "ma array<double>, sigma2 double, aic double, n_obs long, status string")
 
+AUTO_FORECAST_SCHEMA = ("instrument_id long, p int, d int, q int, intercept double, ar array<double>, "
+                        "ma array<double>, forecasts array<double>, n_obs long, status string")
+
 
 def ar1_filter(u: np.ndarray, theta: float, block: int = 64) -> np.ndarray:
     """e_t = u_t - theta * e_{t-1} along the last axis, with e before the
@@ -272,6 +275,43 @@ def auto_order(iid: int, y: np.ndarray, max_p: int = 5, max_q: int = 5,
             "sigma2": sigma2, "aic": aic, "n_obs": n, "status": "ok"}
 
 
+def extend_series(y: np.ndarray, d: int, c: float, ar: np.ndarray, ma: np.ndarray,
+                  steps: int = 5) -> np.ndarray:
+    """The next ``steps`` values of ``y`` under a model of its ``d``-th difference, with errors of 0."""
+    z = np.diff(y, n=d)
+    e = np.r_[np.zeros(len(ma)), css_residuals(z, c, ar, ma)]
+    for _ in range(steps):
+        z = np.append(z, c + ar @ z[::-1][:len(ar)] + ma @ e[::-1][:len(ma)])
+        e = np.append(e, 0.0)
+    ahead = z[-steps:]
+    for order in range(d - 1, -1, -1):
+        ahead = np.diff(y, n=order)[-1] + np.cumsum(ahead)
+    return ahead
+
+
+def auto_forecast(iid: int, y: np.ndarray) -> dict:
+    """Forecast one series with its automatically chosen order.
+
+    The chosen model is refined over all points it can predict. Where that is no
+    better than a constant, and for series without a fit (constant ones, say),
+    the model is the mean of the differenced series. Series too short for a
+    choice of order get no forecast.
+    """
+    fit = auto_order(iid, y)
+    row = {k: fit[k] for k in ("instrument_id", "p", "d", "q", "intercept", "ar", "ma", "n_obs", "status")}
+    if fit["status"] == "too_short":
+        return {**row, "forecasts": None}
+    p, d, q = fit["p"] or 0, fit["d"], fit["q"] or 0
+    z = np.diff(y, n=d)
+    c, ar, ma = float(z[p:].mean()), np.zeros(p), np.zeros(q)
+    if p + q:
+        refined = refine_css(z, fit["intercept"], np.array(fit["ar"]), np.array(fit["ma"]), p)
+        if refined[3] <= ((z[p:] - c) ** 2).sum():
+            c, ar, ma, _ = refined
+    return {**row, "p": p, "q": q, "intercept": float(c), "ar": ar.tolist(), "ma": ma.tolist(),
+            "forecasts": extend_series(y, d, c, ar, ma).tolist()}
+
+
 def fit_packed(fit):
     """A ``mapInPandas`` body applying ``fit(instrument_id, closes)`` to every
     packed series (rows of instrument_id, n, dates, closes) of a batch."""

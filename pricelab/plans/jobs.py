@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelab.functions import metrics
-from pricelab.operators import arima, arima_css, features, panel, regression, series, stats
+from pricelab.operators import (
+    adjusted, arima, arima_css, features, final_bars, panel, regression, series, stats)
 from pricelab.plans.output import table_location, write_table
 from pricelab.session import checkpoint_dir
 from pricelab.sources import feed, files, marketdata
-from pricelab.sources.tables import read_table
+from pricelab.sources.tables import read_table, table_path
 
 
 # ---------------------------------------------------------------- feed ----
@@ -403,17 +404,22 @@ def gbt_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
         fitted.release()
 
 
-_TUNING_RUNS: dict = {}
+_LAST_SEARCH: dict = {}
 
 
 def _tuned(spark: SparkSession, data_dir: str):
-    """Cross-validate once per session and input; later calls reuse the run,
-    so the tuning table and the winner's predictions come from one search."""
-    key = (spark.sparkContext.applicationId, data_dir,
-           tuple(sorted(read_table(spark, data_dir, "daily_bars").inputFiles())))
-    if key not in _TUNING_RUNS:
-        _TUNING_RUNS[key] = _tune(spark, data_dir)
-    return _TUNING_RUNS[key]
+    """Cross-validate once for the same session and feed files (by name, size and
+    time of change), so that the tuning table, the winner's predictions and its
+    accuracy come from one search. Only the latest search is kept."""
+    files_read = (spark.read.parquet(table_path(data_dir, "daily_bars"))
+                  .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+                  .distinct().collect())
+    key = (spark.sparkContext.applicationId, frozenset(map(tuple, files_read)))
+    if key not in _LAST_SEARCH:
+        found = _tune(spark, data_dir)
+        _LAST_SEARCH.clear()
+        _LAST_SEARCH[key] = found
+    return _LAST_SEARCH[key]
 
 
 def _tune(spark: SparkSession, data_dir: str):
@@ -454,6 +460,17 @@ def gbt_best_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _best_scores(fitted, result)
 
 
+def tuned_model_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings and holdout accuracy of the cross-validation winner; written."""
+    fitted, result = _tuned(spark, data_dir)
+    settings = [F.lit(value).alias(name) for name, value in zip(("max_depth", "max_bins", "max_iter"), result.best)]
+    report = metrics.regression_metrics(_best_scores(fitted, result), features.LOG_LABEL, "prediction",
+                                        price_bases=metrics.LOG10_PRICE)
+    return write_table(report.select(
+        *settings, F.lit(fitted.train.count()).cast("long").alias("n_train"), F.col("n").alias("n_test"),
+        "mse", "rmse", "r2", "mae", "explained_variance", "smape_price"), spark, "tuned_model_report")
+
+
 def _report(spark: SparkSession, split: DataFrame) -> DataFrame:
     fitted = _Fitted(split)
     log_keep = ["instrument_id", "trade_date", features.LOG_LABEL]
@@ -569,6 +586,56 @@ def arima_auto_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_series(spark, data_dir, arima_css.auto_order, arima_css.AUTO_SCHEMA)
 
 
+def auto_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the next five closes of every instrument with its automatically
+    chosen order; writes the table of models and that of forecasts."""
+    models = write_table(_per_series(spark, data_dir, arima_css.auto_forecast, arima_css.AUTO_FORECAST_SCHEMA),
+                         spark, "auto_models", sort_by=["instrument_id"])
+    steps = models.select("instrument_id", F.posexplode("forecasts").alias("pos", "forecast"),
+                          "p", "d", "q", "intercept", "ar", "ma")
+    return write_table(steps.select("instrument_id", (F.col("pos") + 1).alias("step"), "p", "d", "q",
+                                    "intercept", "ar", "ma", "forecast"),
+                       spark, "auto_forecasts", sort_by=["instrument_id", "step"])
+
+
+# -------------------------------------------------- adjusted closes ----
+
+def _adjusted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return adjusted.adjust_closes(change_rows(spark, data_dir),
+                                  *(read_table(spark, data_dir, t) for t in ("splits", "dividends", "instruments")))
+
+
+def adjusted_close_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes adjusted for splits and dividends, with their four-row change; written."""
+    return write_table(_adjusted_rows(spark, data_dir).drop("complete"), spark, "adjusted_closes",
+                       partition_year_of="trade_date", sort_by=["instrument_id", "trade_date"])
+
+
+def adjusted_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the next five adjusted closes of every instrument by ARIMA(1,2,0);
+    writes the model table and the forecast table."""
+    closes = write_table(_adjusted_rows(spark, data_dir).filter("complete").select(
+        "instrument_id", "trade_date", F.col("adjusted_close").alias("close")), spark, "adjusted_arima_series")
+    models = write_table(arima.fit_ar_120(arima.difference_frame(closes)), spark, "adjusted_arima_models",
+                         sort_by=["instrument_id"])
+    last = closes.groupBy("instrument_id").agg(F.max("trade_date").alias("last_date"),
+                                               F.max_by("close", "trade_date").alias("last_close"))
+    forecasts = arima.forecast_ar_120(models).join(last, "instrument_id").select(
+        "instrument_id", "step", "last_date", "last_close", "forecast")
+    return write_table(forecasts, spark, "adjusted_forecasts", sort_by=["instrument_id", "step"])
+
+
+def final_bar_differences_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the last intraday snapshot and the exchange's bar differ, per
+    instrument and year; the differing days are written with both bars."""
+    compared = final_bars.final_bars(read_table(spark, data_dir, "daily_bars"),
+                                     read_table(spark, data_dir, "official_bars"))
+    compared = write_table(compared, spark, "final_bars")
+    write_table(compared.filter(final_bars.differs(*final_bars.VALUES)), spark, "final_bar_differences",
+                sort_by=["instrument_id", "trade_date"])
+    return final_bars.yearly_differences(compared)
+
+
 # ---------------------------------------------------------- upserts ----
 
 def merge_late_bars_job(spark: SparkSession, data_dir: str, cutoff: str = "2000-01-01 00:00:00",

@@ -50,6 +50,25 @@ DIVIDENDS_SCHEMA = T.StructType([
     T.StructField("announced_at", T.TimestampType()),
 ])
 
+SPLITS_SCHEMA = T.StructType([
+    T.StructField("instrument_id", T.LongType()),
+    T.StructField("ex_date", T.DateType()),
+    T.StructField("ratio", T.DoubleType()),
+    T.StructField("announced_at", T.TimestampType()),
+])
+
+OFFICIAL_BARS_SCHEMA = T.StructType([
+    T.StructField("instrument_id", T.LongType()),
+    T.StructField("trade_date", T.DateType()),
+    T.StructField("session_end", T.TimestampType()),
+    T.StructField("open", T.DoubleType()),
+    T.StructField("high", T.DoubleType()),
+    T.StructField("low", T.DoubleType()),
+    T.StructField("close", T.DoubleType()),
+    T.StructField("volume", T.LongType()),
+    T.StructField("published_at", T.TimestampType()),
+])
+
 PEER_LINKS_SCHEMA = T.StructType([
     T.StructField("target_id", T.LongType()),
     T.StructField("peer_id", T.LongType()),
@@ -72,6 +91,8 @@ SCHEMAS = {
     "daily_bars": DAILY_BARS_SCHEMA,
     "quote_lines": QUOTE_LINES_SCHEMA,
     "dividends": DIVIDENDS_SCHEMA,
+    "splits": SPLITS_SCHEMA,
+    "official_bars": OFFICIAL_BARS_SCHEMA,
     "peer_links": PEER_LINKS_SCHEMA,
     "index_levels": INDEX_LEVELS_SCHEMA,
 }

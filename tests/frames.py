@@ -8,7 +8,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("instruments", "daily_bars", "quote_lines", "dividends", "peer_links", "index_levels")
+TABLES = ("instruments", "daily_bars", "quote_lines", "dividends", "splits", "peer_links", "index_levels",
+          "official_bars")
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
