@@ -61,6 +61,18 @@ def counted(flat: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return grams[runs(grams, ok)[0]] if grams.size else grams
 
 
+def _bucket(words: np.ndarray, at: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket of the windows that start at ``at``, by the least gram of either half.
+
+    Equal windows share a bucket and neighbours mostly do, so a passage goes to few
+    buckets. A common line goes to many, as its surroundings differ.
+    """
+    half = WINDOW // 2
+    grams = Powers.slices(Powers.prefix(words), slice(None, -GRAM), slice(GRAM, None))
+    low = least(grams, half - GRAM + 1)
+    return (mix(low[at] + mix(low[at + half], SECOND)) % np.uint64(buckets)).astype(np.int64)
+
+
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, spans): the word spans of each document that start in one with a smaller id.
 
@@ -83,8 +95,9 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         first = np.concatenate([[0], ends])[np.searchsorted(ends, at, "right")]
         settled = owner[later], (at - first)[later], (at - first)[later] + WINDOW
         keep = np.flatnonzero(smallest)
-        keep = keep[np.argsort((one[keep] % np.uint64(buckets)).astype(np.int32), kind="stable")]
-        bucket = (one[keep] % np.uint64(buckets)).astype(np.int64)
+        bucket = _bucket(words, at[keep], buckets)
+        order = np.argsort(bucket, kind="stable")
+        keep, bucket = keep[order], bucket[order]
         cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
         columns = one[keep], two[keep], owner[keep].astype(np.int64), (at - first)[keep].astype(np.int32)
         return settled, {int(bucket[a]): [c[a:b] for c in columns]
