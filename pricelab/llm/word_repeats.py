@@ -22,6 +22,7 @@ from pricelab.llm.texts import read_corpus
 
 # A window is counted through the least of its grams of this many words.
 GRAM = 26
+SHORT_GRAM = 6  # of these, the least in each half of a window decides on its bucket
 SKETCH_ROWS, LOG_CELLS = 2, 27  # 2 x 16 MB on each worker
 # Words are separated by the space and the controls 9 to 13.
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -62,14 +63,14 @@ def counted(flat: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _bucket(words: np.ndarray, at: np.ndarray, buckets: int) -> np.ndarray:
-    """Bucket of the windows that start at ``at``, by the least gram of either half.
+    """Bucket of the windows that start at ``at``, by the least short gram of either half.
 
     Equal windows share a bucket and neighbours mostly do, so a passage goes to few
     buckets. A common line goes to many, as its surroundings differ.
     """
     half = WINDOW // 2
-    grams = Powers.slices(Powers.prefix(words), slice(None, -GRAM), slice(GRAM, None))
-    low = least(grams, half - GRAM + 1)
+    grams = Powers.slices(Powers.prefix(words), slice(None, -SHORT_GRAM), slice(SHORT_GRAM, None))
+    low = least(grams, half - SHORT_GRAM + 1)
     return (mix(low[at] + mix(low[at + half], SECOND)) % np.uint64(buckets)).astype(np.int64)
 
 
