@@ -192,3 +192,19 @@ def test_very_long_series_are_fitted():
     y = np.cumsum(np.cumsum(np.random.default_rng(2).normal(size=100_500)))
     assert arima_css.arma_121(1, y)["status"] == "ok"
     assert arima_css.auto_order(1, np.diff(y))["status"] == "ok"
+
+
+def test_tuning_jobs_agree_on_the_winner(spark, data_root, monkeypatch):
+    from pricelab.plans import jobs
+
+    monkeypatch.setattr(regression, "GBT_GRID", {"maxDepth": [2, 3], "maxBins": [8], "maxIter": [1, 2]})
+    monkeypatch.setattr(jobs, "_LAST_SEARCH", {})
+    data_dir = f"{data_root}/sf0.001"
+    first = jobs.gbt_tuning_job(spark, data_dir).filter("setting_rank = 1").first()
+    best = jobs.gbt_best_model_job(spark, data_dir)
+    report = jobs.tuned_model_report_job(spark, data_dir).first()
+    assert {tuple(first)[:3]} == {tuple(r) for r in best.select("max_depth", "max_bins", "max_iter").distinct().collect()}
+    assert tuple(report)[:3] == tuple(first)[:3]
+    assert report.n_test == best.count()
+    mse = best.selectExpr("avg(pow(prediction - close_log, 2)) AS mse").first().mse
+    assert report.mse == pytest.approx(mse) and report.rmse == pytest.approx(mse ** 0.5)
