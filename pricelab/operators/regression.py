@@ -102,6 +102,10 @@ def tune_gbt(train: DataFrame, features: list[str], label: str, fold_col: str,
     does with ``parallelism``. ``fold_col`` holds each row's fold
     (0..folds-1), derived from its key so folds do not depend on
     partitioning. The winner is refitted on all of ``train``.
+
+    Every round is checkpointed. Otherwise each job of a later round would carry
+    the trees of all rounds since the last checkpoint, and sending them off
+    would take longer than fitting.
     """
     grid = grid or GBT_GRID
     checkpoint_dir(train.sparkSession)
@@ -114,7 +118,8 @@ def tune_gbt(train: DataFrame, features: list[str], label: str, fold_col: str,
         depth, bins, fold = task
         fit_rows = assembled.filter(F.col(fold_col) != fold)
         held_out = assembled.filter(F.col(fold_col) == fold)
-        model = gbt_estimator(label, maxDepth=depth, maxBins=bins, maxIter=rounds[-1]).fit(fit_rows)
+        model = gbt_estimator(label, maxDepth=depth, maxBins=bins, maxIter=rounds[-1],
+                              checkpointInterval=1).fit(fit_rows)
         errors = model.evaluateEachIteration(held_out, "squared")
         return task, [float(errors[k - 1]) for k in rounds]
 
