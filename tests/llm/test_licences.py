@@ -1,3 +1,5 @@
+from pathlib import Path
+
 from pricelab.llm import licences
 
 
@@ -20,6 +22,34 @@ def test_own_notice_comes_before_inheritance(spark, tmp_path):
         8: (None, None, None), 9: (None, None, None)}
 
 
+def licences_of(spark, folder, pages):
+    """(licence, origin) by page of made-up pages (address, html), among others without a notice."""
+    rows = [(i, url, html) for i, (url, html) in enumerate(pages)]
+    rows += [(1000 + i, f"http://other.org/{i}/x", f"<p>the work of a version is under this and that {i}</p>")
+             for i in range(60)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(folder / "pages.parquet"))
+    got = {r.page_id: (r.licence, r.origin) for r in licences.page_licences(spark, str(folder)).collect()}
+    assert {got[1000 + i] for i in range(60)} == {(None, None)}
+    return [got[i] for i in range(len(pages))]
+
+
+def test_usual_notices_headers_and_texts_are_found(spark, tmp_path):
+    text = {p.stem: p.read_text() for p in (Path(licences.__file__).parent / "licence_texts").glob("*.txt")}
+    gpl = [p.format("Frob", "General Public License", "3") for p in licences.GNU_HEADER]
+    cases = [
+        ("MIT", "<p>Licensed under the MIT license</p>"), ("MIT", "<li>MIT License</li>"),
+        ("GPL-1.0-or-later", "<p>GNU General Public License</p>"), ("BSD-3-Clause", "<p>BSD 3-Clause License</p>"),
+        ("MIT", '<p>Some words. Licensed under the <a href="/l">MIT\nlicense</a>. Other words.</p>'),
+        ("GPL-3.0", "".join(f"<p>{p}</p>" for p in gpl)), ("GPL-3.0", f"<!-- {' '.join(gpl)} --><p>words</p>"),
+        ("Apache-2.0", f"<!--\n{licences.APACHE_HEADER[0]}\n\n{licences.APACHE_HEADER[1]}\n-->"),
+        ("MIT", "<p>" + text["MIT"].split("\n\n")[0] + "</p>")]
+    cases += [(name, f"<title>Legal</title><pre>{own}</pre>") for name, own in sorted(text.items())]
+    cases += [(name, "<h1>Terms</h1>" + "".join(f"<p>{p}</p>" for p in text[name].split("\n\n")) + "<p>contact us</p>" * 3)
+              for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT")]
+    got = licences_of(spark, tmp_path, [(f"http://a{i}.org/x", html) for i, (_, html) in enumerate(cases)])
+    assert got == [(name, "own") for name, _ in cases]
+
+
 def test_lines_without_needed_terms_cannot_match():
     vector = {"apache": 0.8, "license": 0.5, "the": 0.33166}
     assert licences.needed_terms(vector, 0.8) == ["apache"]
