@@ -230,7 +230,8 @@ def scan(files: DataFrame, texts: DataFrame) -> DataFrame:
 
     origin is "own" for a file with a notice in its ``texts`` (key, paragraphs),
     "inherited" for one below a directory with a licence file, else null. A
-    licence file is one that starts with its notice. Of several licence files in a directory the most
+    licence file is one that is ``named`` so, is a licence text as a whole, or
+    starts with its notice. Of several licence files in a directory the most
     frequent licence counts, then the first by name.
     """
     checkpoint_dir(files.sparkSession)
@@ -239,7 +240,7 @@ def scan(files: DataFrame, texts: DataFrame) -> DataFrame:
         F.min(F.when(F.col("pos") == 0, F.col("licence"))).alias("title"),
         F.max((F.col("pos") == -1) & (F.col("kind") == 3)).alias("whole"))
     marked = files.join(notices, "key", "left").checkpoint()
-    given = F.col("title")
+    given = F.when(F.col("named") | F.col("whole"), F.col("own.licence")).otherwise(F.col("title"))
     ranked = (marked.withColumn("given", given).filter("given IS NOT NULL AND directory IS NOT NULL")
               .groupBy("directory", "given").agg(F.count("*").alias("n"))
               .groupBy("directory").agg(F.min(F.struct(-F.col("n"), F.col("given").alias("licence"))).alias("given")))

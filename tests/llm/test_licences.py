@@ -50,6 +50,20 @@ def test_usual_notices_headers_and_texts_are_found(spark, tmp_path):
     assert got == [(name, "own") for name, _ in cases]
 
 
+def test_licence_files_are_known_by_name_or_whole_text(spark, tmp_path):
+    text = (Path(licences.__file__).parent / "licence_texts" / "MIT.txt").read_text()
+    notice, plain = "<title>Our site</title><p>Licensed under CC BY 4.0</p>", "<p>words</p>"
+    assert licences_of(spark, tmp_path, [
+        ("http://a.org/license.html", notice), ("http://a.org/en/1", plain),
+        ("http://b.org/v/COPYING?raw=1", notice), ("http://b.org/v/w/1", plain), ("http://b.org/1", plain),
+        ("http://c.org/legal", f"<title>Legal</title><p>{text}</p>"), ("http://c.org/1", plain),
+        ("http://d.org/license/", notice), ("http://d.org/1", plain),
+        ("http://e.org/about", notice), ("http://e.org/1", plain)]) == [
+        ("CC-BY-4.0", "own"), ("CC-BY-4.0", "inherited"), ("CC-BY-4.0", "own"), ("CC-BY-4.0", "inherited"), (None, None),
+        ("MIT", "own"), ("MIT", "inherited"), ("CC-BY-4.0", "own"), ("CC-BY-4.0", "inherited"),
+        ("CC-BY-4.0", "own"), (None, None)]
+
+
 def test_lines_without_needed_terms_cannot_match():
     vector = {"apache": 0.8, "license": 0.5, "the": 0.33166}
     assert licences.needed_terms(vector, 0.8) == ["apache"]
