@@ -2,7 +2,8 @@
 
 Every 50-byte string that may repeat is a suffix start to sort. Suffixes that
 could be equal meet in one bucket, together with the stretch of text they lie
-in. There they are ordered deep-shallow: multikey quicksort on eight-byte
+in; strings around a common line meet by all their bytes, so that it does not load
+one bucket. There they are ordered deep-shallow: multikey quicksort on eight-byte
 symbols to a depth of 16 bytes, then blind tries for the groups whose common
 prefix is longer. Only the first 50 bytes matter, so the order ends there.
 """
@@ -18,14 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelab.llm.repeats import (
-    FIRST, SECOND, WINDOW, Powers, count_sketch, covered, inside, least, mix, remove_repeats,
-    resolve, runs, text_bytes)
+    FIRST, SECOND, WINDOW, Powers, Sketch, count_sketch, covered, inside, least, mix, remove_repeats,
+    resolve, runs, text_bytes, text_pieces)
 from pricelab.llm.texts import read_corpus
 from pricelab.llm.word_repeats import BYTE_SYMBOLS
 
 # A string is counted through the least of its grams of this many bytes.
 GRAM = 24
 SKETCH_ROWS, LOG_CELLS = 1, 28  # 32 MB on each worker
+# Common grams are looked for in one of so many documents, and are in so many of those at least.
+SAMPLED, COMMON = 64, 32
 SHALLOW = 16
 # Eight-byte symbols that cover a 50-byte string from the shallow depth on.
 DEEPER = (16, 24, 32, 40, WINDOW - 8)
@@ -108,39 +111,77 @@ def _in_group(new: np.ndarray) -> np.ndarray:
     return ~(new & np.append(new[1:], True))
 
 
+def common_grams(docs: DataFrame) -> np.ndarray:
+    """Least grams that would load a bucket with much more than its share, in order.
+
+    Any choice gives the same repeats, so a sample of the documents (id, text) is enough.
+    """
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, flat, ends in text_pieces(batches):
+            grams, n = np.unique(counted(flat, ends), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
+
+    sample = docs.filter(F.pmod(F.xxhash64(docs.columns[0]), F.lit(SAMPLED)) == 0)
+    counts = sample.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    # One gram in 16 buckets' worth of them: what is collected stays a small multiple of the buckets.
+    share = counts.agg((F.sum("n") / (16 * buckets)).alias("share"))
+    found = counts.filter(F.col("n") >= COMMON).join(F.broadcast(share), F.col("n") >= F.col("share"))
+    return np.sort(np.array([r.gram for r in found.select("gram").collect()], np.int64).view(np.uint64))
+
+
+def deal(ids: np.ndarray, flat: np.ndarray, ends: np.ndarray, buckets: int, sketch: Sketch,
+         common: np.ndarray) -> tuple[tuple, dict[int, list[np.ndarray]]]:
+    """Spans of a piece that it settles itself, and by bucket the stretches that it does not.
+
+    A stretch is a run of strings with one least gram, which decides on its bucket.
+    Strings whose least gram is ``common`` are stretches of their own and dealt by all
+    their bytes: what surrounds a common line spreads them.
+    """
+    grams, ok = _windows(flat, ends)
+    starts, lengths = runs(grams, ok) if grams.size else (np.empty(0, np.int64),) * 2
+    maybe = sketch.repeated(grams[starts])
+    starts, lengths = starts[maybe], lengths[maybe]
+    single = np.isin(grams[starts], common)
+    each = lengths[single]
+    inner = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+    starts = np.concatenate([starts[~single], np.repeat(starts[single], each) + inner])
+    lengths = np.concatenate([lengths[~single], np.ones(inner.size, np.int64)])
+    stops = starts + lengths + WINDOW - 1
+    place = np.searchsorted(ends, starts, "right")
+    owner, first = ids[place].astype(np.int64), np.concatenate([[0], ends])[place]
+    # Whole stretches that an earlier document of this piece has are settled here.
+    whole = Powers.slices(Powers.prefix(BYTE_SYMBOLS[flat]), starts, stops)
+    later, smallest = resolve([whole, lengths], owner)
+    settled = owner[later], (starts - first)[later], (stops - first)[later]
+    by = grams[starts]
+    by[by.size - inner.size:] = whole[by.size - inner.size:]
+    bucket = (mix(by, SECOND) % np.uint64(buckets)).astype(np.int64)
+    keep = np.flatnonzero(smallest)
+    keep = keep[np.argsort(bucket[keep], kind="stable")]
+    sizes = lengths[keep] + WINDOW - 1
+    edges = np.concatenate([[0], np.cumsum(sizes)])
+    data = flat[np.repeat(starts[keep] - edges[:-1], sizes) + np.arange(edges[-1])]
+    cuts = np.flatnonzero(np.diff(bucket[keep], prepend=-1))
+    return settled, {
+        int(bucket[keep[a]]): [data[edges[a]:edges[b]], sizes[a:b].astype(np.int32),
+                               owner[keep[a:b]], (starts - first)[keep[a:b]].astype(np.int32)]
+        for a, b in zip(cuts, np.append(cuts[1:], keep.size))}
+
+
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, spans): the byte spans of each document that start in one with a smaller id.
 
     Rows with a null key neither match nor are matched; a null text is empty.
     """
     pairs = docs.select(key, text)
-    sketch = docs.sparkSession.sparkContext.broadcast(
-        count_sketch(pairs, counted, SKETCH_ROWS, LOG_CELLS))
+    context = docs.sparkSession.sparkContext
+    sketch = context.broadcast(count_sketch(pairs, counted, SKETCH_ROWS, LOG_CELLS))
+    common = common_grams(pairs)
 
     def candidates(ids, flat, ends, buckets):
-        grams, ok = _windows(flat, ends)
-        starts, lengths = runs(grams, ok) if grams.size else (np.empty(0, np.int64),) * 2
-        least_gram = grams[starts]
-        maybe = sketch.value.repeated(least_gram)
-        starts, lengths, least_gram = starts[maybe], lengths[maybe], least_gram[maybe]
-        stops = starts + lengths + WINDOW - 1
-        place = np.searchsorted(ends, starts, "right")
-        owner, first = ids[place].astype(np.int64), np.concatenate([[0], ends])[place]
-        # Whole stretches that an earlier document of this piece has are settled here.
-        whole = Powers.slices(Powers.prefix(BYTE_SYMBOLS[flat]), starts, stops)
-        later, smallest = resolve([whole, lengths], owner)
-        settled = owner[later], (starts - first)[later], (stops - first)[later]
-        bucket = (mix(least_gram, SECOND) % np.uint64(buckets)).astype(np.int64)
-        keep = np.flatnonzero(smallest)
-        keep = keep[np.argsort(bucket[keep], kind="stable")]
-        sizes = lengths[keep] + WINDOW - 1
-        edges = np.concatenate([[0], np.cumsum(sizes)])
-        data = flat[np.repeat(starts[keep] - edges[:-1], sizes) + np.arange(edges[-1])]
-        cuts = np.flatnonzero(np.diff(bucket[keep], prepend=-1))
-        return settled, {
-            int(bucket[keep[a]]): [data[edges[a]:edges[b]], sizes[a:b].astype(np.int32),
-                                   owner[keep[a:b]], (starts - first)[keep[a:b]].astype(np.int32)]
-            for a, b in zip(cuts, np.append(cuts[1:], keep.size))}
+        return deal(ids, flat, ends, buckets, sketch.value, common)
 
     return remove_repeats(pairs, candidates, _later, key, text)
 

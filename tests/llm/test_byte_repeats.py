@@ -47,6 +47,37 @@ def test_equals_brute_force(spark, tmp_path, parts):
             for r in got} == brute_force(rows)
 
 
+def lined_rows(n):
+    """Made-up documents that share a line of 40 bytes, each in surroundings of its own."""
+    rng = random.Random(8)
+    letters = lambda k: "".join(rng.choices("abcdefgh ", k=k))
+    line = letters(40)
+    return [(i, letters(60) + line + letters(60)) for i in range(n)]
+
+
+def test_common_line_spreads_over_buckets(spark, monkeypatch):
+    monkeypatch.setattr(byte_repeats, "SAMPLED", 1)
+    rows = lined_rows(600)
+    common = byte_repeats.common_grams(spark.createDataFrame(rows, "doc_id long, text string"))
+    flat = np.frombuffer("".join(t for _, t in rows).encode(), np.uint8)
+    bits = np.full(1 << 7, 255, np.uint8)  # every gram may be repeated
+    _, dealt = byte_repeats.deal(np.arange(600), flat, np.arange(1, 601) * 160, 32,
+                                 byte_repeats.Sketch([bits], 10), common)
+    strings = [int((sizes - 49).sum()) for _, sizes, _, _ in dealt.values()]
+    assert sum(strings) == 600 * 111
+    assert max(strings) < 1.5 * sum(strings) / 32
+
+
+def test_common_line_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(byte_repeats, "SAMPLED", 1)
+    rows = lined_rows(300)
+    rows += [(1000 + i, "xyz" + t[20 + i % 7:140]) for i, t in rows[::3]] + odd_rows()[:3]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = byte_repeats.without_repeats(frame).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest())
+            for r in got} == brute_force(rows)
+
+
 def test_suffix_order_equals_plain_sorting():
     rng = np.random.default_rng(3)
     base = rng.integers(97, 99, 400, np.uint8)
