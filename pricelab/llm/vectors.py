@@ -2,7 +2,7 @@
 
 Several tables each put a vector into the bucket of its signs towards a few
 random hyperplanes. Vectors that meet in a bucket are compared exactly, block by
-block. A bucket answers with one row a vector: how many links it has found that
+block; the pairs of blocks of a large bucket are spread over tasks. Each answers with one row a vector: how many links it has found that
 no earlier table has, and the smallest vector it is connected to.
 """
 
@@ -25,6 +25,8 @@ LEAST_COSINE = 0.98
 # and miss each other in all tables with 0.0002.
 TABLES, HYPERPLANES = 12, 10
 PRODUCTS_AT_ONCE = 2_000_000
+# A bucket with more vectors is compared in blocks of about so many.
+BLOCK = 4096
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -53,23 +55,48 @@ def signs(vector: Column) -> Column:
 
 
 def link(matrix: np.ndarray, codes: np.ndarray, table: int, copies: np.ndarray,
-         least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links of each row that ``table`` is the first to find, and the smallest row reachable."""
+         least: float, split: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Links of each row that ``table`` is the first to find, and the smallest row reachable.
+
+    With ``split`` only rows before it are compared with rows from it on.
+    """
     n = matrix.shape[0]
     links, label = np.zeros(n, np.int64), np.arange(n)
+    end, behind = (n, 0) if split is None else (split, split)
     block = max(1, PRODUCTS_AT_ONCE // n)
-    for at in range(0, n, block):
-        left, right = np.nonzero(matrix[at:at + block] @ matrix.T >= least)
-        left += at
+    for at in range(0, end, block):
+        left, right = np.nonzero(matrix[at:min(at + block, end)] @ matrix[behind:].T >= least)
+        left, right = left + at, right + behind
         new = left != right
         for earlier in range(table):
             new &= codes[left, earlier] != codes[right, earlier]
         left, right = left[new], right[new]
         np.add.at(links, left, copies[right])
+        if split is not None:
+            np.add.at(links, right, copies[left])
         label = smallest_reachable(n, np.concatenate([left, np.arange(n)]), np.concatenate([right, label]))
     return links, label
 
 
+def in_blocks(dealt: DataFrame) -> DataFrame:
+    """Add to rows of (first, table, code, grp, size) which task compares them: part, one, two.
+
+    Large buckets are cut into blocks by hashed id. Each pair of blocks (one, two)
+    is a task, so a row comes once for each block of its bucket, and ``own`` is its block.
+    """
+    bucket = ["table", "code", "grp", "size"]
+    large = (dealt.groupBy(*bucket).agg(F.count("*").alias("n")).filter(F.col("n") > BLOCK)
+             .select(*bucket, F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    blocks = F.coalesce("blocks", F.lit(1))
+    return (dealt.join(F.broadcast(large), bucket, "left")
+            # 32 small buckets of a table go to a function call together; large ones, numbered below 0, go alone.
+            .withColumn("part", F.when(F.col("blocks").isNull(), F.shiftright("code", 5)).otherwise(-1 - F.col("code")))
+            .withColumn("own", F.pmod(F.xxhash64("first"), blocks).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .withColumn("one", F.least("own", "other")).withColumn("two", F.greatest("own", "other"))
+            .drop("blocks", "other"))
+
+
 def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding",
                     group: str = "label", least: float = LEAST_COSINE) -> DataFrame:
     """(key, n_links, component_id, kept): vectors linked at a cosine of ``least`` or more.
@@ -87,26 +114,28 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
                 .withColumn("codes", signs(F.col("vec"))).checkpoint())
 
     def compare(key_: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data = pa.Table.from_batches(batches).sort_by([("code", "ascending"), ("first", "ascending")]).combine_chunks()
+        data = pa.Table.from_batches(batches).sort_by(
+            [("code", "ascending"), ("own", "ascending"), ("first", "ascending")]).combine_chunks()
         first, copies, code = (data[c].to_numpy() for c in ("first", "copies", "code"))
         matrix = _matrix(data["vec"].combine_chunks())
         codes = np.array(data["codes"].to_pylist()).reshape(len(first), -1)
         links, label = np.zeros(first.size, np.int64), np.arange(first.size)
         starts = np.flatnonzero(np.diff(code, prepend=-1))
+        table, *_, one, two = (k.as_py() for k in key_)
+        split = None if one == two else int(np.count_nonzero(data["own"].to_numpy() == one))
         for a, b in zip(starts, np.append(starts[1:], first.size)):
-            if b - a > 1:  # a bucket of the table
-                links[a:b], own = link(matrix[a:b], codes[a:b], key_[0].as_py(), copies[a:b], least)
+            if b - a > 1:  # a bucket of the table, or two blocks of one
+                links[a:b], own = link(matrix[a:b], codes[a:b], table, copies[a:b], least, split)
                 label[a:b] = a + own
         found = np.flatnonzero((links > 0) | (label != np.arange(label.size)))
         yield pa.RecordBatch.from_arrays(
             [pa.array(first[found]), pa.array(first[label[found]]), pa.array(links[found])],
             ["a", "b", "links"])
 
-    found = (distinct.select("*", F.posexplode("codes").alias("table", "code"))
-             .withColumn("size", F.size("vec"))
-             # 32 buckets of a table go to a function call together: many are small.
-             .groupBy("table", F.shiftright("code", 5).alias("part"), "grp", "size").applyInArrow(compare, "a long, b long, links long")
-             .checkpoint())
+    dealt = (distinct.select("*", F.posexplode("codes").alias("table", "code"))
+             .withColumn("size", F.size("vec")))
+    found = (in_blocks(dealt).groupBy("table", "part", "grp", "size", "one", "two")
+             .applyInArrow(compare, "a long, b long, links long").checkpoint())
     links = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
     parts = connected_components(found.select("a", "b")).select(F.col("node").alias("first"), "component")
     result = (distinct.drop("codes").join(links, "first", "left").join(parts, "first", "left")

@@ -1,9 +1,12 @@
 import numpy as np
+import pytest
 
 from pricelab.llm import vectors
 
 
-def test_links_and_groups_equal_brute_force(spark, tmp_path):
+@pytest.mark.parametrize("block", [vectors.BLOCK, 3])
+def test_links_and_groups_equal_brute_force(spark, tmp_path, monkeypatch, block):
+    monkeypatch.setattr(vectors, "BLOCK", block)
     rng = np.random.default_rng(9)
     centres = rng.normal(size=(12, 16))
     near = [c + rng.normal(size=16) * s for c in centres for s in (0.02, 0.05, 0.1, 0.12) for _ in range(3)]
@@ -30,6 +33,14 @@ def test_links_and_groups_equal_brute_force(spark, tmp_path):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True)
 
 
+def test_large_bucket_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 50)
+    bucket = spark.range(1000).selectExpr("id AS first", "0 AS table", "7 AS code", "1 AS grp", "16 AS size")
+    tasks = vectors.in_blocks(bucket).groupBy("table", "part", "grp", "size", "one", "two").count().collect()
+    assert len(tasks) == 20 * 21 // 2
+    assert max(r["count"] for r in tasks) < 200
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors.near_duplicates(frame).count() == 0
