@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,15 +46,16 @@ def byte_grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     a text stand end marks.
     """
     parts = [END * DEPTH + b" ".join(words[:-1]) + END for words in texts]
-    flat = np.frombuffer(b"".join(parts), np.uint8).astype(np.uint64)
-    grams = flat.copy()
-    for back in range(1, DEPTH + 1):
-        grams[back:] |= flat[:-back] << np.uint64(8 * back)
+    grams, done = np.frombuffer(b"".join(parts), np.uint8).astype(np.int64), 1
+    while done <= DEPTH:  # each byte's gram joins the one some bytes before
+        step = min(done, DEPTH + 1 - done)
+        grams[step:] |= grams[:-step] << 8 * step
+        done += step
     ends = np.cumsum([len(part) for part in parts])
-    own = np.ones(flat.size, bool)
+    own = np.ones(grams.size, bool)
     for i in range(DEPTH):
         own[ends - [len(part) for part in parts] + i] = False
-    return grams[own].view(np.int64), ends - DEPTH * np.arange(1, len(parts) + 1)
+    return grams[own], ends - DEPTH * np.arange(1, len(parts) + 1)
 
 
 def count_corpus(docs: DataFrame) -> DataFrame:
@@ -205,7 +207,7 @@ def language_scores(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
             for piece in pieces(batch.column(1)):
                 texts = [split_words(t) for t in piece]
                 grams, ends = byte_grams(texts)
-                different, place = np.unique(grams, return_inverse=True)
+                place, different = pd.factorize(grams)
                 sums = np.add.reduceat(gram_scores(different, single, levels)[place], np.append(0, ends[:-1]))
                 rows = []
                 for own in texts:
