@@ -88,21 +88,22 @@ def fit_ar_120(frame: DataFrame, min_length: int = MIN_AR_LENGTH) -> DataFrame:
     z_n (last second difference) for forecasting.
     """
     z, zl = F.col("z2"), F.col("z2l")
-    stats = frame.groupBy(KEY).agg(
+    # The coefficients are attached to each row, so the residuals need no second scan.
+    series = Window.partitionBy(KEY)
+    fitted = frame.select("*", F.regr_slope(z, zl).over(series).alias("phi"),
+                          F.regr_intercept(z, zl).over(series).alias("c"))
+    residual = z - F.col("c") - F.col("phi") * zl
+    out = fitted.groupBy(KEY).agg(
         F.max("n").alias("n"),
         F.regr_count(z, zl).alias("m"),
-        F.regr_slope(z, zl).alias("phi"),
-        F.regr_intercept(z, zl).alias("c"),
+        F.first("phi").alias("phi"),
+        F.first("c").alias("c"),
         F.regr_sxx(z, zl).alias("sxx"),
+        F.sum(residual * residual).alias("css_raw"),
+        F.sum(F.when(zl.isNotNull(), z * z)).alias("zz"),
         F.max_by("y", "t").alias("y_n"),
         F.max_by("y1", "t").alias("y_n1"),
         F.max_by("z2", "t").alias("z_n"))
-    resid = (frame.filter(zl.isNotNull())
-             .join(stats.select(KEY, "c", "phi"), KEY)
-             .groupBy(KEY)
-             .agg(F.sum(F.pow(z - F.col("c") - F.col("phi") * zl, 2)).alias("css_raw"),
-                  F.sum(z * z).alias("zz")))
-    out = stats.join(resid, KEY, "left")
     status = (F.when(F.col("n") < min_length, "too_short")
               .when(~(F.coalesce(F.col("sxx"), F.lit(0.0)) > 0), "singular").otherwise("ok"))
     css = _zero_css(F.col("css_raw"), F.col("zz"))
@@ -125,25 +126,61 @@ def model_table(models: DataFrame) -> DataFrame:
     return models.select(*MODEL_COLUMNS)
 
 
-def forecast_ar_120(models: DataFrame, horizon: int = FORECAST_STEPS) -> DataFrame:
-    """Next ``horizon`` observations of every 'ok' model.
+def next_values(c: Column, phi: Column, y: Column, y1: Column, z: Column,
+                horizon: int = FORECAST_STEPS) -> list[Column]:
+    """The ``horizon`` observations that ARIMA(1,2,0) expects after y1, y.
 
     z_{n+j} = c + phi * z_{n+j-1} and y_{n+j} = 2y_{n+j-1} - y_{n+j-2} + z_{n+j},
-    unrolled into column expressions. Columns: instrument_id, step, forecast.
+    unrolled into column expressions.
     """
-    ok = models.filter(F.col("status") == "ok")
-    c, phi = F.col("intercept"), F.col("ar")[0]
-    prev2, prev1, z = F.col("y_n1"), F.col("y_n"), F.col("z_n")
     steps = []
     for _ in range(horizon):
         z = c + phi * z
-        nxt = 2 * prev1 - prev2 + z
-        steps.append(nxt)
-        prev2, prev1 = prev1, nxt
+        y1, y = y, 2 * y - y1 + z
+        steps.append(y)
+    return steps
+
+
+def forecast_ar_120(models: DataFrame, horizon: int = FORECAST_STEPS) -> DataFrame:
+    """Next ``horizon`` observations of every 'ok' model: instrument_id, step, forecast."""
+    ok = models.filter(F.col("status") == "ok")
+    steps = next_values(F.col("intercept"), F.col("ar")[0], F.col("y_n"), F.col("y_n1"), F.col("z_n"), horizon)
     return (ok.select(KEY, F.posexplode(F.array(*steps)).alias("pos", "forecast"))
             .select(KEY, (F.col("pos") + 1).alias("step"), "forecast"))
 
 
+def year_end_forecasts(frame: DataFrame, horizon: int = FORECAST_STEPS) -> DataFrame:
+    """Forecasts from every past year end, each from a fit to the observations up to it.
+
+    An origin is the last observation of a calendar year with ``horizon`` more to
+    come. The fits are running sums over the series, not one refit an origin.
+    Columns: instrument_id, origin (date), step, actual, forecast and naive (the
+    close at the origin). Origins without a fit have no rows.
+    """
+    series = Window.partitionBy(KEY).orderBy("t")
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    z, zl, y = F.col("z2"), F.col("z2l"), F.col("y")
+    fits = frame.select(
+        "*", F.year(TIME).alias("year"), F.lead(F.year(TIME)).over(series).alias("next_year"),
+        F.regr_slope(z, zl).over(so_far).alias("phi"), F.regr_intercept(z, zl).over(so_far).alias("c"),
+        F.regr_sxx(z, zl).over(so_far).alias("sxx"),
+        F.array(*(F.lead(y, j).over(series) for j in range(1, horizon + 1))).alias("actuals"))
+    origins = fits.filter((F.col("year") != F.col("next_year")) & (F.col("t") + horizon <= F.col("n"))
+                          & (F.col("t") >= MIN_AR_LENGTH) & (F.col("sxx") > 0))
+    steps = next_values(F.col("c"), F.col("phi"), y, F.col("y1"), z, horizon)
+    pairs = F.arrays_zip(F.col("actuals").alias("actual"), F.array(*steps).alias("forecast"))
+    return (origins.select(KEY, F.col(TIME).alias("origin"), y.alias("naive"), F.posexplode(pairs).alias("pos", "p"))
+            .select(KEY, "origin", (F.col("pos") + 1).alias("step"), "p.actual", "p.forecast", "naive"))
+
+
+def forecast_errors(forecasts: DataFrame) -> DataFrame:
+    """Errors by instrument and step over all origins, beside those of the naive forecast."""
+    a, f, naive = F.col("actual"), F.col("forecast"), F.col("naive")
+    return forecasts.groupBy(KEY, "step").agg(
+        F.count("*").alias("origins"), F.avg(F.pow(f - a, 2)).alias("mse"), F.avg(symmetric_pct_error(a, f)).alias("smape"),
+        F.avg(F.pow(naive - a, 2)).alias("naive_mse"), F.avg(symmetric_pct_error(a, naive)).alias("naive_smape"))
+
+
 def fitted_ar_120(frame: DataFrame, models: DataFrame) -> DataFrame:
     """One-step in-sample predictions of 'ok' models for every position.
 
@@ -195,18 +232,15 @@ def aic_by_order(frame: DataFrame) -> DataFrame:
         z, zl = F.col(f"z{d}"), F.col(f"z{d}l")
         aggs += [F.count(z).alias(f"m0{d}"), (F.var_pop(z) * F.count(z)).alias(f"css0{d}"),
                  F.sum(z * z).alias(f"zz0{d}"),
-                 F.regr_count(z, zl).alias(f"m1{d}"), F.regr_slope(z, zl).alias(f"phi{d}"),
-                 F.regr_intercept(z, zl).alias(f"c{d}"), F.regr_sxx(z, zl).alias(f"sxx{d}")]
-    stats = frame.groupBy(KEY).agg(*aggs)
-    resid_aggs = []
+                 F.regr_count(z, zl).alias(f"m1{d}"), F.regr_sxx(z, zl).alias(f"sxx{d}")]
+    series = Window.partitionBy(KEY)
     for d in (1, 2):
         z, zl = F.col(f"z{d}"), F.col(f"z{d}l")
-        e = z - F.col(f"c{d}") - F.col(f"phi{d}") * zl
-        resid_aggs += [F.sum(F.when(zl.isNotNull(), e * e)).alias(f"css1{d}"),
-                       F.sum(F.when(zl.isNotNull(), z * z)).alias(f"zz1{d}")]
-    resid = (frame.join(stats.select(KEY, "c1", "phi1", "c2", "phi2"), KEY)
-             .groupBy(KEY).agg(*resid_aggs))
-    both = stats.join(resid, KEY, "left")
+        frame = frame.withColumn(f"e{d}", z - F.regr_intercept(z, zl).over(series)
+                                 - F.regr_slope(z, zl).over(series) * zl)
+        aggs += [F.sum(F.pow(f"e{d}", 2)).alias(f"css1{d}"),
+                 F.sum(F.when(zl.isNotNull(), z * z)).alias(f"zz1{d}")]
+    both = frame.groupBy(KEY).agg(*aggs)
     rows = []
     for p, d in AIC_ORDERS:
         k = p + 1

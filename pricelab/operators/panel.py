@@ -165,14 +165,9 @@ def wide_panel(panel: DataFrame, peer_links: DataFrame, target_id: int,
     one = panel.filter(F.col("target_id") == F.lit(target_id))
     ranks = (peer_links.filter(F.col("target_id") == F.lit(target_id))
              .select(F.col("peer_id").alias("member_id"), "peer_rank").distinct())
-    peers = (one.filter(F.col("role") == "peer")
-             .join(ranks, "member_id")
-             .select("trade_date", "peer_rank", "close"))
-    others = (one.filter(F.col("role") != "peer")
-              .select("trade_date", F.when(F.col("role") == "target", F.lit(0))
-                      .otherwise(F.lit(-1)).alias("peer_rank"), "close",
-                      "target_volume"))
-    rows = peers.withColumn("target_volume", F.lit(None).cast("long")).unionByName(others)
+    place = (F.when(F.col("role") == "target", 0).when(F.col("role") == "index", -1)
+             .otherwise(F.col("peer_rank")))
+    rows = one.join(ranks, "member_id", "left").withColumn("peer_rank", place)
 
     def close_at(rank: int):
         return F.coalesce(F.max(F.when(F.col("peer_rank") == rank, F.col("close"))), F.lit(0.0))

@@ -156,7 +156,7 @@ def tuning_table(spark: SparkSession, result: TuningResult) -> DataFrame:
 # shared by the Spark aggregate and the reference statement.
 
 def _ridge_aggregates_sql(x: list[str], y: str) -> list[str]:
-    out = ["count(*) AS n_train", f"stddev_pop({y}) AS s_y", f"avg({y}) AS m_y"]
+    out = [f"count({y}) AS n_train", f"stddev_pop({y}) AS s_y", f"avg({y}) AS m_y"]
     for i in range(3):
         out.append(f"avg({x[i]}) AS m_{i}")
         out.append(f"covar_pop({x[i]}, {y}) AS r_{i}")
@@ -215,7 +215,7 @@ FROM (SELECT *, {sol['status']} AS status
 
 def ridge_by_group(rows: DataFrame, features: list[str], label: str, by: list[str],
                    lam: float = RIDGE_PENALTY) -> DataFrame:
-    """Closed-form ridge fit per group in one aggregate.
+    """Closed-form ridge fit per group in one aggregate; rows without a label do not count.
 
     Columns: *by, n_train, status ('ok', 'too_few_rows' or 'singular'),
     intercept and one coef_<feature> per feature (NULL unless 'ok').

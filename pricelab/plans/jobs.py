@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from pricelab.functions import metrics
 from pricelab.operators import (
-    adjusted, arima, arima_css, features, final_bars, panel, regression, series, stats)
+    adjusted, arima, arima_css, cycles, features, final_bars, next_change, panel, regression, series, stats)
+from pricelab.plans import refresh
 from pricelab.plans.output import table_location, write_table
 from pricelab.session import checkpoint_dir
 from pricelab.sources import feed, files, marketdata
@@ -367,16 +368,11 @@ def glm_holdout_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def glm_ridge_per_instrument_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed-form ridge model per instrument, with a status for unfit series."""
-    split = hash_split_rows(spark, data_dir)
-    fits = regression.ridge_by_group(split.filter("is_train"), features.LOG_FEATURES,
-                                     features.LOG_LABEL, ["instrument_id"])
-    ids = split.select("instrument_id").distinct()
-    coefs = [f"coef_{f}" for f in features.LOG_FEATURES]
-    return (ids.join(fits, "instrument_id", "left")
-            .select("instrument_id",
-                    F.coalesce("n_train", F.lit(0).cast("long")).alias("n_train"),
-                    F.coalesce("status", F.lit("too_few_rows")).alias("status"),
-                    "intercept", *coefs))
+    columns = [*features.LOG_FEATURES, features.LOG_LABEL]
+    # Test rows stay, without values, so that instruments with no others have a row too.
+    rows = hash_split_rows(spark, data_dir).select(
+        "instrument_id", *(F.when(F.col("is_train"), F.col(c)).alias(c) for c in columns))
+    return regression.ridge_by_group(rows, features.LOG_FEATURES, features.LOG_LABEL, ["instrument_id"])
 
 
 def _gbt_scores(fitted: _Fitted, log: bool) -> DataFrame:
@@ -605,17 +601,22 @@ def _adjusted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                                   *(read_table(spark, data_dir, t) for t in ("splits", "dividends", "instruments")))
 
 
+def adjusted_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every instrument's ARIMA series with adjusted closes."""
+    return _adjusted_rows(spark, data_dir).filter("complete").select(
+        "instrument_id", "trade_date", F.col("adjusted_close").alias("close"))
+
+
 def adjusted_close_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes adjusted for splits and dividends, with their four-row change; written."""
-    return write_table(_adjusted_rows(spark, data_dir).drop("complete"), spark, "adjusted_closes",
+    return write_table(_adjusted_rows(spark, data_dir).drop("volume", "complete"), spark, "adjusted_closes",
                        partition_year_of="trade_date", sort_by=["instrument_id", "trade_date"])
 
 
 def adjusted_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the next five adjusted closes of every instrument by ARIMA(1,2,0);
     writes the model table and the forecast table."""
-    closes = write_table(_adjusted_rows(spark, data_dir).filter("complete").select(
-        "instrument_id", "trade_date", F.col("adjusted_close").alias("close")), spark, "adjusted_arima_series")
+    closes = write_table(adjusted_series(spark, data_dir), spark, "adjusted_arima_series")
     models = write_table(arima.fit_ar_120(arima.difference_frame(closes)), spark, "adjusted_arima_models",
                          sort_by=["instrument_id"])
     last = closes.groupBy("instrument_id").agg(F.max("trade_date").alias("last_date"),
@@ -625,6 +626,33 @@ def adjusted_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(forecasts, spark, "adjusted_forecasts", sort_by=["instrument_id", "step"])
 
 
+def rolling_forecast_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well forecasts of the adjusted closes would have done from every past year
+    end, beside repeating the last close; writes each origin's forecasts and actuals."""
+    frame = arima.difference_frame(adjusted_series(spark, data_dir))
+    forecasts = write_table(arima.year_end_forecasts(frame), spark, "year_end_forecasts",
+                            sort_by=["instrument_id", "origin", "step"])
+    return arima.forecast_errors(forecasts)
+
+
+def next_change_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each target's change over the next four rows from its own price and volume,
+    its index and its peers; writes the feature rows with their labels."""
+    closes = _adjusted_rows(spark, data_dir)
+    rows = next_change.change_features(closes, _members(spark, data_dir), index_rows(spark, data_dir))
+    rows = write_table(rows, spark, "next_change_rows", sort_by=["target_id", "trade_date"])
+    targets = read_table(spark, data_dir, "peer_links").select("target_id").distinct()
+    return next_change.fit_by_target(targets, rows)
+
+
+def market_cycle_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every instrument's return beside its index's through each bull and bear market;
+    writes the table of phases."""
+    phases = write_table(cycles.market_phases(index_rows(spark, data_dir)), spark, "market_phases",
+                         sort_by=["index_code", "start_date"])
+    return cycles.phase_returns(_adjusted_rows(spark, data_dir), read_table(spark, data_dir, "instruments"), phases)
+
+
 def final_bar_differences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the last intraday snapshot and the exchange's bar differ, per
     instrument and year; the differing days are written with both bars."""
@@ -644,9 +672,7 @@ def merge_late_bars_job(spark: SparkSession, data_dir: str, cutoff: str = "2000-
     the first batch and the later rows as ``batches`` more, by delivery time; write
     and return the quotes table that all batches make."""
     bars = read_table(spark, data_dir, "daily_bars")
-    when = dt.datetime.fromisoformat(cutoff)
-    if when.tzinfo is None:
-        when = when.replace(tzinfo=dt.timezone.utc)
+    when = _utc(cutoff)
     path = table_location(spark, f"delivered_bars-{uuid.uuid4().hex}")
     feed.write_feed_batch(bars.filter(F.col("as_of") < F.lit(when)), path, 0)
     later = bars.filter(F.col("as_of") >= F.lit(when))
@@ -655,6 +681,24 @@ def merge_late_bars_job(spark: SparkSession, data_dir: str, cutoff: str = "2000-
     return _write_quotes(spark, feed.delivered_rows(spark, path), "merged_quotes")
 
 
+def refresh_forecasts_job(spark: SparkSession, data_dir: str, cutoff: str = "2018-12-01 00:00:00") -> DataFrame:
+    """Store models and forecasts as of ``cutoff`` (UTC unless it names a zone), then bring
+    them up to date with the rows delivered later; returns both forecasts side by side."""
+    path = table_location(spark, f"refreshed-{uuid.uuid4().hex}")
+    bars, when = read_table(spark, data_dir, "daily_bars"), F.lit(_utc(cutoff))
+    feed.write_feed_batch(bars.filter(F.col("as_of") < when), f"{path}/feed", 0)
+    refresh.fit_all(spark, f"{path}/feed", path)
+    feed.write_feed_batch(bars.filter(F.col("as_of") >= when), f"{path}/feed", 1)
+    refitted = refresh.refit_changed(spark, f"{path}/feed", path, 1)
+    return refresh.compare_forecasts(refresh.stored_forecasts(spark, path, 0),
+                                     refresh.stored_forecasts(spark, path, 1), refitted)
+
+
+def _utc(time: str) -> dt.datetime:
+    when = dt.datetime.fromisoformat(time)
+    return when if when.tzinfo else when.replace(tzinfo=dt.timezone.utc)
+
+
 def _time_ranges(df: DataFrame, col: str, parts: int) -> list:
     """Conditions splitting the values of ``col`` into ``parts`` consecutive
     ranges of equal length (only the min and max are collected)."""

@@ -1,5 +1,6 @@
 """Physical plan properties the jobs rely on at scale."""
 
+from pricelab.operators import arima
 from pricelab.plans import jobs
 
 
@@ -29,3 +30,11 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     plan = plan_text(jobs.daily_totals_job(spark, f"{data_root}/sf0.001"))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "source" not in scan.split("ReadSchema")[1]
+
+
+def test_one_scan_of_the_feed(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    for plan in (arima.fit_ar_120(arima.difference_frame(jobs.series_rows(spark, d))), jobs.arima_fit_ar_job(spark, d),
+                 jobs.arima_aic_job(spark, d), jobs.glm_ridge_per_instrument_job(spark, d), jobs.wide_panel_job(spark, d)):
+        scans = [line for line in plan_text(plan).splitlines() if "FileScan" in line and "daily_bars" in line]
+        assert len(scans) == 1
