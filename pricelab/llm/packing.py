@@ -26,7 +26,8 @@ from pricelab.session import checkpoint_dir
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
-# Fillings tried by the search before it settles for its best solution so far.
+# Fillings tried by the search before it settles for its best solution so far. It is the
+# search's only limit; most corpora need none, as best fit already reaches the lower bound.
 SEARCH_STEPS = 4_000
 
 # A pattern is the lengths in one sequence and how many sequences have them.
@@ -92,68 +93,116 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[Pattern]:
     return [pattern for patterns in open_.values() for pattern in patterns]
 
 
-def fillings(counts: dict[int, int], first: int, room: int, most: int = 4) -> list[tuple[int, ...]]:
-    """The best few ways to complete a sequence that holds ``first``, least waste first.
+def least_sequences(counts: dict[int, int], capacity: int) -> int:
+    """A number of sequences that any packing needs.
 
-    A filling that another dominates (the same, but with a longer piece in place
-    of a shorter one or of a gap) is left out: at each step only the longest
-    pieces that fit are tried, and a filling stops only where nothing more fits.
+    For each length up to half a sequence: pieces of more than half never share one,
+    and only what they leave free is there for the shorter pieces from that length on.
     """
-    lengths = sorted(counts, reverse=True)
-    found: list[tuple[int, tuple[int, ...]]] = []
-    tries = 0
-
-    def extend(chosen: tuple[int, ...], room: int, start: int) -> None:
-        nonlocal tries
-        fitting = [i for i in range(start, len(lengths))
-                   if lengths[i] <= room and counts[lengths[i]] > chosen.count(lengths[i])]
-        if not fitting:
-            found.append((room, chosen))
+    n = np.bincount(list(counts), list(counts.values()), capacity + 1).astype(np.int64)
+    tokens = n * np.arange(capacity + 1)
+    half = capacity // 2
+    best = -(-int(tokens.sum()) // capacity)
+    for shortest in range(1, half + 1):
+        shared = slice(half + 1, capacity - shortest + 1)
+        free = int(n[shared].sum()) * capacity - int(tokens[shared].sum())
+        rest = max(0, int(tokens[shortest:half + 1].sum()) - free)
+        best = max(best, int(n[half + 1:].sum()) - (-rest // capacity))
+    return best
+
+
+def fillings(counts: dict[int, int], room: int) -> Iterator[tuple[int, ...]]:
+    """All undominated ways to fill ``room`` with pieces, least waste first.
+
+    A table of the sums that the shorter pieces can make leads straight to those
+    that exist. A filling is dominated if another piece fits in its waste, or a
+    longer one does in place of one of its own.
+    """
+    lengths = sorted((k for k in counts if k <= room), reverse=True)
+    whole = (1 << room + 1) - 1
+    sums = [1]  # bit x: the pieces from here on can make x
+    for length in reversed(lengths):
+        made, copies, step = sums[-1], min(counts[length], room // length), 1
+        while copies:
+            step = min(step, copies)
+            made |= made << step * length & whole
+            copies -= step
+            step *= 2
+        sums.append(made)
+    sums.reverse()
+
+    def making(total: int, start: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
             return
-        for i in fitting[:6]:
-            tries += 1
-            if tries > 300 or sum(waste == 0 for waste, _ in found) >= most:
+        for i in range(start, len(lengths)):
+            if not sums[i] >> total & 1:
                 return
-            extend((*chosen, lengths[i]), room - lengths[i], i)
+            for copies in range(min(counts[lengths[i]], total // lengths[i]), 0, -1):
+                left = total - copies * lengths[i]
+                if sums[i + 1] >> left & 1:
+                    for rest in making(left, i + 1):
+                        yield (lengths[i],) * copies + rest
+
+    def dominated(chosen: tuple[int, ...], waste: int) -> bool:
+        own = Counter(chosen)
+        spare = [k for k in lengths if counts[k] > own[k]]
+        return any(0 < k - piece <= waste for piece in (0, *own) for k in spare)
 
-    extend((first,), room, 0)
-    return [chosen for _, chosen in sorted(set(found), key=lambda f: (f[0], [-x for x in f[1]]))[:most]]
+    for waste in range(room + 1):
+        for chosen in making(room - waste, 0):
+            if not waste or not dominated(chosen, waste):
+                yield chosen
 
 
 def complete_bins(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEPS) -> list[Pattern]:
-    """Patterns that hold ``counts`` pieces of each length in as few sequences as found."""
-    total = sum(length * n for length, n in counts.items())
-    best = best_fit(counts, capacity)
-    used = sum(n for _, n in best)
-    least = -(-total // capacity)
-    # Each level of the stack is one pattern: what is left after it, and its alternatives.
-    left = {length: n for length, n in counts.items() if n}
-    stack: list[tuple[dict[int, int], int, Iterator, Pattern | None]] = []
-
-    def level(left: dict[int, int], waste: int, pattern: Pattern | None) -> None:
-        longest = max(left)
-        rest = {k: n - (k == longest) for k, n in left.items() if n > (k == longest)}
-        stack.append((left, waste, iter(fillings(rest, longest, capacity - longest)), pattern))
+    """Patterns that hold ``counts`` pieces of each length in as few sequences as found.
+
+    Each step fills a sequence around the longest piece left, as often as the
+    pieces allow at first, then half as often and so on. Steps that waste too much
+    for a better solution, or leave the same pieces as one before, are given up.
+    """
+    left = {length: n for length, n in sorted(counts.items()) if n}
+    total = sum(length * n for length, n in left.items())
+    best = best_fit(left, capacity)
+    used, least = sum(n for _, n in best), least_sequences(left, capacity) if left else 0
+    wasted: dict[int, int] = {}  # least waste so far of the steps that left these pieces
 
-    if used > least and left:
-        level(left, 0, None)
+    def ways(left: dict[int, int]) -> Iterator[Pattern]:
+        longest = max(left)
+        others = {**left, longest: left[longest] - 1}
+        for chosen in fillings({k: n for k, n in others.items() if n}, capacity - longest):
+            pattern = (longest, *chosen)
+            times = min(left[k] // n for k, n in Counter(pattern).items())
+            while times:
+                yield pattern, times
+                times //= 2
+
+    stack: list[tuple[dict[int, int], int, Iterator[Pattern], Pattern | None]] = []
+    if used > least:
+        stack.append((left, 0, ways(left), None))
     while stack and steps and used > least:
         left, waste, options, _ = stack[-1]
-        filling = next(options, None)
-        if filling is None:
+        pattern, times = next(options, (None, 0))
+        if pattern is None:
             stack.pop()
             continue
+        gap = capacity - sum(pattern)
+        if waste + gap > (used - 1) * capacity - total:
+            stack.pop()  # the fillings to come waste no less
+            continue
         steps -= 1
-        need = Counter(filling)
-        times = min(left[k] // n for k, n in need.items())
-        waste += times * (capacity - sum(filling))
-        if waste > (used - 1) * capacity - total:
-            continue  # even without further waste no better than the best solution
+        waste += times * gap
+        need = Counter(pattern)
         rest = {k: n - times * need[k] for k, n in left.items() if n > times * need[k]}
+        state = hash(tuple(rest.items()))
+        if waste > (used - 1) * capacity - total or wasted.get(state, waste + 1) <= waste:
+            continue
+        wasted[state] = waste
         if rest:
-            level(rest, waste, (filling, times))
+            stack.append((rest, waste, ways(rest), (pattern, times)))
         else:
-            best = [p for *_, p in stack if p] + [(filling, times)]
+            best = [p for *_, p in stack if p] + [(pattern, times)]
             used = sum(n for _, n in best)
     return best
 

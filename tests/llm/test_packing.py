@@ -41,16 +41,60 @@ def test_every_piece_has_its_place(spark, tmp_path):
     assert len(by_sequence) <= 1 + -(-sum(r.length for r in rows) // 2048)
 
 
-def test_search_improves_on_best_fit():
-    counts = {7: 6, 5: 6, 4: 6}
-    assert sum(n for _, n in packing.best_fit(counts, 16)) == 7
-    found = packing.complete_bins(counts, 16)
-    assert sum(n for _, n in found) == 6
+def sequences(patterns, counts, capacity):
+    """Number of sequences, after checking that they hold exactly ``counts``."""
     held = Counter()
-    for lengths, times in found:
-        assert sum(lengths) <= 16
+    for lengths, times in patterns:
+        assert sum(lengths) <= capacity
         held.update({k: n * times for k, n in Counter(lengths).items()})
-    assert held == counts
+    assert held == Counter(counts)
+    return sum(n for _, n in patterns)
+
+
+def fewest_sequences(pieces, capacity):
+    """By trying every place for every piece."""
+    best = len(pieces)
+
+    def place(i, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(pieces):
+            best = len(rooms)
+            return
+        for room in set(rooms):
+            if room >= pieces[i]:
+                rest = [*rooms]
+                rest.remove(room)
+                place(i + 1, [*rest, room - pieces[i]])
+        place(i + 1, [*rooms, capacity - pieces[i]])
+
+    place(0, [])
+    return best
+
+
+def test_search_improves_on_best_fit():
+    counts = {7: 6, 5: 6, 4: 6}
+    assert sequences(packing.best_fit(counts, 16), counts, 16) == 7
+    assert sequences(packing.complete_bins(counts, 16), counts, 16) == 6
+
+
+def test_full_fillings_are_found_among_many_longer_pieces():
+    for n in (1, 100):
+        counts = {1034: 18 * n, 522: 18 * n, 492: 36 * n} | {k: n for k in range(523, 542) if k != 532}
+        assert sequences(packing.complete_bins(counts, 2048), counts, 2048) == 27 * n
+
+
+def test_small_cases_equal_exhaustive_search():
+    rng = random.Random(7)
+    for _ in range(400):
+        capacity = rng.randint(5, 30)
+        pieces = sorted(rng.choices(range(1, capacity + 1), [1 / k for k in range(1, capacity + 1)],
+                                    k=rng.randint(0, 9)), reverse=True)
+        fewest = fewest_sequences(pieces, capacity)
+        counts = Counter(pieces)
+        assert packing.least_sequences(counts, capacity) <= fewest if pieces else True
+        assert sequences(packing.complete_bins(counts, capacity), counts, capacity) == fewest
 
 
 def test_empty_table(spark):
