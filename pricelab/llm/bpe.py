@@ -10,8 +10,10 @@ single word.
 from __future__ import annotations
 
 import json
+import re
+import sys
 import unicodedata
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import regex
@@ -72,6 +74,17 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+@cache
+def find_unassigned():
+    """Search for characters that are not assigned in this Python's version of Unicode.
+
+    Other libraries may know some of them as letters, so only those can split such texts.
+    """
+    free = [unicodedata.category(chr(c)) == "Cn" for c in range(sys.maxunicode + 1)]
+    edges = np.flatnonzero(np.diff(np.array([False, *free, False])))
+    return re.compile("[" + "".join(f"{chr(a)}-{chr(b - 1)}" for a, b in edges.reshape(-1, 2)) + "]").search
+
+
 class Vocabulary:
     """A byte-level BPE tokenizer file, prepared for encoding in bulk."""
 
@@ -101,7 +114,10 @@ class Vocabulary:
         self.find_words = regex.compile(split).findall
         self.split_added = regex.compile(
             "(" + "|".join(map(regex.escape, self.added)) + ")").split
-        self.model = Tokenizer.from_file(path).model
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.characters = characters
 
     def words(self, text: str) -> list[str]:

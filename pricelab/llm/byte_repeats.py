@@ -234,8 +234,10 @@ def cut_text(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
         out = []
         for text, own in zip(texts, spans.to_pylist()):
             data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-            kept = data[~covered(own, data.size)].tobytes()
-            out.append(kept.decode(errors="ignore"))
+            character = np.cumsum((data & 0xC0) != 0x80)  # of each byte; a cut takes all its bytes
+            cut = np.zeros(data.size + 1, bool)
+            cut[character[covered(own, data.size)]] = True
+            out.append(data[~cut[character]].tobytes().decode())
         yield pa.array(out, pa.string())
 
 

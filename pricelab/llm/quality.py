@@ -94,7 +94,10 @@ def train(texts: list[str], labels: list[int]) -> np.ndarray:
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
         label: str = "quality") -> np.ndarray:
-    """Train on documents that ``labels`` (key, label 0 or 1) covers; at most SAMPLE_DOCUMENTS."""
+    """Train on documents that ``labels`` (key, label 0 or 1) covers; at most SAMPLE_DOCUMENTS.
+
+    Where it covers none, all weights are 0 and every text scores 0.5.
+    """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted(row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
@@ -107,7 +110,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     # The sample is bounded, so it may be broadcast, and one task may learn from it.
     rows = docs.select(key, text).join(F.broadcast(sample), key).select(key, text, "_label")
     model = rows.repartition(1).mapInArrow(learn, "weights binary")
-    return np.frombuffer(model.first().weights, np.float32)
+    learned = model.first()
+    return np.frombuffer(learned.weights, np.float32) if learned else np.zeros(1 << LOG_BUCKETS, np.float32)
 
 
 def score(text: Column, weights: np.ndarray, spark: SparkSession) -> Column:

@@ -20,7 +20,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelab.llm.bpe import gather, vocabulary
+from pricelab.llm.bpe import find_unassigned, gather, vocabulary
 from pricelab.llm.lexicon import Lexicon
 from pricelab.llm.texts import pieces, read_corpus, whole_text
 
@@ -86,6 +86,16 @@ def encode(text: Column, tokenizer_path: str, lexicon_file: str) -> Column:
 def encode_texts(texts: list[str], tokenizer_path: str, lexicon: Lexicon | None) -> pa.ListArray:
     """Token ids of each text."""
     vocab = vocabulary(tokenizer_path)
+    unknown = find_unassigned()
+    odd = [i for i, text in enumerate(texts) if not text.isascii() and unknown(text)]
+    if odd:  # their characters may be newer than the tables here: the tokenizer takes them whole
+        own = pa.array([vocab.tokenizer.encode(texts[i], add_special_tokens=False).ids for i in odd],
+                       pa.list_(pa.int32()))
+        others = texts.copy()
+        places = np.arange(len(texts))
+        for k, i in enumerate(odd):
+            others[i], places[i] = "", len(texts) + k
+        return pa.concat_arrays([encode_texts(others, tokenizer_path, lexicon), own]).take(pa.array(places))
     words: list[str] = []
     ends = [0]
     for text in texts:

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,7 @@ from pricelab.llm.texts import read_corpus
 # A window is counted through the least of its grams of this many words.
 GRAM = 26
 SHORT_GRAM = 6  # of these, the least in each half of a window decides on its bucket
+LONG_WORD = 64  # bytes
 SKETCH_ROWS, LOG_CELLS = 2, 27  # 2 x 16 MB on each worker
 # Words are separated by the space and the controls 9 to 13.
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -48,6 +50,9 @@ def _windows(flat: np.ndarray, ends: np.ndarray):
     """Word hashes, each document's last word + 1, least grams and which windows exist."""
     starts, stops, ends = word_bounds(flat, ends)
     words = Powers.slices(Powers.prefix(BYTE_SYMBOLS[flat]), starts, stops)
+    # Long words made of a few patterns can share such a hash, whatever the symbols.
+    for i in np.flatnonzero(stops - starts > LONG_WORD):
+        words[i] = xxhash.xxh3_64_intdigest(flat[starts[i]:stops[i]])
     count = words.size - WINDOW + 1
     if count <= 0:
         return words, ends, np.empty(0, np.uint64), np.empty(0, bool)

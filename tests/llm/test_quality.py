@@ -33,3 +33,9 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     weights = np.zeros(1 << quality.LOG_BUCKETS, np.float32)
     assert docs.select(quality.score(F.col("text"), weights, spark)).count() == 0
+
+
+def test_without_labels_nothing_is_known(spark, tmp_path):
+    spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert [r.score for r in quality.quality_scores(spark, str(tmp_path)).collect()] == [0.5, 0.5]

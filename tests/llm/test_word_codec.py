@@ -73,3 +73,13 @@ def test_frequent_words_come_first(spark):
     assert docs.select(F.size(word_codec.encode(
         F.col("text"), PATH, word_codec.share_lexicon(spark, [], PATH))).alias("n")
     ).agg(F.sum("n")).first()[0] == 7
+
+
+def test_letters_newer_than_the_tables():
+    # Characters of recent versions of Unicode, and one that none has.
+    texts = ["plain Text", "aᲉb Ɤx", "", "Été ͸ fin", "\U000105c0́ ok"]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+        own = Tokenizer.from_file(path)
+        assert word_codec.encode_texts(texts, path, None).to_pylist() == [
+            own.encode(t, add_special_tokens=False).ids for t in texts]

@@ -50,3 +50,15 @@ def test_equals_brute_force(spark, tmp_path, parts):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert word_repeats.without_repeats(docs).count() == 0
+
+
+def test_long_patterned_words_are_told_apart(spark):
+    # Two words that polynomial hashes modulo a power of two cannot tell apart.
+    pattern = "a"
+    for _ in range(12):
+        pattern += pattern.translate({97: "b", 98: "a"})
+    swapped = pattern.translate({97: "b", 98: "a"})
+    rest = " " + " ".join(f"w{i}" for i in range(49))
+    docs = spark.createDataFrame([(1, pattern + rest), (2, swapped + rest), (3, pattern + rest)], "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in word_repeats.without_repeats(docs).collect()}
+    assert got == {1: 0, 2: 0, 3: 50}
