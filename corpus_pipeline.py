@@ -36,9 +36,11 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A character that a cut has split goes as a whole. Documents stay, even
     those of which nothing is left.
     """
-    spans = byte_repeats.repeated_spans(docs).select(F.col("id").alias("doc_id"), "spans")
-    cut = F.when(F.col("spans").isNull(), F.col("text")).otherwise(byte_repeats.cut_text("text", "spans"))
-    return (docs.join(spans, "doc_id", "left").withColumn("text", cut)
+    spans = byte_repeats.repeated_spans(docs)
+    rows = docs.select(F.struct("*").alias("doc")).join(spans, F.col("doc.doc_id") == F.col("id"), "left")
+    text = F.col("doc.text")
+    cut = F.when(F.col("spans").isNull(), text).otherwise(byte_repeats.cut_text(text, "spans"))
+    return (rows.select(cut.alias("text"), *(F.col("doc")[c].alias(c) for c in docs.columns if c != "text"))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
             .select(docs.columns))
 
