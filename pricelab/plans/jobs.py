@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from pricelab.functions import metrics
 from pricelab.operators import (
-    adjusted, arima, arima_css, cycles, features, final_bars, next_change, panel, regression, series, stats)
+    actions, adjusted, arima, arima_css, cycles, features, final_bars, next_change, panel, regimes, regression,
+    risk, series, stats)
 from pricelab.plans import refresh
 from pricelab.plans.output import table_location, write_table
 from pricelab.session import checkpoint_dir
@@ -653,6 +654,27 @@ def market_cycle_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycles.phase_returns(_adjusted_rows(spark, data_dir), read_table(spark, data_dir, "instruments"), phases)
 
 
+def volatility_regimes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every instrument's history in stretches of like variance."""
+    return regimes.volatility_regimes(_adjusted_rows(spark, data_dir))
+
+
+def sector_risk_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of daily moves by sector and year; writes the monthly summaries that
+    they are merged from."""
+    summaries = risk.monthly_summaries(_adjusted_rows(spark, data_dir), read_table(spark, data_dir, "instruments"))
+    return risk.risk_quantiles(write_table(summaries, spark, "sector_risk_summaries"))
+
+
+def corporate_action_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves around splits and dividends in excess of the benchmark index."""
+    closes = write_table(_adjusted_rows(spark, data_dir).select("instrument_id", "trade_date", "close", "adjusted_close"),
+                         spark, "action_study_closes")
+    splits, dividends, instruments = (read_table(spark, data_dir, t) for t in ("splits", "dividends", "instruments"))
+    return actions.study(actions.applied_events(closes, splits, dividends, instruments),
+                         actions.excess_moves(closes, instruments, index_rows(spark, data_dir)))
+
+
 def final_bar_differences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the last intraday snapshot and the exchange's bar differ, per
     instrument and year; the differing days are written with both bars."""
