@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pricelab.functions import metrics
 from pricelab.operators import (
     actions, adjusted, arima, arima_css, cycles, features, final_bars, next_change, panel, regimes, regression,
-    risk, series, stats)
+    risk, series, shapes, stats)
 from pricelab.plans import refresh
 from pricelab.plans.output import table_location, write_table
 from pricelab.session import checkpoint_dir
@@ -675,6 +675,14 @@ def corporate_action_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
                          actions.excess_moves(closes, instruments, index_rows(spark, data_dir)))
 
 
+def similar_price_shapes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past stretches that look most like each target's latest month, and what followed."""
+    closes = _adjusted_rows(spark, data_dir).select(
+        "instrument_id", "trade_date", F.col("adjusted_close").alias("close"))
+    packed = write_table(arima.pack_series(closes), spark, "adjusted_series")
+    return shapes.similar_shapes(packed, read_table(spark, data_dir, "peer_links").select("target_id"))
+
+
 def final_bar_differences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the last intraday snapshot and the exchange's bar differ, per
     instrument and year; the differing days are written with both bars."""
