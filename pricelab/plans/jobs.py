@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from pricelab.functions import metrics
 from pricelab.operators import (
-    actions, adjusted, arima, arima_css, cycles, features, final_bars, next_change, panel, regimes, regression,
-    risk, series, shapes, stats)
+    actions, adjusted, arima, arima_css, cycles, features, final_bars, next_change, panel, peers, regimes,
+    regression, risk, series, shapes, stats)
 from pricelab.plans import refresh
 from pricelab.plans.output import table_location, write_table
 from pricelab.session import checkpoint_dir
@@ -683,6 +683,13 @@ def similar_price_shapes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.similar_shapes(packed, read_table(spark, data_dir, "peer_links").select("target_id"))
 
 
+def suggest_peer_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten instruments whose price moves follow each instrument's most closely."""
+    closes = write_table(_adjusted_rows(spark, data_dir).select("instrument_id", "trade_date", "adjusted_close"),
+                         spark, "peer_search_closes")
+    return peers.suggest_peers(closes, read_table(spark, data_dir, "peer_links"))
+
+
 def final_bar_differences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the last intraday snapshot and the exchange's bar differ, per
     instrument and year; the differing days are written with both bars."""
