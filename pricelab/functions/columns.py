@@ -18,14 +18,6 @@ def is_weekend(date_col: str | Column) -> Column:
     return F.dayofweek(col_of(date_col)).isin(1, 7)
 
 
-def with_calendar(df, date_col: str = "trade_date", month: bool = True):
-    """Add ``year`` and, optionally, ``month`` (1-12) of a date column."""
-    out = df.withColumn("year", F.year(F.col(date_col)))
-    if month:
-        out = out.withColumn("month", F.month(F.col(date_col)))
-    return out
-
-
 def log10_positive(c: str | Column) -> Column:
     """Base-10 logarithm, NULL for NULL or non-positive input."""
     x = col_of(c)

@@ -188,9 +188,3 @@ factors AS (
 )
 SELECT * FROM factors WHERE factor >= {SPLIT_RATIO_THRESHOLD} OR factor <= 1.0 / {SPLIT_RATIO_THRESHOLD}
 """
-
-
-def sort_series(df: DataFrame, cols: list[str], total: bool = False) -> DataFrame:
-    """Order rows by ``cols``: within each partition (a SQL ``SORT BY``, no
-    shuffle) or, with ``total``, globally (range partitioning, then sort)."""
-    return df.orderBy(*cols) if total else df.sortWithinPartitions(*cols)

@@ -35,6 +35,15 @@ def is_valid_record(trade_date: str = "trade_date", close: str = "close") -> Col
     return ~is_weekend(trade_date) & ~negative
 
 
+def together_by_day(bars: DataFrame) -> DataFrame:
+    """Feed rows with all deliveries of a bar in one partition.
+
+    Counting distinct deliveries would otherwise shuffle the feed twice. Jobs that
+    do not need that count are better off without, as they can aggregate first.
+    """
+    return bars.repartition(*KEY)
+
+
 def latest_versions(bars: DataFrame) -> DataFrame:
     """The latest delivered version per (instrument_id, trade_date), with its ``versions``.
 
@@ -82,11 +91,11 @@ def feed_quality_counts(bars: DataFrame) -> DataFrame:
     """Per instrument: repeats, amendments, late deliveries and bad values.
 
     Three aggregation levels: per delivery, per (instrument, day) and per
-    instrument, so a day with many deliveries is spread by delivery time.
+    instrument; the first two share one shuffle.
     """
     late = (F.unix_seconds(F.col("as_of"))
             - F.unix_date(F.col("trade_date")).cast("long") * 86_400) >= LATE_AFTER_SECONDS
-    deliveries = bars.groupBy(*KEY, "as_of").agg(
+    deliveries = together_by_day(bars).groupBy(*KEY, "as_of").agg(
         F.count(F.lit(1)).alias("copies"), F.any_value("close").alias("close"))
     days = (deliveries.groupBy(*KEY)
             .agg(F.sum("copies").alias("raw_rows"),

@@ -2,6 +2,7 @@
 
 from pricelab.operators import arima
 from pricelab.plans import jobs
+from pricelab.sources import feed
 
 
 def plan_text(df):
@@ -38,3 +39,14 @@ def test_one_scan_of_the_feed(spark, data_root):
                  jobs.arima_aic_job(spark, d), jobs.glm_ridge_per_instrument_job(spark, d), jobs.wide_panel_job(spark, d)):
         scans = [line for line in plan_text(plan).splitlines() if "FileScan" in line and "daily_bars" in line]
         assert len(scans) == 1
+
+
+def test_quotes_with_versions_shuffle_the_feed_once(spark, data_root):
+    bars = jobs.read_table(spark, f"{data_root}/sf0.001", "daily_bars")
+    assert plan_text(feed.latest_versions(feed.together_by_day(bars))).count("Exchange") == 1
+    assert plan_text(feed.feed_quality_counts(bars)).count("Exchange") == 2
+
+
+def test_dividend_calendar_is_in_order(spark, data_root):
+    rows = jobs.dividend_calendar_job(spark, f"{data_root}/sf0.01").collect()
+    assert rows and rows == sorted(rows, key=lambda r: (r.instrument_id, r.year, r.month, r.ex_date, r.announced_at))
