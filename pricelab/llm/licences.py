@@ -31,11 +31,18 @@ TEMPLATES = {
 }
 # What notices call the licences. A GNU licence without a version means any version.
 NAMES = {
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3", "AGPLv3", "AGPL-3.0"],
+    "AGPL-3.0-or-later": ["GNU Affero General Public License", "GNU AGPL"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License", "BSD License"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0",
+                        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0",
+                        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
     "GPL-1.0-or-later": ["GNU General Public License", "GNU GPL"],
@@ -72,9 +79,14 @@ MPL_HEADER = (
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
     "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.")
 BSD_HEADER = ("Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.")
+# Terms that tell a licence from a freer one with nearly the same words, and version numbers.
+# A text that has more than twice as many of a group as a template does not fall under it.
+MARKS = [["affero", "agpl"], ["lesser", "lgpl", "library"], ["nc", "noncommercial"], ["nd", "noderivatives", "noderivs"],
+         ["sa", "sharealike"], ["1"], ["2"], ["3"], ["4"]]
+MOST = 127  # of a group are counted, in 7 bits
 LEAST_COSINE = 0.8
-# A notice of up to so many words is compared with the short templates, one of at least LONG with the others.
-SHORT, LONG = 30, 12
+# A notice of at least so many words is compared with headers and licence texts too.
+LONG = 12
 # A notice may spread over so many paragraphs.
 PARAGRAPHS = 8
 LICENCE_FILE = r"(?i)^(\w+://[^?#]*)/(?:un)?(?:licen[cs]es?|copying)(?:[-_.][^/?#]*)?/?(?:[?#].*)?$"
@@ -95,6 +107,7 @@ def long_templates() -> list[Template]:
     """Standard headers, whole and by their first paragraph, and whole licence texts."""
     headers = [("Apache-2.0", APACHE_HEADER), ("MPL-2.0", (MPL_HEADER,)), ("BSD-3-Clause", (BSD_HEADER,))]
     for licence, name, version in (
+            ("AGPL-3.0", "Affero General Public License", "3"),
             ("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
             ("LGPL-2.1", "Lesser General Public License", "2.1"),
             ("LGPL-3.0", "Lesser General Public License", "3")):
@@ -157,11 +170,33 @@ def has_any(words: Column, needed: set[str]) -> Column:
     return F.exists(words, lambda t: t.isin(sorted(needed)))
 
 
+def mark_counts(words: Column) -> Column:
+    """How many terms of each group of MARKS an array of terms has, packed into one number."""
+    def among(terms_: Column, wanted: list[str]) -> Column:
+        return F.filter(terms_, lambda t: t.isin(wanted))
+
+    marked = among(words, [term for group in MARKS for term in group])
+    packed = F.lit(0).cast("long")
+    for i, group in enumerate(MARKS):
+        packed += F.shiftleft(F.least(F.size(among(marked, group)), F.lit(MOST)).cast("long"), 7 * i)
+    return packed
+
+
+def allowed_marks(template: Template) -> list[int]:
+    """Most terms of each group of MARKS that a text under ``template`` has.
+
+    Whole licence texts number their sections, so there numbers tell nothing.
+    """
+    own = template_terms(template[1])
+    return [MOST if group[0].isdigit() and template[2] == 3 else 2 * sum(map(own.count, group)) for group in MARKS]
+
+
 def match_notices(units: DataFrame, templates: list[Template], vectors: list[dict[str, float]],
                   weights: dict[str, float], other: float, least: float = LEAST_COSINE) -> DataFrame:
     """(key, pos, kind, licence, similarity) of the texts (key, pos, unit, terms) that are notices.
 
-    A text goes to the template most like it; of equally good ones to the first by name.
+    A text goes to the template most like it that has its distinguishing terms; of
+    equally good ones to the first by name.
     """
     entries: dict[str, list[tuple[int, float]]] = {}
     for i, vector in enumerate(vectors):
@@ -172,19 +207,24 @@ def match_notices(units: DataFrame, templates: list[Template], vectors: list[dic
         [(term, weights[term], own) for term, own in entries.items()],
         "term string, weight double, entries array<struct<template: int, x: double>>"))
     names = F.broadcast(spark.createDataFrame(
-        [(i, licence, kind) for i, (licence, _, kind) in enumerate(templates)],
-        "template int, licence string, kind int"))
-    worded = (units.select("key", "pos", "unit", F.explode("terms").alias("term"))
-              .groupBy("key", "pos", "unit", "term").agg(F.count("*").alias("n")).join(table, "term", "left")
+        [(i, template[0], template[2], allowed_marks(template)) for i, template in enumerate(templates)],
+        "template int, licence string, kind int, allowed array<int>"))
+    # Few bytes become many rows here: deal the texts to all tasks first. Each then stays where it is.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    worded = (units.repartition(tasks, "key", "pos", "unit").select("key", "pos", "unit", mark_counts(F.col("terms")).alias("marks"), F.explode("terms").alias("term"))
+              .groupBy("key", "pos", "unit", "marks", "term").agg(F.count("*").alias("n")).join(table, "term", "left")
               .withColumn("w", F.col("n") * F.coalesce("weight", F.lit(other))))
     # Template -1 stands for the text itself: its product is the square of the text's length.
     itself = F.struct(F.lit(-1).alias("template"), F.col("w").alias("x"))
-    products = (worded.select("key", "pos", "unit", "w", F.inline(F.concat(
+    products = (worded.select("key", "pos", "unit", "marks", "w", F.inline(F.concat(
         F.array(itself), F.coalesce("entries", F.array().cast("array<struct<template: int, x: double>>")))))
-        .groupBy("key", "pos", "unit", "template").agg(F.sum(F.col("w") * F.col("x")).alias("dot")))
+        .groupBy("key", "pos", "unit", "marks", "template").agg(F.sum(F.col("w") * F.col("x")).alias("dot")))
+    fits = F.col("template") >= 0
+    for i in range(len(MARKS)):
+        fits = fits & (F.shiftright("marks", 7 * i).bitwiseAND(MOST) <= F.col("allowed")[i])
     best = (products.join(names, "template", "left").groupBy("key", "pos", "unit").agg(
         F.sqrt(F.max(F.when(F.col("template") == -1, F.col("dot")))).alias("norm"),
-        F.max(F.when(F.col("template") >= 0, F.struct(
+        F.max(F.when(fits, F.struct(
             F.round("dot", 9).alias("dot"), "kind", (-F.col("template")).alias("order"), "licence"))).alias("best")))
     return (best.withColumn("similarity", F.col("best.dot") / F.col("norm")).filter(F.col("similarity") >= least)
             .select("key", "pos", "best.kind", "best.licence", "similarity"))
@@ -212,7 +252,7 @@ def find_notices(texts: DataFrame) -> DataFrame:
              .select("key", "at", flat.alias("flat"), F.posexplode(pieces).alias("unit", "line"))
              .select("key", (F.col("at") * 2 + (~F.startswith("flat", "line")).cast("int")).alias("pos"),
                      "unit", terms(F.col("line")).alias("terms"))
-             .filter((F.size("terms") <= SHORT) & has_any(F.col("terms"), short_needed)))
+             .filter(has_any(F.col("terms"), short_needed)))
     runs = (paragraphs.filter(has_any(terms(F.col("text")), long_needed))
             .select("key", "at", "paragraphs", F.explode(F.sequence(F.lit(1), F.least(
                 F.lit(PARAGRAPHS), F.size("paragraphs") - F.col("at")))).alias("unit"))

@@ -1,3 +1,4 @@
+import math
 from pathlib import Path
 
 from pricelab.llm import licences
@@ -50,6 +51,40 @@ def test_usual_notices_headers_and_texts_are_found(spark, tmp_path):
     assert got == [(name, "own") for name, _ in cases]
 
 
+def test_no_restriction_is_dropped(spark, tmp_path):
+    affero = [p.format("Frob", "Affero General Public License", "3") for p in licences.GNU_HEADER]
+    cases = [
+        ("AGPL-3.0", "".join(f"<p>{p}</p>" for p in affero)), ("AGPL-3.0", f"<p>{affero[0]}</p>"),
+        ("AGPL-3.0", "<p>Licensed under the GNU Affero General Public License, version 3</p>"),
+        ("CC-BY-ND-4.0", "<p>Licensed under CC BY-ND 4.0</p>"), ("CC-BY-NC-SA-4.0", "<p>Licensed under CC BY-NC-SA 4.0</p>"),
+        ("CC-BY-NC-ND-4.0", "<p>This work is licensed under CC BY-NC-ND 4.0.</p>"), ("CC-BY-4.0", "<p>Licensed under CC BY 4.0</p>"),
+        (None, "<p>Licensed under CC BY 3.0</p>"), (None, "<p>Licensed under the GNU General Public License, version 4</p>")]
+    got = licences_of(spark, tmp_path, [(f"http://a{i}.org/x", html) for i, (_, html) in enumerate(cases)])
+    assert [licence for licence, _ in got] == [licence for licence, _ in cases]
+
+
+def test_similarities_equal_plain_cosines(spark):
+    texts = ["licensed under the mit license", "the mit license of 2 works", "released under some license",
+             "mit mit license", "a sentence of other words", "use under cc by nc 4 0", ""]
+    templates = [("MIT", "MIT License", 1), ("MIT", "Licensed under the MIT License", 1), ("CC-BY-4.0", "CC BY 4.0", 1)]
+    units = spark.createDataFrame([(i, 0, 0, t.split()) for i, t in enumerate(texts)],
+                                  "key long, pos int, unit int, terms array<string>")
+    weights = {t: 1.0 + len(t) for _, text, _ in templates for t in licences.template_terms(text)}
+    vectors = [licences.unit_vector(text, weights) for _, text, _ in templates]
+    got = {r.key: (r.licence, round(r.similarity, 9)) for r in licences.match_notices(units, templates, vectors, weights, 3.0, 0.5).collect()}
+    expected = {}
+    for i, text in enumerate(texts):
+        own = text.split()
+        x = {t: own.count(t) * weights.get(t, 3.0) for t in own}
+        for template, vector in zip(templates, vectors):
+            marks = [sum(map(own.count, group)) for group in licences.MARKS]
+            if x and all(a <= b for a, b in zip(marks, licences.allowed_marks(template))):
+                cosine = sum(x.get(t, 0) * w for t, w in vector.items()) / math.hypot(*x.values())
+                if cosine >= 0.5 and cosine > expected.get(i, ("", 0))[1]:
+                    expected[i] = template[0], round(cosine, 9)
+    assert got == expected and len(got) >= 3
+
+
 def test_licence_files_are_known_by_name_or_whole_text(spark, tmp_path):
     text = (Path(licences.__file__).parent / "licence_texts" / "MIT.txt").read_text()
     notice, plain = "<title>Our site</title><p>Licensed under CC BY 4.0</p>", "<p>words</p>"
