@@ -12,7 +12,7 @@ import math
 import re
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelab.llm.texts import read_corpus
@@ -209,25 +209,26 @@ def match_notices(units: DataFrame, templates: list[Template], vectors: list[dic
     names = F.broadcast(spark.createDataFrame(
         [(i, template[0], template[2], allowed_marks(template)) for i, template in enumerate(templates)],
         "template int, licence string, kind int, allowed array<int>"))
-    # Few bytes become many rows here: deal the texts to all tasks first. Each then stays where it is.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    worded = (units.repartition(tasks, "key", "pos", "unit").select("key", "pos", "unit", mark_counts(F.col("terms")).alias("marks"), F.explode("terms").alias("term"))
+    worded = (units.withColumn("marks", mark_counts(F.col("terms")))
+              .select("key", "pos", "unit", "marks", F.explode("terms").alias("term"))
               .groupBy("key", "pos", "unit", "marks", "term").agg(F.count("*").alias("n")).join(table, "term", "left")
               .withColumn("w", F.col("n") * F.coalesce("weight", F.lit(other))))
-    # Template -1 stands for the text itself: its product is the square of the text's length.
-    itself = F.struct(F.lit(-1).alias("template"), F.col("w").alias("x"))
-    products = (worded.select("key", "pos", "unit", "marks", "w", F.inline(F.concat(
-        F.array(itself), F.coalesce("entries", F.array().cast("array<struct<template: int, x: double>>")))))
-        .groupBy("key", "pos", "unit", "marks", "template").agg(F.sum(F.col("w") * F.col("x")).alias("dot")))
-    fits = F.col("template") >= 0
+    # Few bytes become many rows here: deal them to all tasks first, each text's together.
+    tasks, text = int(spark.conf.get("spark.sql.shuffle.partitions")), ["key", "pos", "unit"]
+    square, known = F.col("w") * F.col("w"), F.col("entries").isNotNull()
+    sums = worded.repartition(tasks, *text).select(
+        "*", F.sqrt(F.sum(square).over(Window.partitionBy(*text))).alias("norm"),
+        F.sqrt(F.sum(F.when(known, square)).over(Window.partitionBy(*text))).alias("most"))
+    # No template can be more like a text than the terms that any template has.
+    products = (sums.filter(known & (F.col("most") >= least * F.col("norm")))
+                .select(*text, "marks", "norm", "w", F.inline("entries"))
+                .groupBy(*text, "marks", "norm", "template").agg(F.round(F.sum(F.col("w") * F.col("x")), 9).alias("dot"))
+                .filter(F.col("dot") / F.col("norm") >= least).join(names, "template"))
     for i in range(len(MARKS)):
-        fits = fits & (F.shiftright("marks", 7 * i).bitwiseAND(MOST) <= F.col("allowed")[i])
-    best = (products.join(names, "template", "left").groupBy("key", "pos", "unit").agg(
-        F.sqrt(F.max(F.when(F.col("template") == -1, F.col("dot")))).alias("norm"),
-        F.max(F.when(fits, F.struct(
-            F.round("dot", 9).alias("dot"), "kind", (-F.col("template")).alias("order"), "licence"))).alias("best")))
-    return (best.withColumn("similarity", F.col("best.dot") / F.col("norm")).filter(F.col("similarity") >= least)
-            .select("key", "pos", "best.kind", "best.licence", "similarity"))
+        products = products.filter(F.shiftright("marks", 7 * i).bitwiseAND(MOST) <= F.col("allowed")[i])
+    best = F.max(F.struct("dot", "kind", (-F.col("template")).alias("order"), "licence"))
+    return (products.groupBy(*text, "norm").agg(best.alias("best"))
+            .select("key", "pos", "best.kind", "best.licence", (F.col("best.dot") / F.col("norm")).alias("similarity")))
 
 
 def find_notices(texts: DataFrame) -> DataFrame:

@@ -208,19 +208,21 @@ def page_records(pages: DataFrame) -> DataFrame:
     """WARC records of (page_id, url, html); of equal large payloads only one is stored.
 
     That is the one with the largest page_id. The others become revisit records
-    that refer to it. A null html is an empty payload.
+    that refer to it. A null html is an empty payload. Rows that share a page_id are
+    records of their own, each judged by its payload.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     sized = pages.select("page_id", F.sha1(payload).alias("digest"), F.length(payload).alias("size"))
     stored = (sized.filter(F.col("size") >= LEAST_REVISIT_BYTES).groupBy("digest")
               .agg(F.max("page_id").alias("stored"), F.count("*").alias("n")).filter("n > 1"))
-    revisits = sized.join(stored, "digest").filter("page_id < stored").select("page_id", "stored").distinct()
+    revisits = sized.join(stored, "digest").filter("page_id < stored").select("page_id", "digest", "stored").distinct()
     name = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
     revisit = F.col("stored").isNotNull()
-    return pages.select("page_id", "url", "html").join(revisits, "page_id", "left").select(
+    records = pages.select("page_id", "url", "html", F.sha1(payload).alias("digest"))
+    return records.join(revisits, ["page_id", "digest"], "left").select(
         name("page_id").alias("record_id"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
-        F.col("url").alias("target_uri"), F.sha1(payload).alias("payload_digest"),
+        F.col("url").alias("target_uri"), F.col("digest").alias("payload_digest"),
         F.length(payload).cast("long").alias("payload_bytes"), name("stored").alias("refers_to"),
         F.when(~revisit, payload).alias("payload"))
 

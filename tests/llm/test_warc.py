@@ -35,6 +35,13 @@ def test_filters_are_checked_on_headers(spark, tmp_path):
     assert [row[2] for row in rows] == ["u2"]
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark):
+    pages = spark.createDataFrame([(1, "a", "x" * 2000), (1, "b", "small"), (2, "c", "x" * 2000)],
+                                  "page_id long, url string, html string")
+    got = {r.target_uri: (r.record_type, r.payload and len(r.payload)) for r in warc.page_records(pages).collect()}
+    assert got == {"a": ("revisit", None), "b": ("response", 5), "c": ("response", 2000)}
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
     assert warc.archive_round_trip(spark, str(tmp_path)).count() == 0
