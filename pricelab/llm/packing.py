@@ -111,12 +111,12 @@ def least_sequences(counts: dict[int, int], capacity: int) -> int:
     return best
 
 
-def fillings(counts: dict[int, int], room: int) -> Iterator[tuple[int, ...]]:
+def fillings(counts: dict[int, int], room: int) -> Iterator[tuple[int, ...] | None]:
     """All undominated ways to fill ``room`` with pieces, least waste first.
 
     A table of the sums that the shorter pieces can make leads straight to those
     that exist. A filling is dominated if another piece fits in its waste, or a
-    longer one does in place of one of its own.
+    longer one does in place of one of its own; for each of these comes a None.
     """
     lengths = sorted((k for k in counts if k <= room), reverse=True)
     whole = (1 << room + 1) - 1
@@ -151,8 +151,7 @@ def fillings(counts: dict[int, int], room: int) -> Iterator[tuple[int, ...]]:
 
     for waste in range(room + 1):
         for chosen in making(room - waste, 0):
-            if not waste or not dominated(chosen, waste):
-                yield chosen
+            yield None if waste and dominated(chosen, waste) else chosen
 
 
 def complete_bins(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEPS) -> list[Pattern]:
@@ -168,10 +167,13 @@ def complete_bins(counts: dict[int, int], capacity: int, steps: int = SEARCH_STE
     used, least = sum(n for _, n in best), least_sequences(left, capacity) if left else 0
     wasted: dict[int, int] = {}  # least waste so far of the steps that left these pieces
 
-    def ways(left: dict[int, int]) -> Iterator[Pattern]:
+    def ways(left: dict[int, int]) -> Iterator[Pattern | None]:
         longest = max(left)
         others = {**left, longest: left[longest] - 1}
         for chosen in fillings({k: n for k, n in others.items() if n}, capacity - longest):
+            if chosen is None:
+                yield None
+                continue
             pattern = (longest, *chosen)
             times = min(left[k] // n for k, n in Counter(pattern).items())
             while times:
@@ -183,15 +185,18 @@ def complete_bins(counts: dict[int, int], capacity: int, steps: int = SEARCH_STE
         stack.append((left, 0, ways(left), None))
     while stack and steps and used > least:
         left, waste, options, _ = stack[-1]
-        pattern, times = next(options, (None, 0))
-        if pattern is None:
+        steps -= 1
+        found = next(options, ())
+        if found is None:
+            continue  # dominated
+        if not found:
             stack.pop()
             continue
+        pattern, times = found
         gap = capacity - sum(pattern)
         if waste + gap > (used - 1) * capacity - total:
             stack.pop()  # the fillings to come waste no less
             continue
-        steps -= 1
         waste += times * gap
         need = Counter(pattern)
         rest = {k: n - times * need[k] for k, n in left.items() if n > times * need[k]}

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
@@ -20,7 +21,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelab.llm.bpe import find_unassigned, gather, vocabulary
+from pricelab.llm.bpe import gather, vocabulary
 from pricelab.llm.lexicon import Lexicon
 from pricelab.llm.texts import pieces, read_corpus, whole_text
 
@@ -86,16 +87,6 @@ def encode(text: Column, tokenizer_path: str, lexicon_file: str) -> Column:
 def encode_texts(texts: list[str], tokenizer_path: str, lexicon: Lexicon | None) -> pa.ListArray:
     """Token ids of each text."""
     vocab = vocabulary(tokenizer_path)
-    unknown = find_unassigned()
-    odd = [i for i, text in enumerate(texts) if not text.isascii() and unknown(text)]
-    if odd:  # their characters may be newer than the tables here: the tokenizer takes them whole
-        own = pa.array([vocab.tokenizer.encode(texts[i], add_special_tokens=False).ids for i in odd],
-                       pa.list_(pa.int32()))
-        others = texts.copy()
-        places = np.arange(len(texts))
-        for k, i in enumerate(odd):
-            others[i], places[i] = "", len(texts) + k
-        return pa.concat_arrays([encode_texts(others, tokenizer_path, lexicon), own]).take(pa.array(places))
     words: list[str] = []
     ends = [0]
     for text in texts:
@@ -104,6 +95,10 @@ def encode_texts(texts: list[str], tokenizer_path: str, lexicon: Lexicon | None)
     distinct = {word: i for i, word in enumerate(dict.fromkeys(words))}
     picks = np.fromiter(map(distinct.__getitem__, words), np.int64, len(words))
     names = list(distinct)
+    # Characters that Unicode assigned after the tables here were made may be letters to the tokenizer.
+    new = {c for name in names if not name.isprintable() for c in name if unicodedata.category(c) == "Cn"}
+    if new:
+        return _encode_new_letters(texts, new, tokenizer_path, lexicon)
     del words, distinct
     known = lexicon.lookup(names) if lexicon else np.full(len(names), -1)
     unseen = np.flatnonzero(known < 0)
@@ -118,6 +113,18 @@ def encode_texts(texts: list[str], tokenizer_path: str, lexicon: Lexicon | None)
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
 
+def _encode_new_letters(texts: list[str], new: set[str], tokenizer_path: str,
+                        lexicon: Lexicon | None) -> pa.ListArray:
+    """Token ids of each text; those with a character of ``new`` go through the tokenizer whole."""
+    odd = [i for i, text in enumerate(texts) if not new.isdisjoint(text)]
+    own = vocabulary(tokenizer_path).tokenizer.encode_batch([texts[i] for i in odd], add_special_tokens=False)
+    others, places = texts.copy(), np.arange(len(texts))
+    for k, i in enumerate(odd):
+        others[i], places[i] = "", len(texts) + k
+    ids = pa.array([e.ids for e in own], pa.list_(pa.int32()))
+    return pa.concat_arrays([encode_texts(others, tokenizer_path, lexicon), ids]).take(pa.array(places))
+
+
 def decode(ids: Column, tokenizer_path: str) -> Column:
     """Text of a column of token ids: their tokens, special ones too, joined by spaces.
 
