@@ -1,13 +1,16 @@
 """Near-duplicate embeddings: hashing by random hyperplanes, exact cosines, components.
 
 Several tables each put a vector into the bucket of its signs towards a few
-random hyperplanes. Vectors that meet in a bucket are compared exactly, block by
-block; the pairs of blocks of a large bucket are spread over tasks. Each answers with one row a vector: how many links it has found that
-no earlier table has, and the smallest vector it is connected to.
+random hyperplanes. Their number grows with the logarithm of the vectors, so buckets
+stay small, and more tables make up for it. Vectors that meet in a bucket are compared
+exactly, block by block; the pairs of blocks of a large bucket are spread over tasks.
+Each answers with one row a vector: how many links it has found that no earlier table
+has, and the smallest vector it is connected to.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +24,25 @@ from pricelab.llm.texts import read_corpus
 from pricelab.session import checkpoint_dir
 
 LEAST_COSINE = 0.98
-# Two vectors at the least cosine share a table's bucket with probability 0.52,
-# and miss each other in all tables with 0.0002.
-TABLES, HYPERPLANES = 12, 10
+# Hyperplanes split the vectors into buckets of about so many each.
+PER_BUCKET, LEAST_HYPERPLANES, MOST_HYPERPLANES = 16, 10, 48
+# Probability that two vectors at the least cosine never share a bucket; nearer ones do so more surely.
+MISSED = 0.0002
 PRODUCTS_AT_ONCE = 2_000_000
-# A bucket with more vectors is compared in blocks of about so many.
-BLOCK = 4096
+# A bucket with more vectors is compared in blocks of about so many. Smaller ones are
+# compared together, SHARED of them at once, if they hold at most a block in all.
+BLOCK, SHARED = 4096, 32
+# Rows about large buckets that may be broadcast: a few MB.
+BROADCAST_ROWS = 100_000
+
+
+def hash_sizes(vectors: int, least: float = LEAST_COSINE) -> tuple[int, int]:
+    """Number of tables and of hyperplanes in each, for so many vectors."""
+    # A fifth more than halving would need: unrelated vectors still agree on some signs.
+    planes = math.ceil(1.2 * math.log2(max(1, vectors / PER_BUCKET)))
+    planes = min(max(planes, LEAST_HYPERPLANES), MOST_HYPERPLANES)
+    shared = (1 - math.acos(min(1.0, least)) / math.pi) ** planes
+    return (1 if shared == 1 else math.ceil(math.log(MISSED) / math.log(1 - shared))), planes
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -36,20 +52,20 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def signs(vector: Column) -> Column:
+def signs(vector: Column, tables: int, planes: int) -> Column:
     """The bucket of a vector in each table."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<long>")
     def buckets(vectors: pa.Array) -> pa.Array:
         sizes = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
-        out = np.empty((len(vectors), TABLES), np.int32)
+        out = np.empty((len(vectors), tables), np.int64)
         for size in np.unique(sizes):
             rows = np.flatnonzero(sizes == size)
-            planes = np.random.default_rng(int(size)).normal(size=(int(size), TABLES * HYPERPLANES))
-            side = _matrix(vectors.take(pa.array(rows))) @ planes > 0
-            out[rows] = side.reshape(-1, TABLES, HYPERPLANES) @ (1 << np.arange(HYPERPLANES))
+            normals = np.random.default_rng(int(size)).normal(size=(int(size), tables * planes))
+            side = _matrix(vectors.take(pa.array(rows))) @ normals > 0
+            out[rows] = side.reshape(-1, tables, planes) @ (1 << np.arange(planes))
         return pa.ListArray.from_arrays(
-            pa.array(np.arange(len(vectors) + 1) * TABLES, pa.int32()), pa.array(out.ravel()))
+            pa.array(np.arange(len(vectors) + 1) * tables, pa.int32()), pa.array(out.ravel()))
 
     return buckets(vector)
 
@@ -85,12 +101,15 @@ def in_blocks(dealt: DataFrame) -> DataFrame:
     is a task, so a row comes once for each block of its bucket, and ``own`` is its block.
     """
     bucket = ["table", "code", "grp", "size"]
-    large = (dealt.groupBy(*bucket).agg(F.count("*").alias("n")).filter(F.col("n") > BLOCK)
-             .select(*bucket, F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    large = (dealt.groupBy(*bucket).agg(F.count("*").alias("n")).filter(F.col("n") > BLOCK / SHARED)
+             .select(*bucket, F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")).checkpoint())
+    if large.count() <= BROADCAST_ROWS:
+        large = F.broadcast(large)
     blocks = F.coalesce("blocks", F.lit(1))
-    return (dealt.join(F.broadcast(large), bucket, "left")
-            # 32 small buckets of a table go to a function call together; large ones, numbered below 0, go alone.
-            .withColumn("part", F.when(F.col("blocks").isNull(), F.shiftright("code", 5)).otherwise(-1 - F.col("code")))
+    return (dealt.join(large, bucket, "left")
+            # Small buckets of a table share a function call; large ones, numbered below 0, go alone.
+            .withColumn("part", F.when(F.col("blocks").isNull(), F.floor(F.col("code") / SHARED))
+                        .otherwise(-1 - F.col("code")))
             .withColumn("own", F.pmod(F.xxhash64("first"), blocks).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .withColumn("one", F.least("own", "other")).withColumn("two", F.greatest("own", "other"))
@@ -111,7 +130,7 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
         F.col("grp").isNotNull() & F.forall("vec", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
         & F.exists("vec", lambda x: x != 0), F.lit(False))
     distinct = (rows.filter(usable).groupBy("grp", "vec").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
-                .withColumn("codes", signs(F.col("vec"))).checkpoint())
+                .withColumn("codes", signs(F.col("vec"), *hash_sizes(rows.count(), least))).checkpoint())
 
     def compare(key_: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data = pa.Table.from_batches(batches).sort_by(

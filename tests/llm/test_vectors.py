@@ -4,9 +4,10 @@ import pytest
 from pricelab.llm import vectors
 
 
-@pytest.mark.parametrize("block", [vectors.BLOCK, 3])
-def test_links_and_groups_equal_brute_force(spark, tmp_path, monkeypatch, block):
+@pytest.mark.parametrize("block, broadcast", [(vectors.BLOCK, vectors.BROADCAST_ROWS), (3, 0)])
+def test_links_and_groups_equal_brute_force(spark, tmp_path, monkeypatch, block, broadcast):
     monkeypatch.setattr(vectors, "BLOCK", block)
+    monkeypatch.setattr(vectors, "BROADCAST_ROWS", broadcast)
     rng = np.random.default_rng(9)
     centres = rng.normal(size=(12, 16))
     near = [c + rng.normal(size=16) * s for c in centres for s in (0.02, 0.05, 0.1, 0.12) for _ in range(3)]
@@ -33,6 +34,28 @@ def test_links_and_groups_equal_brute_force(spark, tmp_path, monkeypatch, block)
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True)
 
 
+def test_comparisons_stay_level_as_the_table_grows():
+    rng = np.random.default_rng(3)
+    each = {}
+    for n in (10_000, 100_000):
+        tables, planes = vectors.hash_sizes(n)
+        sides = rng.normal(size=(n, 64)) @ rng.normal(size=(64, tables * planes)) > 0
+        codes = sides.reshape(n, tables, planes) @ (1 << np.arange(planes))
+        each[n] = sum((np.unique(codes[:, t], return_counts=True)[1] ** 2).sum() for t in range(tables)) / n
+    assert each[100_000] < 2 * each[10_000]
+
+
+@pytest.mark.parametrize("n", [1000, 10**6, 10**9])
+def test_pairs_at_the_least_cosine_meet(n):
+    rng = np.random.default_rng(4)
+    tables, planes = vectors.hash_sizes(n)
+    one, other = np.linalg.qr(rng.normal(size=(500, 32, 2)))[0].transpose(2, 0, 1)
+    other = 0.98 * one + np.sqrt(1 - 0.98**2) * other
+    normals = rng.normal(size=(32, tables * planes))
+    same = ((one @ normals > 0) == (other @ normals > 0)).reshape(500, tables, planes)
+    assert same.all(axis=2).any(axis=1).mean() > 0.99
+
+
 def test_large_bucket_is_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 50)
     bucket = spark.range(1000).selectExpr("id AS first", "0 AS table", "7 AS code", "1 AS grp", "16 AS size")
