@@ -5,7 +5,8 @@ the character it stands on and then moves on or stays, as a random table says
 for that step and character. Texts a few edits apart fall into step again after
 each edit, so their embeddings differ in few places. The fingerprint samples
 one bit each of a fixed number of places. Bands of its bits tell which pairs
-are worth comparing; the whole fingerprint verifies those.
+are worth comparing, be it two given texts or all of a corpus; the whole
+fingerprint verifies those.
 """
 
 from __future__ import annotations
@@ -15,15 +16,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelab.llm.texts import pieces, read_corpus, whole_text
+from pricelab.llm.vectors import hash_sizes, near_duplicates
 
 SAMPLES = 256
 # Bands of a fingerprint: so many, each of so many of its bits.
 BANDS, BAND_BITS = 64, 8
+LEAST_LIKENESS = 0.8  # of documents that count as near each other
 PERIOD = 2048  # steps after which the walk's random table repeats
 PIECE_CHARS = 8_000_000
 # With fewer texts than this still walking, one at a time is faster than side by side.
@@ -127,6 +130,42 @@ def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.where(candidate, np.maximum(0, 2 * same.mean(axis=1) - 1), 0.0))
 
 
+@F.arrow_udf(T.ArrayType(T.FloatType()))
+def bit_vector(prints: pa.Array) -> pa.Array:
+    """A fingerprint's bits as 1 and -1: the cosine of two such vectors is their likeness."""
+    bits = np.unpackbits(np.frombuffer(bytes.fromhex("".join(prints.to_pylist())), np.uint8))
+    return pa.ListArray.from_arrays(
+        pa.array(np.arange(len(prints) + 1) * SAMPLES, pa.int32()), pa.array(bits * np.float32(2) - 1))
+
+
+def by_bands(vector: Column, prints: int, least: float) -> Column:
+    """The value of each band of a fingerprint's bits; bands get wider and more as the corpus grows."""
+    bands, width = hash_sizes(prints, (1 + least) / 2)
+    rng = np.random.default_rng(12)
+    places = np.array([rng.permutation(SAMPLES)[:width] for _ in range(bands)])
+
+    @F.arrow_udf("array<long>")
+    def values(vectors: pa.Array) -> pa.Array:
+        bits = vectors.flatten().to_numpy().reshape(-1, SAMPLES) > 0
+        found = np.stack([bits[:, own] @ (1 << np.arange(width)) for own in places], axis=1)
+        return pa.ListArray.from_arrays(
+            pa.array(np.arange(len(vectors) + 1) * bands, pa.int32()), pa.array(found.ravel()))
+
+    return values(vector)
+
+
+def near_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                   least: float = LEAST_LIKENESS) -> DataFrame:
+    """(key, n_links, component_id, kept): documents linked at a likeness of ``least`` or more.
+
+    Documents that share a band are candidates; all bits of their fingerprints
+    decide. component_id is the smallest key reachable over links. Null and empty
+    texts are equal, so they link with each other.
+    """
+    prints = docs.select(key, bit_vector(fingerprint(F.col(text))).alias("bits"), F.lit(0).alias("all"))
+    return near_duplicates(prints, key, "bits", "all", least, by_bands)
+
+
 def in_order(docs: DataFrame, key: str) -> tuple[DataFrame, Window]:
     """Rows dealt into ranges of ``key``, and a window over a range's rows in order.
 

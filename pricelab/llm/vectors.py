@@ -11,7 +11,7 @@ has, and the smallest vector it is connected to.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,22 +26,25 @@ from pricelab.session import checkpoint_dir
 LEAST_COSINE = 0.98
 # Hyperplanes split the vectors into buckets of about so many each.
 PER_BUCKET, LEAST_HYPERPLANES, MOST_HYPERPLANES = 16, 10, 48
-# Probability that two vectors at the least cosine never share a bucket; nearer ones do so more surely.
+# Probability that two vectors at the least likeness never share a bucket; nearer ones do so more surely.
 MISSED = 0.0002
 PRODUCTS_AT_ONCE = 2_000_000
-# A bucket with more vectors is compared in blocks of about so many. Smaller ones are
-# compared together, SHARED of them at once, if they hold at most a block in all.
-BLOCK, SHARED = 4096, 32
+# A call compares about so many vectors: small buckets together, and a bucket with more
+# than SMALL of them alone, in blocks if need be.
+BLOCK, SMALL = 4096, 128
 # Rows about large buckets that may be broadcast: a few MB.
 BROADCAST_ROWS = 100_000
 
 
-def hash_sizes(vectors: int, least: float = LEAST_COSINE) -> tuple[int, int]:
-    """Number of tables and of hyperplanes in each, for so many vectors."""
+def hash_sizes(vectors: int, agree: float = 1 - math.acos(LEAST_COSINE) / math.pi) -> tuple[int, int]:
+    """Number of tables and of bits (hyperplanes) in each, for so many vectors.
+
+    ``agree`` is the probability that a bit is the same for two vectors that should just meet.
+    """
     # A fifth more than halving would need: unrelated vectors still agree on some signs.
     planes = math.ceil(1.2 * math.log2(max(1, vectors / PER_BUCKET)))
     planes = min(max(planes, LEAST_HYPERPLANES), MOST_HYPERPLANES)
-    shared = (1 - math.acos(min(1.0, least)) / math.pi) ** planes
+    shared = agree ** planes
     return (1 if shared == 1 else math.ceil(math.log(MISSED) / math.log(1 - shared))), planes
 
 
@@ -70,6 +73,11 @@ def signs(vector: Column, tables: int, planes: int) -> Column:
     return buckets(vector)
 
 
+def by_planes(vector: Column, vectors: int, least: float) -> Column:
+    """Buckets that vectors at a cosine of ``least`` share in one table at least."""
+    return signs(vector, *hash_sizes(vectors, 1 - math.acos(min(1.0, least)) / math.pi))
+
+
 def link(matrix: np.ndarray, codes: np.ndarray, table: int, copies: np.ndarray,
          least: float, split: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Links of each row that ``table`` is the first to find, and the smallest row reachable.
@@ -94,22 +102,26 @@ def link(matrix: np.ndarray, codes: np.ndarray, table: int, copies: np.ndarray,
     return links, label
 
 
-def in_blocks(dealt: DataFrame) -> DataFrame:
-    """Add to rows of (first, table, code, grp, size) which task compares them: part, one, two.
+CALL = ["table", "part", "alone", "size", "one", "two"]
+
+
+def in_blocks(dealt: DataFrame, vectors: int) -> DataFrame:
+    """Deal rows of (first, table, code, grp, size) to the calls (``CALL``) that compare them.
 
-    Large buckets are cut into blocks by hashed id. Each pair of blocks (one, two)
-    is a task, so a row comes once for each block of its bucket, and ``own`` is its block.
+    Small buckets share a call. Large ones have calls of their own, named ``alone`` by their
+    group, and are cut into blocks by hashed id. Each pair of blocks (one, two) is a call, so
+    a row comes once for each block of its bucket, and ``own`` is its block.
     """
     bucket = ["table", "code", "grp", "size"]
-    large = (dealt.groupBy(*bucket).agg(F.count("*").alias("n")).filter(F.col("n") > BLOCK / SHARED)
+    large = (dealt.groupBy(*bucket).agg(F.count("*").alias("n")).filter(F.col("n") > min(SMALL, BLOCK))
              .select(*bucket, F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")).checkpoint())
     if large.count() <= BROADCAST_ROWS:
         large = F.broadcast(large)
-    blocks = F.coalesce("blocks", F.lit(1))
+    small, blocks = F.col("blocks").isNull(), F.coalesce("blocks", F.lit(1))
+    calls = F.lit(1 + vectors // BLOCK)
     return (dealt.join(large, bucket, "left")
-            # Small buckets of a table share a function call; large ones, numbered below 0, go alone.
-            .withColumn("part", F.when(F.col("blocks").isNull(), F.floor(F.col("code") / SHARED))
-                        .otherwise(-1 - F.col("code")))
+            .withColumn("alone", F.when(~small, F.col("grp")))
+            .withColumn("part", F.when(small, F.pmod(F.xxhash64("grp", "code"), calls)).otherwise(F.col("code")))
             .withColumn("own", F.pmod(F.xxhash64("first"), blocks).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .withColumn("one", F.least("own", "other")).withColumn("two", F.greatest("own", "other"))
@@ -117,29 +129,33 @@ def in_blocks(dealt: DataFrame) -> DataFrame:
 
 
 def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding",
-                    group: str = "label", least: float = LEAST_COSINE) -> DataFrame:
+                    group: str = "label", least: float = LEAST_COSINE,
+                    buckets: Callable[[Column, int, float], Column] = by_planes) -> DataFrame:
     """(key, n_links, component_id, kept): vectors linked at a cosine of ``least`` or more.
 
     Only vectors with the same ``group`` are compared. Vectors that have no
     group, are null, zero or hold a null or non-finite number, link with
     nothing. Equal vectors are compared as one and link with each other.
+    ``buckets(vector, rows, least)`` lists a vector's bucket in each table.
     """
     checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col(key).alias("key"), F.col(group).alias("grp"), F.col(vector).alias("vec"))
     usable = F.coalesce(
         F.col("grp").isNotNull() & F.forall("vec", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
         & F.exists("vec", lambda x: x != 0), F.lit(False))
+    n = rows.count()
     distinct = (rows.filter(usable).groupBy("grp", "vec").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
-                .withColumn("codes", signs(F.col("vec"), *hash_sizes(rows.count(), least))).checkpoint())
+                .withColumn("codes", buckets(F.col("vec"), n, least)).checkpoint())
 
     def compare(key_: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data = pa.Table.from_batches(batches).sort_by(
-            [("code", "ascending"), ("own", "ascending"), ("first", "ascending")]).combine_chunks()
+            [(c, "ascending") for c in ("grp", "code", "own", "first")]).combine_chunks()
         first, copies, code = (data[c].to_numpy() for c in ("first", "copies", "code"))
         matrix = _matrix(data["vec"].combine_chunks())
         codes = np.array(data["codes"].to_pylist()).reshape(len(first), -1)
         links, label = np.zeros(first.size, np.int64), np.arange(first.size)
-        starts = np.flatnonzero(np.diff(code, prepend=-1))
+        grp = data["grp"].combine_chunks().dictionary_encode().indices.to_numpy()
+        starts = np.flatnonzero((np.diff(code, prepend=-1) != 0) | (np.diff(grp, prepend=-1) != 0))
         table, *_, one, two = (k.as_py() for k in key_)
         split = None if one == two else int(np.count_nonzero(data["own"].to_numpy() == one))
         for a, b in zip(starts, np.append(starts[1:], first.size)):
@@ -153,7 +169,7 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
 
     dealt = (distinct.select("*", F.posexplode("codes").alias("table", "code"))
              .withColumn("size", F.size("vec")))
-    found = (in_blocks(dealt).groupBy("table", "part", "grp", "size", "one", "two")
+    found = (in_blocks(dealt, n).groupBy(*CALL)
              .applyInArrow(compare, "a long, b long, links long").checkpoint())
     links = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
     parts = connected_components(found.select("a", "b")).select(F.col("node").alias("first"), "component")

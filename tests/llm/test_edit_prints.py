@@ -62,3 +62,22 @@ def test_tables_of_one_and_no_rows(spark, tmp_path):
     assert row.edited_sha256 == hashlib.sha256(b"abcdefab").hexdigest() and row.near_next == 1
     one.limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
     assert edit_prints.edit_fingerprints(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_near_documents_of_a_corpus_are_found(spark):
+    # Made-up texts: each of 150 has a copy with a few characters changed; the last rows are odd.
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abcdefgh ", k=rng.randint(600, 1500))) for _ in range(150)]
+    edited = [t[:200] + "xy" + t[203:] for t in texts]
+    rows = [*enumerate(texts + edited + [texts[0], None, ""])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS bits").repartition(5)
+    got = {r.doc_id: r for r in edit_prints.near_documents(docs).collect()}
+    prints = edit_prints.text_fingerprints([t or "" for _, t in rows])
+    bits = np.unpackbits(np.frombuffer(bytes.fromhex("".join(prints)), np.uint8)).reshape(len(rows), -1)
+    linked = 2 * (bits[:, None] == bits).mean(axis=2) - 1 >= edit_prints.LEAST_LIKENESS
+    links = linked.sum(axis=1) - 1
+    assert links[:150].astype(bool).mean() > 0.9
+    found = np.array([got[i].n_links for i in range(len(rows))])
+    assert (found <= links).all() and found.sum() >= 0.99 * links.sum()
+    assert got[300].component_id == 0 and got[302].component_id == 301
+    assert edit_prints.near_documents(docs.limit(0)).count() == 0

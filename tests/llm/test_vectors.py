@@ -59,11 +59,17 @@ def test_pairs_at_the_least_cosine_meet(n):
 def test_large_bucket_is_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 50)
     bucket = spark.range(1000).selectExpr("id AS first", "0 AS table", "7 AS code", "1 AS grp", "16 AS size")
-    tasks = vectors.in_blocks(bucket).groupBy("table", "part", "grp", "size", "one", "two").count().collect()
+    tasks = vectors.in_blocks(bucket, 1000).groupBy(*vectors.CALL).count().collect()
     assert len(tasks) == 20 * 21 // 2
     assert max(r["count"] for r in tasks) < 200
 
 
+def test_small_buckets_share_calls(spark):
+    rows = spark.range(30_000).selectExpr("id AS first", "0 AS table", "id % 9000 AS code", "id % 50 AS grp", "16 AS size")
+    sizes = [r["count"] for r in vectors.in_blocks(rows, 30_000).groupBy(*vectors.CALL).count().collect()]
+    assert len(sizes) <= 8 and sum(sizes) == 30_000
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors.near_duplicates(frame).count() == 0
