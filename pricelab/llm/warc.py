@@ -2,15 +2,20 @@
 
 Call ``register(spark)`` once; then
 ``df.write.format("warc").save(folder)`` and ``spark.read.format("warc").load(folder)``
-write and read a folder of archives. Payloads are stored gzip-encoded in their
-HTTP response, so a reader can step over one without decoding it.
+write and read a folder of archives. Those of other writers can be read too, plain
+(``.warc``) or compressed (``.warc.gz``), in a folder or by the path of one file.
+
+Each record is written as a gzip member that names its own size, so a reader decodes
+its headers and steps over the rest if the record is not wanted.
 """
 
 from __future__ import annotations
 
+import base64
 import io
 import json
 import re
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -37,6 +42,9 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # A task starts a new archive beyond this size, and reads about as much.
 ARCHIVE_BYTES = 128_000_000
 MANIFEST = "_archives.json"
+CHUNK = 1 << 14  # bytes inflated at once while headers are read
+# A gzip header with one extra field, "sl": the sizes of the member, packed and not.
+MEMBER = struct.Struct("<4BI2BH2sH2I")
 
 
 def register(spark: SparkSession) -> None:
@@ -97,12 +105,9 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[Archives]:
-        """Archives that were committed, put together to about one archive's full size."""
-        files, folder = open_folder(self.path)
-        with files.open_input_stream(f"{folder}/{MANIFEST}") as stream:
-            archives = json.loads(stream.read())
+        """The archives, put together to about one archive's full size."""
         parts, size = [Archives([])], 0
-        for name, length in archives:
+        for name, length in listed(self.path):
             if parts[-1].names and size + length > ARCHIVE_BYTES:
                 parts.append(Archives([]))
                 size = 0
@@ -111,38 +116,132 @@ class WarcReader(DataSourceReader):
         return parts
 
     def read(self, partition: Archives) -> Iterator[tuple]:
-        files, folder = open_folder(self.path)
+        files, _ = open_folder(self.path)
         for name in partition.names:
-            with files.open_input_file(f"{folder}/{name}") as raw:
-                yield from self._records(io.BufferedReader(raw, 1 << 20))
-
-    def _records(self, stream: io.BufferedReader) -> Iterator[tuple]:
-        while stream.readline():  # the version line
-            headers = read_headers(stream)
-            length = int(headers["Content-Length"])
-            row = {column: headers.get(header) for column, header in HEADERS.items()}
-            if any(row[column] not in values for column, values in self.wanted):
-                stream.seek(length + 4, io.SEEK_CUR)
-                continue
-            payload = None
-            if self.payload and row["record_type"] == "response":
-                block = stream.read(length)
-                payload = zlib.decompress(block[block.index(b"\r\n\r\n") + 4:], 31)
-            else:
-                stream.seek(length, io.SEEK_CUR)
-            stream.seek(4, io.SEEK_CUR)
-            size = headers.get("X-Payload-Length")
-            yield (row["record_id"], row["record_type"], row["target_uri"], row["payload_digest"],
-                   None if size is None else int(size), row["refers_to"], payload)
-
-
-def read_headers(stream: io.BufferedReader) -> dict[str, str]:
-    """Header lines up to the empty line."""
-    headers = {}
-    while (line := stream.readline()) not in (b"\r\n", b""):
-        name, _, value = line.decode().rstrip("\r\n").partition(": ")
-        headers[name] = value
-    return headers
+            with files.open_input_file(name) as file:
+                for stream, single in streams(io.BufferedReader(file, 1 << 20)):
+                    yield from self._records(stream, single)
+
+    def _records(self, stream: io.BufferedReader, single: bool) -> Iterator[tuple]:
+        """Wanted records of a stream; with ``single`` it holds one, and its rest need not be read."""
+        while line := stream.readline():
+            if not line.strip():
+                continue  # between records
+            if not line.startswith(b"WARC/"):
+                raise ValueError(f"not a WARC record: {line[:80]!r}")
+            headers, _ = read_headers(stream)
+            left = int(headers["content-length"])
+            row = {column: headers.get(header.lower()) for column, header in HEADERS.items()}
+            row["payload_digest"] = plain_digest(row["payload_digest"])
+            if all(row[column] in values for column, values in self.wanted):
+                http = {}
+                if headers.get("content-type", "").startswith("application/http"):
+                    http, used = read_headers(stream, left)
+                    left -= used
+                size, payload = left, None
+                if row["record_type"] == "revisit":
+                    size = int(http["content-length"]) if "content-length" in http else None
+                elif self.payload:
+                    payload = stream.read(left)
+                    left = 0
+                yield (row["record_id"], row["record_type"], row["target_uri"], row["payload_digest"],
+                       size, row["refers_to"], payload)
+            if single:
+                return
+            step_over(stream, left)
+
+
+def listed(path: str) -> list[tuple[str, int]]:
+    """Paths and sizes of the archives at ``path``.
+
+    In folders that this format wrote, those are the committed ones; in others, all
+    files named as archives.
+    """
+    files, folder = open_folder(path)
+    if files.get_file_info(folder).type == fs.FileType.File:
+        return [(folder, files.get_file_info(folder).size)]
+    if files.get_file_info(f"{folder}/{MANIFEST}").type == fs.FileType.File:
+        with files.open_input_stream(f"{folder}/{MANIFEST}") as stream:
+            return [(f"{folder}/{name}", size) for name, size in json.loads(stream.read())]
+    return sorted((f.path, f.size) for f in files.get_file_info(fs.FileSelector(folder))
+                  if f.path.endswith((".warc", ".warc.gz")))
+
+
+class Member(io.RawIOBase):
+    """One gzip member of a file, inflated as it is read."""
+
+    def __init__(self, packed: io.BufferedReader):
+        self.packed, self.unpack = packed, zlib.decompressobj(31)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, out: memoryview) -> int:
+        data = b""
+        while not data and not self.unpack.eof:
+            more = self.unpack.unconsumed_tail or self.packed.read(CHUNK)
+            data = self.unpack.decompress(more, len(out))
+            if not more and not data and not self.unpack.eof:
+                raise EOFError("the archive ends within a record")
+        out[:len(data)] = data
+        return len(data)
+
+
+def streams(file: io.BufferedReader) -> Iterator[tuple[io.BufferedReader, bool]]:
+    """The gzip members of an archive, and whether each names its size; a plain archive is one stream."""
+    at = 0
+    while head := file.read(MEMBER.size):
+        file.seek(at)
+        if head[:2] != b"\x1f\x8b":
+            yield file, False
+            return
+        member = Member(file)
+        stream = io.BufferedReader(member, CHUNK)
+        sized = len(head) == MEMBER.size and head[3] == 4 and head[12:14] == b"sl"
+        yield stream, sized
+        if sized:
+            at += MEMBER.unpack(head)[-2]
+        else:
+            while stream.read(1 << 20):
+                pass
+            at = file.tell() - len(member.unpack.unused_data)
+        file.seek(at)
+
+
+def step_over(stream: io.BufferedReader, length: int) -> None:
+    """Leave out the next ``length`` bytes."""
+    if stream.seekable():
+        stream.seek(length, io.SEEK_CUR)
+        return
+    while length > 0:
+        length -= len(stream.read(min(length, 1 << 20))) or length
+
+
+def read_headers(stream: io.BufferedReader, most: int = 1 << 40) -> tuple[dict[str, str], int]:
+    """Header lines up to the empty line, by lower-case name, and the bytes they take (``most`` at most)."""
+    headers, used = {}, 0
+    while used < most and (line := stream.readline(most - used)):
+        used += len(line)
+        if not line.strip():
+            break
+        name, _, value = line.decode("utf-8", "replace").partition(":")
+        headers[name.strip().lower()] = value.strip()
+    return headers, used
+
+
+def labelled_digest(digest: str | None) -> str | None:
+    """A hex SHA-1 as archives write it: with its name, in base 32."""
+    if digest is None or not re.fullmatch("[0-9a-f]{40}", digest):
+        return digest
+    return "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode()
+
+
+def plain_digest(digest: str | None) -> str | None:
+    """Lower-case hex of a labelled SHA-1; other digests stay as they are."""
+    label, _, value = (digest or "").partition(":")
+    if label.lower() != "sha1":
+        return digest
+    return base64.b32decode(value.upper()).hex() if len(value) == 32 else value.lower()
 
 
 class WarcWriter(DataSourceArrowWriter):
@@ -158,8 +257,8 @@ class WarcWriter(DataSourceArrowWriter):
         for batch in iterator:
             for i in range(batch.num_rows):
                 if out is None:
-                    name = f"{uuid.uuid4().hex}.warc"
-                    out = files.open_output_stream(f"{folder}/{name}")
+                    name = f"{uuid.uuid4().hex}.warc.gz"
+                    out = files.open_output_stream(f"{folder}/{name}", compression=None)
                 out.write(record({c: batch.column(c)[i].as_py() for c in batch.schema.names}))
                 if out.tell() > ARCHIVE_BYTES:
                     done.append((name, out.tell()))
@@ -185,20 +284,26 @@ class WarcWriter(DataSourceArrowWriter):
 
 
 def record(row: dict) -> bytes:
-    """One WARC record. Line breaks in header values become spaces."""
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Encoding: gzip\r\n\r\n"
-    block = http
-    if row["record_type"] == "response":
-        packer = zlib.compressobj(1, wbits=31)
-        block += packer.compress(row["payload"] or b"") + packer.flush()
+    """One WARC record as a gzip member. Line breaks in header values become spaces.
+
+    A revisit has the HTTP headers of its response, but no payload.
+    """
+    http = ("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+            f"Content-Length: {row['payload_bytes']}\r\n\r\n").encode()
+    block = http + (row["payload"] or b"" if row["record_type"] == "response" else b"")
     headers = {header: row.get(column) for column, header in HEADERS.items()}
+    headers["WARC-Payload-Digest"] = labelled_digest(row["payload_digest"])
     headers["WARC-Date"] = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    headers["X-Payload-Length"] = row["payload_bytes"]
     headers["WARC-Profile"] = PROFILE if row["record_type"] == "revisit" else None
     headers["Content-Type"] = "application/http; msgtype=response"
     headers["Content-Length"] = len(block)
     lines = [re.sub(r"[\r\n]", " ", f"{k}: {v}") for k, v in headers.items() if v is not None]
-    return "\r\n".join(["WARC/1.1", *lines, "\r\n"]).encode() + block + b"\r\n\r\n"
+    data = "\r\n".join(["WARC/1.1", *lines, "\r\n"]).encode() + block + b"\r\n\r\n"
+    packer = zlib.compressobj(1, wbits=-15)
+    packed = packer.compress(data) + packer.flush()
+    size = MEMBER.size + len(packed) + 8
+    head = MEMBER.pack(0x1F, 0x8B, 8, 4, 0, 4, 255, 12, b"sl", 8, size, len(data))
+    return head + packed + struct.pack("<2I", zlib.crc32(data), len(data))
 
 
 LEAST_REVISIT_BYTES = 1000

@@ -1,5 +1,8 @@
+import base64
+import gzip
 import hashlib
 
+import pytest
 from pyspark.sql.datasource import EqualTo, GreaterThan, In
 
 from pricelab.llm import warc
@@ -35,6 +38,45 @@ def test_filters_are_checked_on_headers(spark, tmp_path):
     assert [row[2] for row in rows] == ["u2"]
 
 
+# A made-up archive as other writers lay it out: mixed header cases, several kinds of records.
+BODY = b"<p>caf\xc3\xa9</p>"
+DIGEST = "sha1:" + base64.b32encode(hashlib.sha1(BODY).digest()).decode()
+RESPONSE = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + BODY
+FOREIGN = [
+    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Type: application/warc-fields\r\nContent-Length: 6\r\n\r\na: b\r\n\r\n\r\n",
+    (f"WARC/1.0\r\nwarc-type:response\r\nWARC-Target-URI: http://a/\r\nWARC-Payload-Digest: {DIGEST}\r\n"
+     f"Content-Type: application/http; msgtype=response\r\nContent-Length: {len(RESPONSE)}\r\n\r\n").encode()
+    + RESPONSE + b"\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: http://a/b\r\nContent-Length: 3\r\n\r\nxyz\r\n\r\n"]
+
+
+@pytest.mark.parametrize("name, data", [
+    ("plain.warc", b"".join(FOREIGN)), ("each.warc.gz", b"".join(map(gzip.compress, FOREIGN))),
+    ("whole.warc.gz", gzip.compress(b"".join(FOREIGN)))])
+def test_archives_of_other_writers(spark, tmp_path, name, data):
+    (tmp_path / name).write_bytes(data)
+    (tmp_path / "notes.txt").write_text("not an archive")
+    warc.register(spark)
+    for path in (tmp_path, tmp_path / name):
+        read = spark.read.format("warc").load(str(path))
+        got = [(r.record_type, r.target_uri, r.payload_bytes, r.payload and bytes(r.payload)) for r in read.collect()]
+        assert got == [("warcinfo", None, 6, b"a: b\r\n"), ("response", "http://a/", len(BODY), BODY),
+                       ("resource", "http://a/b", 3, b"xyz")]
+        assert read.filter("target_uri = 'http://a/b'").first().payload == b"xyz"
+        digest = hashlib.sha1(BODY).hexdigest()
+        assert read.filter(read.payload_digest == digest).first().target_uri == "http://a/"
+
+
+def test_archives_are_plain_gzip_with_digests_of_the_stored_payload(spark, tmp_path):
+    warc.register(spark)
+    pages = spark.createDataFrame([(1, "u", "y" * 2000), (2, "v", "y" * 2000)], "page_id long, url string, html string")
+    warc.page_records(pages).coalesce(1).write.format("warc").mode("append").save(str(tmp_path / "w"))
+    text = b"".join(gzip.decompress(f.read_bytes()) for f in (tmp_path / "w").glob("*.warc.gz"))
+    digest = base64.b32encode(hashlib.sha1(b"y" * 2000).digest())
+    assert text.count(b"WARC/1.1\r\n") == 2 and text.count(b"WARC-Payload-Digest: sha1:" + digest) == 2
+    assert text.count(b"\r\n\r\n" + b"y" * 2000 + b"\r\n\r\n") == 1
+
+
 def test_pages_that_share_an_id_keep_their_payloads(spark):
     pages = spark.createDataFrame([(1, "a", "x" * 2000), (1, "b", "small"), (2, "c", "x" * 2000)],
                                   "page_id long, url string, html string")
