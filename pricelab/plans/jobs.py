@@ -22,7 +22,7 @@ from pricelab.plans import refresh
 from pricelab.plans.output import table_location, write_table
 from pricelab.session import checkpoint_dir
 from pricelab.sources import feed, files, marketdata
-from pricelab.sources.tables import read_table, table_path
+from pricelab.sources.tables import read_table, table_path, table_version
 
 
 # ---------------------------------------------------------------- feed ----
@@ -408,10 +408,7 @@ def _tuned(spark: SparkSession, data_dir: str):
     """Cross-validate once for the same session and feed files (by name, size and
     time of change), so that the tuning table, the winner's predictions and its
     accuracy come from one search. Only the latest search is kept."""
-    files_read = (spark.read.parquet(table_path(data_dir, "daily_bars"))
-                  .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-                  .distinct().collect())
-    key = (spark.sparkContext.applicationId, frozenset(map(tuple, files_read)))
+    key = (spark.sparkContext.applicationId, table_version(spark, table_path(data_dir, "daily_bars")))
     if key not in _LAST_SEARCH:
         found = _tune(spark, data_dir)
         _LAST_SEARCH.clear()

@@ -103,6 +103,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_path(spark: SparkSession, path: str) -> tuple:
+    """File system and path objects of a location, for any store that Spark can reach."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def table_version(spark: SparkSession, path: str) -> int:
+    """A number that changes with the names, sizes or times of change of a table's files."""
+    store, place = stored_path(spark, path)
+    found, version = store.listFiles(place, True), 0
+    while found.hasNext():
+        file = found.next()
+        version ^= hash((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return version
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelab.operators import features
-from pricelab.sources import feed, files
+from pricelab.sources import batches, feed, files
 from pricelab.sources.batches import write_batch
-from pricelab.sources.tables import read_history_files, read_table
+from pricelab.sources.tables import DAILY_BARS_SCHEMA, read_history_files, read_table
 from pricelab.streaming import jobs as streaming
 
 # Made-up history-file lines covering every rule, including deliberately broken ones.
@@ -84,6 +84,24 @@ def test_batches_are_order_free_and_replace_broken_writes(spark, data_root, tmp_
     assert rejected.filter("dayofweek(trade_date) NOT IN (1, 7) AND NOT coalesce(close < 0, false)").count() == 0
 
 
+def test_merged_batches_keep_every_row_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "FAN_IN", 2)
+    schema = "k long, day date"
+    path, most = str(tmp_path / "state"), 0
+    fields = spark.createDataFrame([], schema).schema
+    for number in range(12):
+        if number == 8:  # a merge that broke off: its folder is there, its marker is not
+            (tmp_path / "state" / "_merged" / "span=6-8" / "part_year=2000").mkdir(parents=True)
+        batches.merge_batches(spark, path, fields, number, "day")
+        rows = spark.createDataFrame([(number, dt.date(2000 + number % 3, 1, 3))], schema)
+        write_batch(rows, path, number, "day")
+        most = max(most, sum(map(len, batches.current_folders(spark, path))))
+    assert most <= 4
+    got = batches.read_batches(spark, path, fields).orderBy("k").collect()
+    assert [(r.k, r.batch) for r in got] == [(n, n) for n in range(12)]
+    assert {r.k % 3 for r in batches.read_batches(spark, path, fields, 2002).collect()} == {2}
+
+
 def test_stream_restart_gives_the_full_table(spark, data_root, tmp_path):
     bars = read_table(spark, f"{data_root}/sf0.001", "daily_bars")
     landing = tmp_path / "landing"
@@ -130,10 +148,12 @@ def test_history_files_from_disk(spark, tmp_path):
     assert [r.line_no for r in files.price_file_rejects(lines).collect()] == [4]
 
 
-def test_incremental_profile_refresh_matches_batch(spark, data_root, tmp_path):
+@pytest.mark.parametrize("fan_in", [2, 16])
+def test_incremental_profile_refresh_matches_batch(spark, data_root, tmp_path, monkeypatch, fan_in):
     from pricelab.operators import series
     from tests.frames import frames_match
 
+    monkeypatch.setattr(batches, "FAN_IN", fan_in)
     bars = read_table(spark, f"{data_root}/odd", "daily_bars")
     state, profile = str(tmp_path / "state"), str(tmp_path / "profile")
     edges = ["1995-01-01 00:00:00", "2012-06-01 00:00:00", "2017-01-01 00:00:00"]
@@ -143,6 +163,8 @@ def test_incremental_profile_refresh_matches_batch(spark, data_root, tmp_path):
     conds.append(F.col("as_of") >= F.to_timestamp(F.lit(edges[-1])))
     for number, cond in enumerate(conds):
         batch = bars.filter(cond)
+        batches.merge_batches(spark, state, DAILY_BARS_SCHEMA, number, "trade_date")
+        batches.merge_batches(spark, profile, streaming.PROFILE_SCHEMA, number, "from_month", streaming.reduce_profile)
         feed.write_feed_batch(batch, state, number)
         if number == 2:  # what a stopped write leaves is replaced by its replay
             write_batch(spark.createDataFrame([(1000001, dt.date(1999, 1, 1))], "instrument_id long, from_month date"),
