@@ -92,6 +92,8 @@ def link(matrix: np.ndarray, codes: np.ndarray, table: int, copies: np.ndarray,
         left, right = np.nonzero(matrix[at:min(at + block, end)] @ matrix[behind:].T >= least)
         left, right = left + at, right + behind
         new = left != right
+        if not new.any():
+            continue
         for earlier in range(table):
             new &= codes[left, earlier] != codes[right, earlier]
         left, right = left[new], right[new]
@@ -152,16 +154,17 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
             [(c, "ascending") for c in ("grp", "code", "own", "first")]).combine_chunks()
         first, copies, code = (data[c].to_numpy() for c in ("first", "copies", "code"))
         matrix = _matrix(data["vec"].combine_chunks())
-        codes = np.array(data["codes"].to_pylist()).reshape(len(first), -1)
+        codes = data["codes"].combine_chunks().flatten().to_numpy().reshape(len(first), -1)
         links, label = np.zeros(first.size, np.int64), np.arange(first.size)
         grp = data["grp"].combine_chunks().dictionary_encode().indices.to_numpy()
         starts = np.flatnonzero((np.diff(code, prepend=-1) != 0) | (np.diff(grp, prepend=-1) != 0))
         table, *_, one, two = (k.as_py() for k in key_)
         split = None if one == two else int(np.count_nonzero(data["own"].to_numpy() == one))
-        for a, b in zip(starts, np.append(starts[1:], first.size)):
-            if b - a > 1:  # a bucket of the table, or two blocks of one
-                links[a:b], own = link(matrix[a:b], codes[a:b], table, copies[a:b], least, split)
-                label[a:b] = a + own
+        ends = np.append(starts[1:], first.size)
+        several = ends - starts > 1
+        for a, b in zip(starts[several], ends[several]):  # a bucket of the table, or two blocks of one
+            links[a:b], own = link(matrix[a:b], codes[a:b], table, copies[a:b], least, split)
+            label[a:b] = a + own
         found = np.flatnonzero((links > 0) | (label != np.arange(label.size)))
         yield pa.RecordBatch.from_arrays(
             [pa.array(first[found]), pa.array(first[label[found]]), pa.array(links[found])],
