@@ -9,16 +9,19 @@ instrument at once (``ridge_by_group``).
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import math
 from dataclasses import dataclass
+from functools import reduce
 
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelab.operators.boosting import grid_predictions, held_out_errors
 from pricelab.session import checkpoint_dir
 
 RIDGE_PENALTY = 0.3
@@ -30,6 +33,7 @@ GBT_DEFAULTS = {"maxIter": 20, "maxDepth": 5, "maxBins": 32, "stepSize": 0.1,
 # Tuning grid: tree depth, split bins and boosting rounds (variance impurity).
 GBT_GRID = {"maxDepth": [5, 10, 15], "maxBins": [25, 30, 35], "maxIter": [5, 10, 15, 20, 25]}
 CV_FOLDS = 5
+QUANTILE_ERROR = 0.001  # in ranks, of the edges of feature bins
 
 
 def assembler(features: list[str]) -> VectorAssembler:
@@ -62,7 +66,7 @@ def fit_glm(train: DataFrame, features: list[str], label: str, reg: float = RIDG
     return Pipeline(stages=[assembler(features), glm]).fit(train)
 
 
-def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
+def score(model: PipelineModel | BinnedTrees, rows: DataFrame, keep: list[str]) -> DataFrame:
     """Apply a fitted pipeline; keep ``keep`` columns beside ``prediction``."""
     return model.transform(rows).select(*keep, "prediction")
 
@@ -85,57 +89,110 @@ class TuningResult:
 
     settings: list[tuple[int, int, int, float]]  # (max_depth, max_bins, max_iter, mean_mse)
     best: tuple[int, int, int]
-    best_model: PipelineModel
+    best_model: BinnedTrees
+
+
+def feature_bins(rows: DataFrame, features: list[str], bins: list[int]) -> dict[int, Bucketizer]:
+    """For each number of ``bins``, what puts every feature into so many of like size."""
+    shares = sorted({i / n for n in bins for i in range(1, n)})
+    values = [dict(zip(shares, found)) for found in rows.approxQuantile(features, shares, QUANTILE_ERROR)]
+    return {n: Bucketizer(splitsArray=[sorted({-math.inf, *(v[i / n] for i in range(1, n)), math.inf}) for v in values],
+                          inputCols=features, outputCols=_binned(features)) for n in bins}
+
+
+def _binned(features: list[str]) -> list[str]:
+    return [f"{f}_bin" for f in features]
+
+
+def label_cells(binned: DataFrame, label: str, by: list[str]) -> DataFrame:
+    """Number of rows, and mean and variance of their labels, for each cell of binned features."""
+    return binned.groupBy(*by).agg(F.count(label).alias("n"), F.avg(label).alias("mean"),
+                                   F.var_pop(label).alias("variance"))
+
+
+def packed_cells(binned: DataFrame, label: str, by: list[str]) -> DataFrame:
+    """The cells as one row with an array for each column."""
+    columns = [*by, "n", "mean", "variance"]
+    return (label_cells(binned, label, by).agg(F.collect_list(F.struct(*columns)).alias("cells"))
+            .select(*[F.col(f"cells.{c}").alias(c) for c in columns]))
+
+
+@dataclass
+class BinnedTrees:
+    """Boosted trees on few binned features, as a table of what they predict for each cell."""
+
+    bins: Bucketizer
+    predictions: DataFrame
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        places = self.bins.getOutputCols()
+        return self.bins.transform(rows).join(F.broadcast(self.predictions), places, "left").drop(*places)
+
+
+def fit_binned_trees(train: DataFrame, bins: Bucketizer, label: str, depth: int, max_bins: int,
+                     rounds: int) -> BinnedTrees:
+    """Fit boosted trees to all rows of ``train`` by way of their cells."""
+    checkpoint_dir(train.sparkSession)
+    places, step = bins.getOutputCols(), GBT_DEFAULTS["stepSize"]
+
+    def run(batches):
+        for batch in batches:
+            for cells in batch.to_dict("records"):
+                yield grid_predictions(pd.DataFrame(cells), places, max_bins, depth, rounds, step)
+
+    schema = ", ".join(f"`{p}` double" for p in places) + ", prediction double"
+    predictions = packed_cells(bins.transform(train), label, places).mapInPandas(run, schema)
+    return BinnedTrees(bins, predictions.checkpoint())
 
 
 def tune_gbt(train: DataFrame, features: list[str], label: str, fold_col: str,
              grid: dict[str, list[int]] | None = None, folds: int = CV_FOLDS,
-             parallelism: int = 16) -> TuningResult:
+             parallelism: int | None = None) -> TuningResult:
     """K-fold search over tree depth, split bins and boosting rounds by MSE.
 
     Boosting is sequential and, with a fixed seed and no subsampling, the
     first k trees of an n-round model are exactly the k-round model. So each
-    (depth, bins, fold) is fitted once with the largest round count and
-    ``evaluateEachIteration`` gives the validation MSE after every round:
-    one fit scores every round count of the grid. The (setting, fold) fits
-    are independent Spark jobs and run concurrently, as ``CrossValidator``
-    does with ``parallelism``. ``fold_col`` holds each row's fold
-    (0..folds-1), derived from its key so folds do not depend on
-    partitioning. The winner is refitted on all of ``train``.
-
-    Every round is checkpointed. Otherwise each job of a later round would carry
-    the trees of all rounds since the last checkpoint, and sending them off
-    would take longer than fitting.
+    (depth, bins, fold) is fitted once with the largest round count, and its
+    error on the held-out fold after every round scores every round count of
+    the grid. ``fold_col`` holds each row's fold (0..folds-1), derived from its
+    key so folds do not depend on partitioning. The winner is refitted on all of
+    ``train``.
+
+    Features are binned by their quantiles over ``train`` and all rows are counted
+    by cell, in one aggregate for each number of bins. The fits need only the
+    cells (see ``boosting``), at most bins ** features of each fold. They are
+    spread over ``parallelism`` tasks, by default one for each fit.
     """
     grid = grid or GBT_GRID
-    checkpoint_dir(train.sparkSession)
     rounds = sorted(grid["maxIter"])
-    assembled = assembler(features).transform(train).select("features", label, fold_col)
-    assembled = assembled.persist()
-    tasks = [(d, b, f) for d in grid["maxDepth"] for b in grid["maxBins"] for f in range(folds)]
-
-    def run(task):
-        depth, bins, fold = task
-        fit_rows = assembled.filter(F.col(fold_col) != fold)
-        held_out = assembled.filter(F.col(fold_col) == fold)
-        model = gbt_estimator(label, maxDepth=depth, maxBins=bins, maxIter=rounds[-1],
-                              checkpointInterval=1).fit(fit_rows)
-        errors = model.evaluateEachIteration(held_out, "squared")
-        return task, [float(errors[k - 1]) for k in rounds]
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            scored = dict(pool.map(run, tasks))
-    finally:
-        assembled.unpersist()
+    bins = feature_bins(train, features, grid["maxBins"])
+    places = _binned(features)
+    packed = [packed_cells(bins[b].transform(train).withColumn("fold", F.col(fold_col)), label, [*places, "fold"])
+              .withColumn("bins", F.lit(b)) for b in grid["maxBins"]]
+    fits = reduce(DataFrame.unionByName, packed).select(
+        "*", F.explode(F.array(*map(F.lit, grid["maxDepth"]))).alias("depth")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("held_out"))
+    step = GBT_DEFAULTS["stepSize"]
+
+    def run(batches):
+        for batch in batches:
+            for fit in batch.to_dict("records"):
+                cells = pd.DataFrame({c: fit[c] for c in (*places, "fold", "n", "mean", "variance")})
+                errors = held_out_errors(cells, places, fit["held_out"], fit["depth"], rounds[-1], step)
+                yield pd.DataFrame({"depth": fit["depth"], "bins": fit["bins"], "held_out": fit["held_out"],
+                                    "errors": [errors]})
+
+    tasks = parallelism or len(grid["maxDepth"]) * len(grid["maxBins"]) * folds
+    scored = {(r.depth, r.bins, r.held_out): r.errors for r in fits.repartition(tasks).mapInPandas(
+        run, "depth int, bins int, held_out int, errors array<double>").collect()}
     settings = []
     for d in grid["maxDepth"]:
         for b in grid["maxBins"]:
-            for i, k in enumerate(rounds):
-                mean_mse = sum(scored[d, b, f][i] for f in range(folds)) / folds
+            for k in rounds:
+                mean_mse = sum(scored[d, b, f][k - 1] for f in range(folds)) / folds
                 settings.append((d, b, k, mean_mse))
     best = min(settings, key=lambda s: (s[3], s[0], s[1], s[2]))
-    best_model = fit_gbt(train, features, label, maxDepth=best[0], maxBins=best[1], maxIter=best[2])
+    best_model = fit_binned_trees(train, bins[best[1]], label, *best[:3])
     return TuningResult(settings, best[:3], best_model)
 
 

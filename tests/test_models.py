@@ -97,6 +97,17 @@ def test_prefix_scores_equal_separate_fits(spark):
     assert prefix[2] == pytest.approx(float(((pred.prediction - pred.label) ** 2).mean()))
 
 
+def test_tuning_takes_few_spark_jobs(spark):
+    spark.sparkContext.setJobGroup("tuning", "tuning")
+    try:
+        grid = {"maxDepth": [2, 3, 4], "maxBins": [6, 8], "maxIter": [1]}
+        regression.tune_gbt(planted(spark, n=300), ["x1", "x2", "x3"], "label", "fold", grid=grid)
+        jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup("tuning"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs_run < 30  # the 30 fits are tasks of one job
+
+
 def test_ridge_closed_form_matches_glm(spark):
     df = planted(spark, n=400)
     closed = regression.ridge_by_group(df, ["x1", "x2", "x3"], "label", []).first()
