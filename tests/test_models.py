@@ -97,6 +97,23 @@ def test_prefix_scores_equal_separate_fits(spark):
     assert prefix[2] == pytest.approx(float(((pred.prediction - pred.label) ** 2).mean()))
 
 
+def test_tuning_equals_fits_on_the_rows(spark):
+    df, names = planted(spark, n=3000), ["x1", "x2", "x3"]
+    result = regression.tune_gbt(df, names, "label", "fold", grid={"maxDepth": [3], "maxBins": [4], "maxIter": [1, 4]})
+    # Bins are ordered; adding 0 drops the note that would have them split as categories.
+    binned = regression.feature_bins(df, names, [4])[4].transform(df).selectExpr(
+        "id", "label", "fold", *[f"{x}_bin + 0 AS {x}_bin" for x in names])
+    rows = regression.assembler([f"{x}_bin" for x in names]).transform(binned)
+    fit = lambda train, k: regression.gbt_estimator("label", maxDepth=3, maxBins=4, maxIter=k).fit(train)
+    errors = [fit(rows.filter(f"fold <> {f}"), 4).evaluateEachIteration(rows.filter(f"fold = {f}"), "squared")
+              for f in range(5)]
+    for _, _, k, mse in result.settings:
+        assert mse == pytest.approx(np.mean([e[k - 1] for e in errors]))
+    expected = fit(rows, result.best[2]).transform(rows).select("id", "prediction").toPandas().sort_values("id")
+    found = regression.score(result.best_model, df, ["id"]).toPandas().sort_values("id")
+    assert found.prediction.to_numpy() == pytest.approx(expected.prediction.to_numpy())
+
+
 def test_tuning_takes_few_spark_jobs(spark):
     spark.sparkContext.setJobGroup("tuning", "tuning")
     try:
