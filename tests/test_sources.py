@@ -125,6 +125,18 @@ def test_stream_restart_gives_the_full_table(spark, data_root, tmp_path):
     assert _same(streaming.read_quotes(spark, state), feed.build_quotes(bars))
 
 
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    day = dt.date(2015, 6, 19)
+    rows = [(n, day, 1.0, 1.0, 1.0, 1.0, 1.0, 5, "eod", dt.datetime(2015, 6, 20)) for n in range(12)]
+    bars = spark.createDataFrame(rows, DAILY_BARS_SCHEMA)
+    bars.repartition(12).write.parquet(landing)
+    query = streaming.start_quotes_stream(spark, landing, state, str(tmp_path / "ckpt"), max_bytes_per_trigger=10 ** 8)
+    streaming.run_to_end(query)
+    assert query.lastProgress["batchId"] == 0
+    assert _same(streaming.read_quotes(spark, state), feed.build_quotes(bars))
+
+
 @pytest.mark.parametrize("table", ["daily_bars"])
 def test_reader_uses_declared_schema(spark, data_root, table):
     df = read_table(spark, f"{data_root}/sf0.001", table)
