@@ -21,10 +21,12 @@ def tree_values(bins: np.ndarray, weight: np.ndarray, target: np.ndarray, depth:
     """What one regression tree of ``depth`` levels predicts for each cell.
 
     ``bins`` has a row of bin numbers for each feature. Splits lower the variance
-    most; cells without weight follow them.
+    most; cells without weight follow them. A node that finds no split is done, so
+    deeper levels look at the cells of the others only.
     """
     node, nodes, width = np.zeros(target.size, dtype=np.int64), 1, int(bins.max()) + 1
     moment = weight * target
+    values, cells = np.empty(target.size), np.arange(target.size)
     for _ in range(depth):
         best, feature, cut = np.zeros(nodes), np.zeros(nodes, dtype=np.int64), np.full(nodes, width)
         for j, own in enumerate(bins):
@@ -39,12 +41,23 @@ def tree_values(bins: np.ndarray, weight: np.ndarray, target: np.ndarray, depth:
             found = gain[np.arange(nodes), top]
             better = (found > best) & (found > 1e-12 * whole[:, 0])
             best[better], feature[better], cut[better] = found[better], j, top[better]
-        if not best.any():
-            break
+        split = best > 0
+        goes_on = split[node]
+        if not goes_on.all():
+            values[cells[~goes_on]] = _means(node, moment, weight, nodes)[node[~goes_on]]
+            cells, node, moment, weight = (v[goes_on] for v in (cells, node, moment, weight))
+            bins = bins[:, goes_on]
+        if not cells.size:
+            return values
         above = bins[feature[node], np.arange(node.size)] > cut[node]
-        used, node = np.unique(node * 2 + above, return_inverse=True)
-        nodes = used.size
-    return (np.bincount(node, moment, nodes) / np.bincount(node, weight, nodes))[node]
+        node = (split.cumsum() - 1)[node] * 2 + above
+        nodes = 2 * int(split.sum())
+    values[cells] = _means(node, moment, weight, nodes)[node]
+    return values
+
+
+def _means(node: np.ndarray, moment: np.ndarray, weight: np.ndarray, nodes: int) -> np.ndarray:
+    return np.bincount(node, moment, nodes) / np.bincount(node, weight, nodes)
 
 
 def boosted(bins: np.ndarray, weight: np.ndarray, label: np.ndarray, depth: int, rounds: int,

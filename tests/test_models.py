@@ -4,7 +4,7 @@ signals, grid binding and order choice."""
 import numpy as np
 import pytest
 
-from pricelab.operators import arima_css, regression
+from pricelab.operators import arima_css, boosting, regression
 
 
 def arma_series(n, phi, theta, seed, c=0.0):
@@ -232,6 +232,21 @@ def test_tuning_jobs_agree_on_the_winner(spark, data_root, monkeypatch):
     best = jobs.gbt_best_model_job(spark, data_dir)
     report = jobs.tuned_model_report_job(spark, data_dir).first()
     assert {tuple(first)[:3]} == {tuple(r) for r in best.select("max_depth", "max_bins", "max_iter").distinct().collect()}
+def test_trees_leave_settled_cells_alone(monkeypatch):
+    counted, count = [], np.bincount
+
+    def counting(cells, *rest):
+        counted.append(len(cells))
+        return count(cells, *rest)
+
+    bins = np.arange(64)[None]
+    target = np.where(bins[0] < 32, 0.0, bins[0])  # the lower half has nothing to split
+    monkeypatch.setattr(np, "bincount", counting)
+    predicted = boosting.tree_values(bins, np.ones(64), target, 6)
+    assert np.allclose(predicted[:32], 0) and counted[-1] <= 32
+    assert np.allclose(boosting.tree_values(bins, np.ones(64), target, 7), target)
+
+
     assert tuple(report)[:3] == tuple(first)[:3]
     assert report.n_test == best.count()
     mse = best.selectExpr("avg(pow(prediction - close_log, 2)) AS mse").first().mse
