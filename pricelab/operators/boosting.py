@@ -77,14 +77,16 @@ def held_out_errors(cells: pd.DataFrame, features: list[str], fold: int, depth:
     ``cells`` has bin numbers by feature, fold, n, mean and variance of the labels.
     """
     held = (cells["fold"] == fold).to_numpy()
-    places, cell = np.unique(cells[features].to_numpy(dtype=np.int64), axis=0, return_inverse=True)
-    cell = cell.ravel()
+    bins = cells[features].to_numpy(dtype=np.int64).T
+    shape = tuple(bins.max(1) + 1)
+    places, cell = np.unique(np.ravel_multi_index(bins, shape), return_inverse=True)
+    places = np.array(np.unravel_index(places, shape))
     n, mean = cells["n"].to_numpy(dtype=float), cells["mean"].to_numpy()
-    weight = np.bincount(cell, n * ~held, len(places))
-    label = np.bincount(cell, n * mean * ~held, len(places)) / np.maximum(weight, 1)
+    weight = np.bincount(cell, n * ~held)
+    label = np.bincount(cell, n * mean * ~held) / np.maximum(weight, 1)
     within = float((n * cells["variance"].to_numpy())[held].sum())
     return [(within + float(n[held] @ (mean[held] - predicted[cell[held]]) ** 2)) / n[held].sum()
-            for predicted in boosted(places.T, weight, label, depth, rounds, step)]
+            for predicted in boosted(places, weight, label, depth, rounds, step)]
 
 
 def grid_predictions(cells: pd.DataFrame, features: list[str], bins: int, depth: int, rounds: int,
