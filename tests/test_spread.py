@@ -1,5 +1,7 @@
 """Shuffles sized by the files that their rows come from."""
 
+from pricelab.operators import adjusted
+from pricelab.plans import jobs
 from pricelab.sources import feed, tables
 
 
@@ -11,6 +13,14 @@ def test_tasks_follow_the_size_of_the_files(spark, data_root, monkeypatch):
     assert feed.together_by_day(bars).rdd.getNumPartitions() >= 2 * small - 1 > 8
 
 
+def test_adjusted_closes_are_dealt_by_size(spark, data_root, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_BYTES", 10_000)
+    data_dir = f"{data_root}/sf0.01"
+    rows = adjusted.adjust_closes(jobs.change_rows(spark, data_dir), *(
+        tables.read_table(spark, data_dir, t) for t in ("splits", "dividends", "instruments")))
+    assert rows.rdd.getNumPartitions() > 8
+
+
 def test_rows_without_files_are_dealt_by_the_session(spark):
     rows = spark.range(100).withColumnRenamed("id", "instrument_id")
     assert sorted(r[0] for r in tables.spread(rows, "instrument_id").collect()) == list(range(100))
