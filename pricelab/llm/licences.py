@@ -209,14 +209,15 @@ def match_notices(units: DataFrame, templates: list[Template], vectors: list[dic
     names = F.broadcast(spark.createDataFrame(
         [(i, template[0], template[2], allowed_marks(template)) for i, template in enumerate(templates)],
         "template int, licence string, kind int, allowed array<int>"))
-    worded = (units.withColumn("marks", mark_counts(F.col("terms")))
-              .select("key", "pos", "unit", "marks", F.explode("terms").alias("term"))
-              .groupBy("key", "pos", "unit", "marks", "term").agg(F.count("*").alias("n")).join(table, "term", "left")
-              .withColumn("w", F.col("n") * F.coalesce("weight", F.lit(other))))
-    # Few bytes become many rows here: deal them to all tasks first, each text's together.
+    # Few bytes become many rows here: deal the texts to all tasks first. All that follows stays within a text,
+    # so neither its single terms nor the templates that have them are ever moved.
     tasks, text = int(spark.conf.get("spark.sql.shuffle.partitions")), ["key", "pos", "unit"]
+    worded = (units.repartition(tasks, *text).withColumn("marks", mark_counts(F.col("terms")))
+              .select(*text, "marks", F.explode("terms").alias("term"))
+              .groupBy(*text, "marks", "term").agg(F.count("*").alias("n")).join(table, "term", "left")
+              .withColumn("w", F.col("n") * F.coalesce("weight", F.lit(other))))
     square, known = F.col("w") * F.col("w"), F.col("entries").isNotNull()
-    sums = worded.repartition(tasks, *text).select(
+    sums = worded.select(
         "*", F.sqrt(F.sum(square).over(Window.partitionBy(*text))).alias("norm"),
         F.sqrt(F.sum(F.when(known, square)).over(Window.partitionBy(*text))).alias("most"))
     # No template can be more like a text than the terms that any template has.

@@ -85,6 +85,13 @@ def test_similarities_equal_plain_cosines(spark):
     assert got == expected and len(got) >= 3
 
 
+def test_texts_are_moved_once(spark):
+    units = spark.createDataFrame([(1, 0, 0, ["mit", "license"])], "key long, pos int, unit int, terms array<string>")
+    found = licences.match_notices(units, [("MIT", "MIT License", 1)], [{"mit": 0.8, "license": 0.6}],
+                                   {"mit": 2.0, "license": 1.5}, 3.0)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_licence_files_are_known_by_name_or_whole_text(spark, tmp_path):
     text = (Path(licences.__file__).parent / "licence_texts" / "MIT.txt").read_text()
     notice, plain = "<title>Our site</title><p>Licensed under CC BY 4.0</p>", "<p>words</p>"
