@@ -21,6 +21,11 @@ def test_adjusted_closes_are_dealt_by_size(spark, data_root, monkeypatch):
     assert rows.rdd.getNumPartitions() > 8
 
 
+def test_change_rows_are_dealt_by_size_only(spark, data_root):
+    plan = jobs.change_rows(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 2 and "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_rows_without_files_are_dealt_by_the_session(spark):
     rows = spark.range(100).withColumnRenamed("id", "instrument_id")
     assert sorted(r[0] for r in tables.spread(rows, "instrument_id").collect()) == list(range(100))
