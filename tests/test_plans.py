@@ -1,8 +1,11 @@
 """Physical plan properties the jobs rely on at scale."""
 
+import datetime as dt
+
 from pricelab.operators import arima
 from pricelab.plans import jobs
 from pricelab.sources import feed
+from pricelab.sources.tables import DAILY_BARS_SCHEMA
 
 
 def plan_text(df):
@@ -47,6 +50,17 @@ def test_quotes_with_versions_shuffle_the_feed_once(spark, data_root):
     assert plan_text(feed.feed_quality_counts(bars)).count("Exchange") == 2
 
 
+def test_reducing_the_feed_with_all_columns_needs_no_aggregate(spark):
+    bars = spark.createDataFrame([
+        (n, dt.date(2015, 6, 15 + day), 1.0, 2.0, 1.0, None if version == 2 else n + version / 4, 1.0, 5, f"source {version}",
+         dt.datetime(2015, 6, 20 + version))
+        for n in range(5) for day in range(3) for version in [*range(n), 0, 0]], DAILY_BARS_SCHEMA)
+    rows, expected = feed.latest_rows(bars), feed.latest_versions(bars).select(feed.QUOTE_COLUMNS)
+    assert "Aggregate" not in plan_text(rows) and plan_text(rows).count("Exchange") == 1
+    assert rows.schema == expected.schema
+    assert rows.exceptAll(expected).count() == expected.exceptAll(rows).count() == 0
+
+
 def test_dividend_calendar_is_in_order(spark, data_root):
     rows = jobs.dividend_calendar_job(spark, f"{data_root}/sf0.01").collect()
     assert rows and rows == sorted(rows, key=lambda r: (r.instrument_id, r.year, r.month, r.ex_date, r.announced_at))

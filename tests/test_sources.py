@@ -84,6 +84,17 @@ def test_batches_are_order_free_and_replace_broken_writes(spark, data_root, tmp_
     assert rejected.filter("dayofweek(trade_date) NOT IN (1, 7) AND NOT coalesce(close < 0, false)").count() == 0
 
 
+def test_a_batch_is_stored_without_repeats_in_few_files(spark, tmp_path):
+    bars = spark.createDataFrame([
+        (n, dt.date(2000 + n % 20, 6, 1), 1.0, 1.0, 1.0, float(n), 1.0, 5, "eod", dt.datetime(2020, 1, 1 + n % 3))
+        for n in range(400)], DAILY_BARS_SCHEMA)
+    feed.write_feed_batch(bars.union(bars).repartition(8), str(tmp_path), 0)
+    stored, single = feed.delivered_rows(spark, str(tmp_path)), bars.distinct()
+    assert _same(stored, single)
+    years = len(list((tmp_path / "batch=0").glob("part_year=*")))
+    assert len(stored.inputFiles()) < years + 8
+
+
 def test_merged_batches_keep_every_row_in_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "FAN_IN", 2)
     schema = "k long, day date"
