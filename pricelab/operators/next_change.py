@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelab.functions.columns import log10_positive
+from pricelab.sources.tables import spread
 
 LAG = 4
 FEATURES = ["price", "volume", "index", "peers"]
@@ -33,6 +34,9 @@ def change_features(closes: DataFrame, members: DataFrame, index_levels: DataFra
     Columns: target_id, trade_date, position (in the target's series), price,
     volume, index, peers, label. Rows lack nothing: where a value does not exist or
     is not positive, there is no row.
+
+    Index levels are merged in by day, not sent whole to every task: they take little
+    room in files and much in memory.
     """
     series = Window.partitionBy("instrument_id").orderBy("trade_date")
     rows = closes.select("instrument_id", "trade_date", "adjusted_close", "volume").select(
@@ -41,15 +45,17 @@ def change_features(closes: DataFrame, members: DataFrame, index_levels: DataFra
         _log_ratio("adjusted_close", F.lag("adjusted_close", LAG).over(series)).alias("price"),
         _log_ratio("volume", F.lag("volume", LAG).over(series)).alias("volume"),
         _log_ratio(F.lead("adjusted_close", LAG).over(series), "adjusted_close").alias("label"))
-    peers = (members.filter("role = 'peer'").select("target_id", F.col("member_id").alias("instrument_id"))
-             .join(rows.filter("price IS NOT NULL").select("instrument_id", "trade_date", "price"), "instrument_id")
+    moves = (members.filter("role = 'peer'").select("target_id", F.col("member_id").alias("instrument_id"))
+             .join(rows.filter("price IS NOT NULL").select("instrument_id", "trade_date", "price"), "instrument_id"))
+    peers = (spread(moves, "target_id", "trade_date")
              .groupBy("target_id", "trade_date").agg(F.avg("price").alias("peers")))
     levels = index_levels.select("index_code", "trade_date", F.col("close").alias("level"))
     before = levels.select("index_code", F.col("trade_date").alias("from_date"), F.col("level").alias("before"))
     targets = members.filter("role = 'index'").select("target_id", "index_code")
     return (rows.withColumnRenamed("instrument_id", "target_id").join(targets, "target_id")
-            .join(levels, ["index_code", "trade_date"]).join(before, ["index_code", "from_date"])
             .join(peers, ["target_id", "trade_date"])
+            .join(levels.hint("merge"), ["index_code", "trade_date"])
+            .join(before.hint("merge"), ["index_code", "from_date"])
             .select("target_id", "trade_date", "position", "price", "volume",
                     _log_ratio("level", "before").alias("index"), "peers", "label")
             .na.drop("any", subset=[*FEATURES, "label"]))
@@ -102,7 +108,7 @@ def fit_by_target(targets: DataFrame, rows: DataFrame) -> DataFrame:
     is read twice, so it should be a written table.
     """
     columns = [*FEATURES, "label"]
-    parts = split_with_gap(rows)
+    parts = split_with_gap(spread(rows, "target_id"))
     train = [F.when(F.col("part") == "train", F.col(c)) for c in columns]
     products = [F.covar_pop(a, b) for a, b in itertools.combinations_with_replacement(train, 2)]
     fits = parts.groupBy("target_id").agg(

@@ -87,6 +87,15 @@ def test_planted_relation_is_found_and_odd_targets_get_nulls(spark):
     assert tuple(got[6]) == (6, 0, 0, *[None] * 7)
 
 
+def test_index_levels_are_not_sent_whole_to_every_task(spark):
+    closes = spark.createDataFrame([], "instrument_id long, trade_date date, adjusted_close double, volume long")
+    members = spark.createDataFrame([], "target_id long, role string, member_id long, index_code string")
+    levels = spark.createDataFrame([], "index_code string, trade_date date, close double")
+    plan = next_change.change_features(closes, members, levels)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "[index_code" in line]
+    assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
+
+
 def test_no_training_label_reaches_past_the_first_test_row(spark):
     table = spark.createDataFrame(feature_rows(1, np.ones((52, 4)), np.ones(52)), COLUMNS)
     rows = next_change.split_with_gap(table).collect()
