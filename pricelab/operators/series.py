Change profile stream: read delivered rows once for each batch

Symptom: stream_change_profile read the delivered rows several times in every micro-batch, and all years of them whenever an instrument was new.
Evidence: On 3.53 million feed rows it read 44.8 million rows and shuffled 1119 MB. One pass counted the rows in a year's window, another built the profile, and instruments with too few rows were read again from their whole history.
Fix: Each stored month now also says how many usable days it has. From that small table the job knows how far back each instrument's changes reach, reads the delivered rows once from that year on, and shuffles only the rows it needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1834 -> 1125 s, shuffle 11.61 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 14.24 -> 9.58 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8107 -> 3849 s, shuffle 72.64 -> 30.14 GB, spill 0.00 -> 0.00 GB, read 87.27 -> 62.39 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1767 -> 1058 s, shuffle 11.88 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 14.43 -> 9.54 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -44,16 +44,19 @@ def lagged_changes(quotes: DataFrame, lag: int = 4) -> DataFrame:
             ))
 
 
-def change_profile(changes: DataFrame) -> DataFrame:
+def change_profile(changes: DataFrame, every_month: bool = False) -> DataFrame:
     """Monthly mean price and volume change over days whose price changed.
 
     Rows with a NULL or zero ``price_change`` are left out of both means.
+    ``every_month`` keeps months without any other rows, with n = 0, and adds
+    the number of all rows of a month as ``days``.
     """
-    kept = changes.filter(F.col("price_change").isNotNull() & (F.col("price_change") != 0))
-    return (kept.groupBy(SERIES_KEY, "year", "month")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.avg("price_change").alias("avg_price_change"),
-                 F.avg("volume_change").alias("avg_volume_change")))
+    moved = F.col("price_change").isNotNull() & (F.col("price_change") != 0)
+    days = [F.count(F.lit(1)).alias("days")] if every_month else []
+    return ((changes if every_month else changes.filter(moved)).groupBy(SERIES_KEY, "year", "month")
+            .agg(F.count_if(moved).alias("n"),
+                 F.avg(F.when(moved, F.col("price_change"))).alias("avg_price_change"),
+                 F.avg(F.when(moved, F.col("volume_change"))).alias("avg_volume_change"), *days))
 
 
 def yearly_means(quotes: DataFrame) -> DataFrame:

@@ -199,6 +199,43 @@ def test_incremental_profile_refresh_matches_batch(spark, data_root, tmp_path, m
     assert ok, message
 
 
+def test_profile_refresh_reads_no_further_back_than_changes_reach(spark, tmp_path, monkeypatch):
+    from pricelab.operators import series
+    from tests.frames import frames_match
+
+    def bars(instrument, days, close=lambda day: float(day.day), version=0):
+        return [(instrument, d, 1.0, 1.0, 1.0, close(d), 1.0, d.toordinal() % 97 if d else 1, "eod",
+                 dt.datetime(2021, 1, 1 + version)) for d in days]
+
+    mondays = [dt.date(2017, 1, 2) + dt.timedelta(weeks=n) for n in range(200)]
+    old, new = mondays[:190], mondays[190:]
+    monthly = [d for d in old if d.day < 8]
+    no_close = lambda day: None
+    deliveries = [
+        bars(1, old) + bars(2, old, lambda day: 1.0) + bars(3, monthly) + bars(None, old),  # 2 never moves
+        bars(1, new) + bars(2, new, lambda day: 1.0) + bars(3, new) + bars(4, new) + bars(1, new[:3]),  # 4 is new
+        bars(5, old[:6]) + bars(6, old[:2]) + bars(7, old, no_close) + bars(7, [None], lambda day: 5.0),
+        bars(5, new) + bars(6, new) + bars(7, new) + bars(None, new),  # 5 and 6 paused for years
+        bars(1, old[60:61], no_close, 1) + bars(2, old[61:62], version=1) + bars(3, monthly[:1], no_close, 1)]
+    read, years = feed.delivered_rows, []
+
+    def delivered_rows(spark, path, min_year=None):
+        years.append(min_year)
+        return read(spark, path, min_year)
+
+    monkeypatch.setattr(feed, "delivered_rows", delivered_rows)
+    state, profile = str(tmp_path / "state"), str(tmp_path / "profile")
+    for number, rows in enumerate(deliveries):
+        batch = spark.createDataFrame(rows, DAILY_BARS_SCHEMA)
+        feed.write_feed_batch(batch, state, number)
+        streaming.refresh_change_profile(spark, state, profile, batch, number)
+    assert years == [2017, 2020, 2017, 2017, 2017]  # one read for each delivery
+    known = spark.createDataFrame(sum(deliveries, []), DAILY_BARS_SCHEMA).filter("instrument_id IS NOT NULL")
+    expected = series.change_profile(series.lagged_changes(feed.build_quotes(known))).toPandas()
+    ok, message = frames_match(streaming.read_profile(spark, profile).toPandas(), expected)
+    assert ok, message
+
+
 def test_table_rewrite_replaces_every_year(spark, tmp_path):
     from pricelab.plans.output import write_table
 
