@@ -64,11 +64,13 @@ def volatility_regimes(closes: DataFrame) -> DataFrame:
     """Regimes of every instrument's adjusted closes, with the root mean square of their moves.
 
     A series has at most one close a trading day, so one task can hold it. Series
-    with fewer than 20 moves have no rows.
+    with fewer than 20 moves have no rows. Each series is cut up in the task that has
+    its closes; adjusted closes come spread by instrument, over more tasks the larger
+    the feed is, and from the latest day back.
     """
-    series = Window.partitionBy("instrument_id").orderBy("trade_date")
+    series = Window.partitionBy("instrument_id").orderBy(F.desc("trade_date"))
     moves = closes.select("instrument_id", "trade_date", F.log(
-        F.col("adjusted_close") / F.lag("adjusted_close").over(series)).alias("move")).filter("move IS NOT NULL")
+        F.col("adjusted_close") / F.lead("adjusted_close").over(series)).alias("move")).filter("move IS NOT NULL")
     packed = moves.groupBy("instrument_id").agg(F.sort_array(F.collect_list(F.struct("trade_date", "move"))).alias("m"))
     packed = packed.filter(F.size("m") >= LEAST_MOVES).select("instrument_id", "m.trade_date", "m.move")
 
@@ -81,6 +83,4 @@ def volatility_regimes(closes: DataFrame) -> DataFrame:
                          for a, b in zip([0, *ends], ends)]
             yield pd.DataFrame(rows, columns=["instrument_id", "start_date", "end_date", "n_moves", "volatility"])
 
-    # Few bytes but much work for each series: deal them to all tasks.
-    tasks = int(closes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return packed.repartition(tasks).mapInPandas(regimes, REGIMES_SCHEMA)
+    return packed.mapInPandas(regimes, REGIMES_SCHEMA)

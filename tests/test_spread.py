@@ -1,5 +1,7 @@
 """Shuffles sized by the files that their rows come from."""
 
+import datetime as dt
+
 from pricelab.operators import adjusted
 from pricelab.plans import jobs
 from pricelab.sources import feed, tables
@@ -26,6 +28,29 @@ def test_change_rows_are_dealt_by_size_only(spark, data_root):
     assert plan.count("REPARTITION_BY_NUM") == 2 and "ENSURE_REQUIREMENTS" not in plan
 
 
+def test_adjusted_closes_and_their_regimes_stay_with_the_change_rows(spark, data_root):
+    plan = jobs.volatility_regimes_job(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    # The feed by day, the bars of record by instrument, and the few splits and dividends to them.
+    assert plan.count("REPARTITION_BY_NUM") == 3 and "RoundRobin" not in plan
+
+
+def test_events_without_an_instrument_or_a_day(spark):
+    days = [dt.date(2020, 1, day) for day in range(6, 12)]
+    changes = spark.createDataFrame(
+        [(key, day, close, 1, 0.0, 0) for key in (1, None) for day, close in zip(days, (10.0, 10.0, 5.0, 5.0, 5.0, 6.0))],
+        "instrument_id long, trade_date date, close double, volume long, price_change double, volume_change long")
+    told = dt.datetime(2020, 1, 1)
+    splits = spark.createDataFrame([(1, days[2], 2.0, told), (1, days[2], 2.0, told), (None, days[1], 2.0, told),
+                                    (1, None, 3.0, told), (1, days[4], None, told)], tables.SPLITS_SCHEMA)
+    dividends = spark.createDataFrame([(1, None, 1.0, "USD", told), (None, days[2], 1.0, "USD", told)],
+                                      tables.DIVIDENDS_SCHEMA)
+    instruments = spark.createDataFrame([(1, "USD"), (None, "USD")], "instrument_id long, currency string")
+    rows = adjusted.adjust_closes(changes, splits, dividends, instruments).orderBy("instrument_id", "trade_date")
+    assert [(r.instrument_id, r.adjusted_close, r.price_change) for r in rows.collect()] == [
+        (None, 5.0, None), (None, 10.0, None), (None, 5.0, None), (None, 5.0, None), (None, 5.0, 0.0), (None, 6.0, -4.0),
+        (1, 5.0, None), (1, 5.0, None), (1, 5.0, None), (1, 5.0, None), (1, 5.0, 0.0), (1, 6.0, 1.0)]
+
+
 def test_rows_without_files_are_dealt_by_the_session(spark):
     rows = spark.range(100).withColumnRenamed("id", "instrument_id")
     assert sorted(r[0] for r in tables.spread(rows, "instrument_id").collect()) == list(range(100))
